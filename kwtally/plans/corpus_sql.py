@@ -20,24 +20,26 @@ current_lines AS (
     AND NOT starts_with(l.file_path, '_') AND NOT starts_with(l.file_path, '.')
 ),
 scanned AS (
-  SELECT file_path, line_no, file_path AS entity,
+  SELECT file_path, line_no, file_path AS entity, written_at,
+         row_number() OVER () AS line_id,
          regexp_replace(regexp_replace(text, '^' || chr(65279), ''), chr(13) || '$', '') AS value
   FROM current_lines
 ),
 normalized AS (
-  SELECT entity, line_no, file_path,
+  SELECT entity, line_no, file_path, line_id, written_at,
          translate(lower(replace(value, 'İ', 'i' || chr(775))),
                    '!"#$''()*,-./:;<=>?[\\]^_|', '                        ') AS text
   FROM scanned
 ),
 tokens AS (
   SELECT * FROM (
-    SELECT entity, file_path, line_no, unnest(regexp_split_to_array(text, '[ \\t\\n\\r\\f]+')) AS token
+    SELECT entity, file_path, line_no, line_id, written_at,
+           unnest(regexp_split_to_array(text, '[ \\t\\n\\r\\f]+')) AS token
     FROM normalized)
   WHERE token <> ''
 ),
 hits AS (
-  SELECT entity, file_path, line_no, token AS keyword FROM tokens
+  SELECT entity, file_path, line_no, line_id, written_at, token AS keyword FROM tokens
   WHERE token IN ('education', 'politics', 'sports', 'agriculture')
 ),
 counts AS (SELECT entity, keyword, count(*) AS n FROM hits GROUP BY entity, keyword),

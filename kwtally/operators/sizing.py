@@ -25,3 +25,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tup
     if fits_broadcast(df, max_rows):
         return F.broadcast(df), True
     return df, False
+
+
+def spread_input(df: DataFrame) -> DataFrame:
+    """Spreads a scan over the cluster when it arrives in too few splits.
+
+    A table stored as one large row group is read by a single task. When the
+    scan has fewer partitions than the cluster has cores, its rows are dealt
+    round-robin to that many partitions so the costly text work runs in
+    parallel. A large table already has enough splits and passes through
+    unchanged, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

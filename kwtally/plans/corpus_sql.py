@@ -110,3 +110,9 @@ FROM ranked WHERE rank = 1 GROUP BY keyword
 UNION ALL
 SELECT 'B' AS report, signature AS key, string_agg(entity || ';', '' ORDER BY entity) AS value
 FROM signatures GROUP BY signature"""
+
+# The saved count table after every batch: current counts with their version.
+UPSERTED_COUNTS_SQL = f"""WITH {CURRENT_LINES_CTE}
+SELECT c.entity, c.keyword, c.n, v.batch_id
+FROM counts c JOIN (SELECT file_path, max(batch_id) AS batch_id FROM corpus_lines GROUP BY file_path) v
+  ON c.entity = v.file_path"""

@@ -116,3 +116,28 @@ UPSERTED_COUNTS_SQL = f"""WITH {CURRENT_LINES_CTE}
 SELECT c.entity, c.keyword, c.n, v.batch_id
 FROM counts c JOIN (SELECT file_path, max(batch_id) AS batch_id FROM corpus_lines GROUP BY file_path) v
   ON c.entity = v.file_path"""
+
+# Each distinct landed row once.
+DISTINCT_ROWS_SQL = "SELECT DISTINCT * FROM corpus_lines"
+
+# On-time keyword hits per hour of writing, over every version of top-level files.
+WINDOWED_HITS_SQL = """
+WITH rows AS (
+  SELECT DISTINCT * FROM corpus_lines
+  WHERE position('/' IN file_path) = 0 AND NOT starts_with(file_path, '_') AND NOT starts_with(file_path, '.')
+),
+on_time AS (
+  SELECT date_trunc('hour', written_at) AS window_start,
+         date_trunc('hour', written_at) + INTERVAL 1 HOUR AS window_end,
+         translate(lower(replace(regexp_replace(text, '^' || chr(65279), ''), 'İ', 'i' || chr(775))),
+                   '!"#$''()*,-./:;<=>?[\\]^_|', '                        ') AS text
+  FROM rows
+  WHERE ingested_at <= date_trunc('hour', written_at) + INTERVAL 3 HOUR
+),
+tokens AS (
+  SELECT * FROM (
+    SELECT window_start, window_end, unnest(regexp_split_to_array(text, '[ \\t\\n\\r\\f]+')) AS token
+    FROM on_time)
+  WHERE token IN ('education', 'politics', 'sports', 'agriculture')
+)
+SELECT window_start, window_end, token AS keyword, count(*) AS hits FROM tokens GROUP BY 1, 2, 3"""

@@ -46,5 +46,13 @@ def filter_keywords(
 
 
 def keyword_hits(lines: DataFrame, keywords: Iterable[str] = DEFAULT_KEYWORDS, text: str = "text") -> DataFrame:
-    """Normalize, tokenize and filter in one step: one row per keyword hit."""
-    return lines.transform(normalize_text, text).transform(tokenize, text).transform(filter_keywords, keywords)
+    """Normalize, tokenize and filter in one step: one row per keyword hit.
+
+    Each line's pieces are filtered to keywords before they are exploded, so
+    only hits become rows; the other tokens never leave the line's array.
+    Keeps every column but the text.
+    """
+    words = checked_keywords(keywords)
+    keep = [c for c in lines.columns if c != text]
+    hits = F.filter(token_pieces(normalize(F.col(text))), lambda t: t.isin(words))
+    return lines.select(*keep, F.explode(hits).alias("keyword"))

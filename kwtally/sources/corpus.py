@@ -52,9 +52,13 @@ def keep_latest(rows: DataFrame, corpus: DataFrame) -> DataFrame:
     """Keeps the rows of ``rows`` that belong to their path's latest version.
 
     Meant for rows already aggregated per file version, where both sides are
-    small; line-level rows go through current_lines instead.
+    small; line-level rows go through current_lines instead. The version
+    listing has one row per path, so an inner join keeps exactly the rows of
+    the latest versions. Unlike a semi-join, the optimizer does not push it
+    below the caller's aggregate, so it stays a join of two small aggregates
+    instead of becoming a join of every hit keyed on a possibly hot path.
     """
-    return rows.join(latest_versions(corpus), VERSION_KEY, "left_semi")
+    return rows.join(latest_versions(corpus), VERSION_KEY, "inner")
 
 
 def distinct_top_level_lines(corpus: DataFrame) -> DataFrame:
@@ -72,13 +76,15 @@ def current_lines(corpus: DataFrame, max_broadcast_paths: int = MAX_BROADCAST_RO
     When the path listing is small enough to broadcast (checked first), older
     versions are dropped map-side before the one shuffle that removes repeats.
     Otherwise repeats are removed first and the version join shuffles, where
-    adaptive execution splits a path that holds a large share of rows.
+    adaptive execution splits a path that holds a large share of rows. That
+    join is an inner join on the listing's unique key so the optimizer keeps
+    it above the repeat removal rather than hashing every raw row by path.
     """
     top = top_level_lines(corpus)
     latest, broadcast = broadcast_if_small(latest_versions(top), max_broadcast_paths)
     if broadcast:
         return top.join(latest, VERSION_KEY, "left_semi").dropDuplicates()
-    return top.dropDuplicates().join(latest, VERSION_KEY, "left_semi")
+    return top.dropDuplicates().join(latest, VERSION_KEY, "inner").select(*corpus.columns)
 
 
 def scan_text_lines(lines: DataFrame) -> DataFrame:

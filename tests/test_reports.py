@@ -81,7 +81,7 @@ def test_rank_ten_follows_rank_nine(spark):
     assert signature == "".join(f"{i + 1}.{w};" for i, w in enumerate(words))
 
 
-# The 50-state golden corpus: keyword order per state, from the recorded Report B.
+# A 50-state corpus with known reports: the keyword order of each state's text.
 GOLDEN = {
     "E A P S": ["Iowa", "Mississippi"],
     "E A S P": ["Pennsylvania"],
@@ -105,7 +105,7 @@ GOLDEN = {
 INITIALS = {"E": "education", "P": "politics", "S": "sports", "A": "agriculture"}
 
 
-def test_golden_fifty_states(spark):
+def test_fifty_state_corpus(spark):
     files = {}
     for order, states in GOLDEN.items():
         words = [INITIALS[c] for c in order.split()]

@@ -5,9 +5,14 @@ from __future__ import annotations
 import bisect
 import os
 
-from kwtally.plans import analysis, analysis_sql, corpus_sql
+import pytest
+
+from kwtally.functions.keywords import KeywordListError
+from kwtally.plans import analysis, analysis_sql, corpus_sql, vocabularies
 from kwtally.plans.upsert import ProfileStore
+from kwtally.plans.vocabularies import require_usable, validate_keyword_lists
 from kwtally.sources.corpus import read_corpus_lines
+from kwtally.sources.tables import read_table
 
 from .conftest import as_bag, duckdb_rows, tables_dir
 
@@ -73,3 +78,16 @@ def test_line_quantiles(spark):
             continue
         low, high = bisect.bisect_left(values, row["tokens"]), bisect.bisect_right(values, row["tokens"])
         assert low <= row["q"] * n + 0.005 * n and high >= row["q"] * n - 0.005 * n
+
+
+
+def test_list_without_usable_entry_is_refused(spark):
+    lists = read_table(spark, tables_dir("sf0.01"), "keyword_lists")
+    with pytest.raises(KeywordListError):
+        require_usable(lists, 10)
+    assert require_usable(lists, 3) == ["agriculture", "education", "politics", "sports"]
+    usable = {r["list_id"] for r in validate_keyword_lists(lists).where("status = 'ok'").collect()}
+    reported = {
+        r["list_id"] for r in vocabularies.dominance_report_per_list_query(spark, tables_dir("sf0.01")).collect()
+    }
+    assert 10 not in usable and reported <= usable

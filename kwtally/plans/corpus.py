@@ -141,7 +141,7 @@ def dominance_report_job(
     _refuse_existing(spark, report_path)
     counts = materialize(corpus_keyword_counts(read_corpus(spark, corpus_path), keywords))
     write_profiles(keyword_profiles(counts), profiles_path or report_path.rstrip("/") + "_profiles")
-    report = materialize(dominance_report(counts))
+    report = dominance_report(counts)
     write_report(report_a_lines(report), report_path)
     return report
 
@@ -162,7 +162,7 @@ def ranking_report_job(
     _refuse_existing(spark, report_path, quarantine_path(report_path))
     counts = materialize(corpus_keyword_counts(read_corpus(spark, corpus_path), keywords))
     write_profiles(keyword_profiles(counts), profiles_path or report_path.rstrip("/") + "_profiles")
-    report = materialize(ranking_report(counts))
+    report = ranking_report(counts)
     write_ranking_report(report, report_path)
     return report
 
@@ -183,8 +183,8 @@ def both_reports_job(
     """
     _refuse_existing(spark, report_a_path, report_b_path, quarantine_path(report_b_path))
     counts = materialize(corpus_keyword_counts(read_corpus(spark, corpus_path), keywords))
-    a_lines = materialize(report_a_lines(dominance_report(counts)))
-    b_report = materialize(ranking_report(counts))
+    a_lines = report_a_lines(dominance_report(counts))
+    b_report = ranking_report(counts)
     write_report(a_lines, report_a_path)
     write_ranking_report(b_report, report_b_path)
     return a_lines.select(F.lit("A").alias("report"), "key", "value").unionByName(

@@ -28,12 +28,16 @@ from kwtally.functions.text import splits_token
 from kwtally.operators.counts import keyword_counts
 from kwtally.operators.ranking import count_by_dominant, dominant_keyword, group_by_signature, signatures
 from kwtally.operators.sizing import broadcast_if_small
-from kwtally.operators.tokens import normalize_text, tokenize
+from kwtally.operators.tokens import keyword_hits, normalize_text, tokenize
 from kwtally.sources.corpus import distinct_top_level_lines, keep_latest, read_corpus_lines, top_level_lines
 from kwtally.sources.tables import read_table
 
 LIST_ENTITY = ("list_id", "entity")
 
+# Distinct words of all lists that are matched inside each line's row; a
+# larger union is matched with a join.
+MAX_INLINE_WORDS = 10_000
+
 
 def validate_keyword_lists(lists: DataFrame) -> DataFrame:
     """A status for every entry: list_id, position, keyword, cleaned, status.
@@ -85,13 +89,26 @@ def require_usable(lists: DataFrame, list_id: int) -> list[str]:
     return [r["keyword"] for r in rows]
 
 
-def list_keyword_counts(corpus: DataFrame, vocabularies: DataFrame) -> DataFrame:
-    """Hits per list, entity and keyword of the lists' words: list_id, entity, keyword, n."""
-    words = vocabularies.select(F.col("keyword").alias("token")).distinct()
-    words, _ = broadcast_if_small(words)
+def list_keyword_counts(
+    corpus: DataFrame, vocabularies: DataFrame, max_inline_words: int = MAX_INLINE_WORDS
+) -> DataFrame:
+    """Hits per list, entity and keyword of the lists' words: list_id, entity, keyword, n.
+
+    When the union of all lists' words is small enough (checked with a bounded
+    read), each line's tokens are filtered against it in place and only hits
+    become rows. A larger union is matched with a join instead, broadcast when
+    it fits.
+    """
+    words = vocabularies.select("keyword").distinct()
     lines = distinct_top_level_lines(corpus).select("file_path", "batch_id", "text")
-    tokens = tokenize(normalize_text(lines))
-    hits = tokens.join(words, "token", "left_semi").withColumnRenamed("token", "keyword")
+    inline = [r["keyword"] for r in words.limit(max_inline_words + 1).collect()]
+    if not inline:
+        return corpus.sparkSession.createDataFrame([], "list_id bigint, entity string, keyword string, n bigint")
+    if len(inline) <= max_inline_words:
+        hits = keyword_hits(lines, inline)
+    else:
+        matched, _ = broadcast_if_small(words.withColumnRenamed("keyword", "token"))
+        hits = tokenize(normalize_text(lines)).join(matched, "token", "left_semi").withColumnRenamed("token", "keyword")
     per_version = keyword_counts(hits, by=("file_path", "batch_id"))
     current = keep_latest(per_version, top_level_lines(corpus)).withColumnRenamed("file_path", "entity")
     vocab, _ = broadcast_if_small(vocabularies)

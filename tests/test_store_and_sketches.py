@@ -91,3 +91,15 @@ def test_list_without_usable_entry_is_refused(spark):
         r["list_id"] for r in vocabularies.dominance_report_per_list_query(spark, tables_dir("sf0.01")).collect()
     }
     assert 10 not in usable and reported <= usable
+
+
+def test_large_vocabularies_take_the_join_path(spark):
+    directory = tables_dir("odd")
+    lists = read_table(spark, directory, "keyword_lists")
+    vocab = vocabularies.usable_vocabularies(lists)
+    corpus = read_corpus_lines(spark, directory)
+    inline = vocabularies.list_keyword_counts(corpus, vocab)
+    joined = vocabularies.list_keyword_counts(corpus, vocab, max_inline_words=1)
+    assert as_bag(inline.collect()) == as_bag(joined.collect())
+    none = vocabularies.list_keyword_counts(corpus, vocab.where("list_id < 0"))
+    assert none.count() == 0

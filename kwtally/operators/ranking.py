@@ -86,11 +86,14 @@ def group_by_signature(signed: DataFrame, by: Sequence[str] = (), entity: str =
 
 
 def signature_counts(signed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Entities per signature, with the signature's first keyword, without lists."""
-    return signed.groupBy(*by, "signature").agg(
-        F.count(F.lit(1)).alias("n_entities"),
-        F.min("winner").alias("first_keyword"),
-    )
+    """Entities per signature, with the signature's first keyword, without lists.
+
+    The first keyword is read from the signature itself ('1.<keyword>;...'),
+    which keeps the aggregate a plain hash count.
+    """
+    counted = signed.groupBy(*by, "signature").agg(F.count(F.lit(1)).alias("n_entities"))
+    first = F.substr(F.substring_index(F.col("signature"), ";", 1), F.lit(3))
+    return counted.withColumn("first_keyword", first)
 
 
 def tied_first(counts: DataFrame, by: Sequence[str] = ("entity",)) -> DataFrame:

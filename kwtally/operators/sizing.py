@@ -40,3 +40,15 @@ def spread_input(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Rows identical in all columns once, with one shuffle and no map-side table.
+
+    Repeats are rare, so a map-side pass that hashes whole rows, text
+    included, would cost memory and spills in every scan task while removing
+    almost nothing. Hash-partitioning on all columns first sends identical
+    rows to the same task and spreads even one very large file over every
+    task; the repeat removal then runs once, after the shuffle.
+    """
+    return df.repartition(*df.columns).dropDuplicates()

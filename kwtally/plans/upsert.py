@@ -9,9 +9,10 @@ records every applied batch so that a rerun after a stop applies none twice.
 
 The store is a folder of numbered snapshots. Applying a batch writes the next
 snapshot in full (counts, versions, applied batches) and it counts only once
-its list of applied batches is written last. A stop mid-write leaves the
-previous snapshot current, and the rerun overwrites the half-written one.
-Snapshots are one row per entity and keyword, far smaller than the corpus.
+its completion marker is written last. A stop mid-write leaves the previous
+snapshot current, and the rerun overwrites the half-written one. Snapshots
+are one row per entity and keyword, far smaller than the corpus, and each
+batch reads only its own rows of the corpus.
 """
 
 from __future__ import annotations
@@ -24,87 +25,65 @@ from pyspark.sql import types as T
 
 from kwtally.functions.text import DEFAULT_KEYWORDS
 from kwtally.operators.counts import keyword_counts
+from kwtally.operators.sizing import distinct_rows
 from kwtally.operators.tokens import keyword_hits
-from kwtally.session import path_exists, scratch_path
+from kwtally.operators.versions import merge_versions
+from kwtally.session import scratch_path
 from kwtally.sources.corpus import read_corpus_lines, top_level_lines
+from kwtally.streaming.snapshots import SnapshotStore
 
-COUNTS_SCHEMA = T.StructType(
+VERSION_COUNTS = T.StructType(
     [
         T.StructField("entity", T.StringType()),
+        T.StructField("batch_id", T.LongType()),
         T.StructField("keyword", T.StringType()),
         T.StructField("n", T.LongType()),
-        T.StructField("batch_id", T.LongType()),
     ]
 )
-VERSIONS_SCHEMA = T.StructType([T.StructField("entity", T.StringType()), T.StructField("batch_id", T.LongType())])
-APPLIED_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType())])
+VERSIONS = T.StructType([T.StructField("entity", T.StringType()), T.StructField("batch_id", T.LongType())])
+APPLIED = T.StructType([T.StructField("batch_id", T.LongType())])
+PARTS = {"counts": VERSION_COUNTS, "versions": VERSIONS, "applied": APPLIED}
 
 
 class ProfileStore:
-    """A folder of numbered snapshots of the saved count table."""
+    """The saved count table, as numbered snapshots under one folder."""
 
     def __init__(self, spark: SparkSession, path: str, keywords: Iterable[str] = DEFAULT_KEYWORDS):
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.snapshots = SnapshotStore(spark, path, PARTS)
         self.keywords = list(keywords)
 
-    def _snapshot(self, seq: int) -> str:
-        return f"{self.path}/snapshot-{seq:09d}"
-
-    def _complete(self, seq: int) -> bool:
-        return path_exists(self.spark, f"{self._snapshot(seq)}/applied/_SUCCESS")
-
-    def current_seq(self) -> int:
-        """Number of the newest complete snapshot; 0 for an empty store."""
-        seq = 0
-        while self._complete(seq + 1):
-            seq += 1
-        return seq
-
-    def _read(self, seq: int, part: str, schema: T.StructType) -> DataFrame:
-        if seq == 0:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self._snapshot(seq)}/{part}")
-
     def counts(self) -> DataFrame:
         """The current table: entity, keyword, n, batch_id."""
-        return self._read(self.current_seq(), "counts", COUNTS_SCHEMA)
+        return self.snapshots.read(self.snapshots.latest(), "counts").select("entity", "keyword", "n", "batch_id")
 
     def applied_batches(self) -> set[int]:
         """Batches already merged; one row per batch, so small."""
-        rows = self._read(self.current_seq(), "applied", APPLIED_SCHEMA).collect()
+        rows = self.snapshots.read(self.snapshots.latest(), "applied").collect()
         return {r["batch_id"] for r in rows}
 
     def apply_batch(self, corpus: DataFrame, batch_id: int) -> bool:
         """Merges one upload batch; returns False when it was applied before."""
-        seq = self.current_seq()
+        seq = self.snapshots.latest()
         if batch_id in self.applied_batches():
             return False
-        old_counts = self._read(seq, "counts", COUNTS_SCHEMA)
-        old_versions = self._read(seq, "versions", VERSIONS_SCHEMA)
-        applied = self._read(seq, "applied", APPLIED_SCHEMA)
-
-        lines = top_level_lines(corpus).where(F.col("batch_id") == batch_id).dropDuplicates()
+        lines = distinct_rows(top_level_lines(corpus).where(F.col("batch_id") == batch_id))
         lines = lines.select(F.col("file_path").alias("entity"), "batch_id", "text")
         delivered = lines.select("entity", "batch_id").distinct()
         delta = keyword_counts(keyword_hits(lines, self.keywords), by=("entity", "batch_id"))
-
-        versions = (
-            old_versions.unionByName(delivered).groupBy("entity").agg(F.max("batch_id").alias("batch_id"))
+        counts, versions = merge_versions(
+            self.snapshots.read(seq, "counts"), self.snapshots.read(seq, "versions"), delta, delivered
         )
-        kept = old_counts.join(versions, ["entity", "batch_id"], "left_semi")
-        added = delta.join(versions, ["entity", "batch_id"], "left_semi").select("entity", "keyword", "n", "batch_id")
-
-        target = self._snapshot(seq + 1)
-        kept.unionByName(added).write.mode("overwrite").parquet(f"{target}/counts")
-        versions.write.mode("overwrite").parquet(f"{target}/versions")
-        applied.unionByName(self.spark.createDataFrame([(batch_id,)], APPLIED_SCHEMA)).write.mode(
-            "overwrite"
-        ).parquet(f"{target}/applied")
+        applied = self.snapshots.read(seq, "applied").unionByName(self.spark.createDataFrame([(batch_id,)], APPLIED))
+        self.snapshots.write(seq + 1, {"counts": counts, "versions": versions, "applied": applied})
         return True
 
     def apply_all(self, corpus: DataFrame) -> DataFrame:
-        """Applies every batch of the corpus in ascending batch_id and returns the table."""
+        """Applies every batch of the corpus in ascending batch_id and returns the table.
+
+        Batch ids are one row per upload batch, so they are read to the driver
+        to apply the batches in order, as they would arrive.
+        """
         batches = sorted(r["batch_id"] for r in corpus.select("batch_id").distinct().collect())
         for batch_id in batches:
             self.apply_batch(corpus, batch_id)

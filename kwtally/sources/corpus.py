@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kwtally.functions.text import strip_bom, strip_trailing_cr
-from kwtally.operators.sizing import MAX_BROADCAST_ROWS, broadcast_if_small
+from kwtally.operators.sizing import MAX_BROADCAST_ROWS, broadcast_if_small, distinct_rows
 from kwtally.sources.tables import read_table
 
 VERSION_KEY = ["file_path", "batch_id"]
@@ -67,7 +67,7 @@ def distinct_top_level_lines(corpus: DataFrame) -> DataFrame:
     The repeat check hashes all six columns, so the rows of one large file
     spread over every task rather than landing on one.
     """
-    return top_level_lines(corpus).dropDuplicates()
+    return distinct_rows(top_level_lines(corpus))
 
 
 def current_lines(corpus: DataFrame, max_broadcast_paths: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -83,8 +83,8 @@ def current_lines(corpus: DataFrame, max_broadcast_paths: int = MAX_BROADCAST_RO
     top = top_level_lines(corpus)
     latest, broadcast = broadcast_if_small(latest_versions(top), max_broadcast_paths)
     if broadcast:
-        return top.join(latest, VERSION_KEY, "left_semi").dropDuplicates()
-    return top.dropDuplicates().join(latest, VERSION_KEY, "inner").select(*corpus.columns)
+        return distinct_rows(top.join(latest, VERSION_KEY, "left_semi"))
+    return distinct_rows(top).join(latest, VERSION_KEY, "inner").select(*corpus.columns)
 
 
 def scan_text_lines(lines: DataFrame) -> DataFrame:

@@ -35,6 +35,7 @@ from kwtally.functions.profiles import format_profile, unsafe_for_profile
 from kwtally.functions.text import DEFAULT_KEYWORDS
 from kwtally.operators.counts import keyword_counts, keyword_profiles
 from kwtally.operators.tokens import keyword_hits
+from kwtally.operators.versions import merge_versions
 from kwtally.plans.corpus import dominance_report, ranking_report
 from kwtally.sources.corpus import top_level_lines
 from kwtally.sources.tables import CORPUS_LINES_SCHEMA
@@ -97,24 +98,6 @@ def corpus_stream(spark: SparkSession, path: str, max_files_per_trigger: int | N
     return reader.parquet(path)
 
 
-def merge_versions(
-    old_counts: DataFrame, old_versions: DataFrame, delta_counts: DataFrame, delta_versions: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Merges a batch of version counts into the store's newest versions.
-
-    Returns the new (version_counts, versions): each entity keeps its highest
-    batch_id seen so far, and counts of that version add up across batches.
-    """
-    versions = old_versions.unionByName(delta_versions).groupBy("entity").agg(F.max("batch_id").alias("batch_id"))
-    counts = (
-        old_counts.unionByName(delta_counts)
-        .join(versions, ["entity", "batch_id"], "left_semi")
-        .groupBy("entity", "batch_id", "keyword")
-        .agg(F.sum("n").alias("n"))
-    )
-    return counts, versions
-
-
 class KeywordCountStream:
     """A restartable stream that keeps keyword counts and both reports current."""
 

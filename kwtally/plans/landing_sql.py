@@ -55,3 +55,37 @@ FROM (SELECT DISTINCT entity FROM scanned) s
 LEFT JOIN (SELECT DISTINCT entity FROM hits) h ON s.entity = h.entity
 WHERE regexp_matches(s.entity, '[\\t\\r\\n;]')
 GROUP BY s.entity"""
+
+# Versions of top-level files whose winning keyword differs from the previous version's.
+WINNER_CHANGES_SQL = """
+WITH rows AS (
+  SELECT DISTINCT * FROM corpus_lines
+  WHERE position('/' IN file_path) = 0 AND NOT starts_with(file_path, '_') AND NOT starts_with(file_path, '.')
+),
+tokens AS (
+  SELECT * FROM (
+    SELECT file_path, batch_id,
+           unnest(regexp_split_to_array(
+             translate(lower(replace(regexp_replace(text, '^' || chr(65279), ''), 'İ', 'i' || chr(775))),
+                       '!"#$''()*,-./:;<=>?[\\]^_|', '                        '),
+             '[ \\t\\n\\r\\f]+')) AS token
+    FROM rows)
+  WHERE token IN ('education', 'politics', 'sports', 'agriculture')
+),
+counts AS (SELECT file_path, batch_id, token AS keyword, count(*) AS n FROM tokens GROUP BY ALL),
+winners AS (
+  SELECT file_path, batch_id, keyword AS winner FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_path, batch_id ORDER BY n DESC, keyword) AS rank FROM counts)
+  WHERE rank = 1
+),
+versions AS (
+  SELECT v.file_path, v.batch_id, w.winner
+  FROM (SELECT DISTINCT file_path, batch_id FROM rows) v
+  LEFT JOIN winners w ON v.file_path = w.file_path AND v.batch_id = w.batch_id
+)
+SELECT entity, batch_id, previous_batch_id, winner, previous_winner FROM (
+  SELECT file_path AS entity, batch_id, winner,
+         lag(batch_id) OVER (PARTITION BY file_path ORDER BY batch_id) AS previous_batch_id,
+         lag(winner) OVER (PARTITION BY file_path ORDER BY batch_id) AS previous_winner
+  FROM versions)
+WHERE previous_batch_id IS NOT NULL AND winner IS DISTINCT FROM previous_winner"""

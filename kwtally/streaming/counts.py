@@ -2,21 +2,29 @@
 
 Corpus lines are read as a stream in any order. Rows of nested or hidden
 paths are ignored, and a row identical in all columns to an earlier one is
-dropped by Spark's streaming deduplication, whose state lives in the
-checkpoint. Each micro-batch is then merged into a small keyed store:
-
-* every entity keeps only its newest file version: rows of a higher
-  batch_id replace the entity's counts, rows of a lower batch_id that arrive
-  later are ignored, and rows of the same version add up;
-* the current counts, Report A, Report B and the saved profile lines are
-  rebuilt from that store after each merge, so an entity moves groups when
-  its counts change and a keyword that stops winning loses its row;
-* the profile sink holds one current row per entity, upserted by entity;
-  names holding a tab, CR or LF are also listed in a quarantine output,
-  since their lines cannot be exported to a profile text file.
-
-The result after the whole table has arrived equals the batch reports,
-whatever the arrival order and however often the stream stops and resumes.
+dropped by Spark's streaming deduplication. Each line then yields its keyword
+hits plus one version marker, and a streaming aggregation keeps, in the
+checkpoint's state store, the running count of every (entity, file version,
+keyword). The marker counts make every version known, hits or not.
+
+Each micro-batch hands the changed counts, as absolute values, to a writer
+that upserts them into hash buckets of entities: only the buckets a
+micro-batch touches are rewritten, and a replayed micro-batch writes the
+same values again, so nothing is counted twice. From the merged version
+counts of those buckets the writer rebuilds their rows of two keyed outputs:
+
+* ``counts``: (entity, keyword, n) of each entity's newest version; rows of
+  a higher batch_id replace the entity's counts, rows of a lower batch_id
+  arriving later change nothing, and an entity whose newest version has no
+  hits has no rows;
+* ``profiles``: one current row per entity with hits (entity, counts map,
+  profile line); names holding a tab, CR or LF are also listed in a
+  quarantine output, since their lines cannot be exported to a text file.
+
+Report A and Report B are computed from ``counts`` when read, so they are
+always those of the newest counts. After the whole table has arrived, every
+output equals its batch counterpart, whatever the arrival order and however
+often the stream stops and resumes.
 
 The deduplication state holds every distinct row seen; for a large landing
 area run the stream with the RocksDB state store provider.
@@ -26,20 +34,22 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from kwtally.functions.keywords import checked_keywords
 from kwtally.functions.profiles import format_profile, unsafe_for_profile
-from kwtally.functions.text import DEFAULT_KEYWORDS
-from kwtally.operators.counts import keyword_counts, keyword_profiles
-from kwtally.operators.tokens import keyword_hits
-from kwtally.operators.versions import merge_versions
+from kwtally.functions.text import DEFAULT_KEYWORDS, normalize, token_pieces
+from kwtally.operators.counts import keyword_profiles
 from kwtally.plans.corpus import dominance_report, ranking_report
+from kwtally.session import path_exists
 from kwtally.sources.corpus import top_level_lines
 from kwtally.sources.tables import CORPUS_LINES_SCHEMA
-from kwtally.streaming.snapshots import SnapshotStore
+
+# Hash buckets of entities; a micro-batch rewrites only the buckets it touches.
+DEFAULT_BUCKETS = 64
 
 VERSION_COUNTS = T.StructType(
     [
@@ -47,38 +57,25 @@ VERSION_COUNTS = T.StructType(
         T.StructField("batch_id", T.LongType()),
         T.StructField("keyword", T.StringType()),
         T.StructField("n", T.LongType()),
+        T.StructField("bucket", T.IntegerType()),
     ]
 )
-VERSIONS = T.StructType([T.StructField("entity", T.StringType()), T.StructField("batch_id", T.LongType())])
 COUNTS = T.StructType(
     [
         T.StructField("entity", T.StringType()),
         T.StructField("keyword", T.StringType()),
         T.StructField("n", T.LongType()),
+        T.StructField("bucket", T.IntegerType()),
     ]
 )
-DOMINANCE = T.StructType([T.StructField("keyword", T.StringType()), T.StructField("n_entities", T.LongType())])
-RANKING = T.StructType(
-    [T.StructField("signature", T.StringType()), T.StructField("entities", T.ArrayType(T.StringType()))]
-)
 PROFILES = T.StructType(
     [
         T.StructField("entity", T.StringType()),
         T.StructField("counts", T.MapType(T.StringType(), T.LongType())),
         T.StructField("profile", T.StringType()),
+        T.StructField("bucket", T.IntegerType()),
     ]
 )
-QUARANTINE = T.StructType([T.StructField("entity", T.StringType())])
-
-PARTS = {
-    "version_counts": VERSION_COUNTS,
-    "versions": VERSIONS,
-    "counts": COUNTS,
-    "dominance": DOMINANCE,
-    "ranking": RANKING,
-    "profiles": PROFILES,
-    "quarantine": QUARANTINE,
-}
 
 
 def corpus_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -98,8 +95,28 @@ def corpus_stream(spark: SparkSession, path: str, max_files_per_trigger: int | N
     return reader.parquet(path)
 
 
+def version_hit_rows(lines: DataFrame, keywords: Iterable[str]) -> DataFrame:
+    """(entity, batch_id, keyword) per hit, plus one row with a null keyword per line."""
+    words = checked_keywords(keywords)
+    hits = F.filter(token_pieces(normalize(F.col("text"))), lambda t: t.isin(words))
+    with_marker = F.concat(hits, F.array(F.lit(None).cast("string")))
+    return lines.select(F.col("file_path").alias("entity"), "batch_id", F.explode(with_marker).alias("keyword"))
+
+
+def current_counts(version_counts: DataFrame) -> DataFrame:
+    """(entity, keyword, n, bucket) of each entity's newest version, from version counts.
+
+    The window holds one entity's version rows: its versions times keywords.
+    """
+    newest = F.max("batch_id").over(Window.partitionBy("entity"))
+    ranked = version_counts.withColumn("newest", newest)
+    return ranked.where((F.col("batch_id") == F.col("newest")) & F.col("keyword").isNotNull()).select(
+        "entity", "keyword", "n", "bucket"
+    )
+
+
 class KeywordCountStream:
-    """A restartable stream that keeps keyword counts and both reports current."""
+    """A restartable stream that keeps keyword counts and the profile sink current."""
 
     def __init__(
         self,
@@ -107,48 +124,96 @@ class KeywordCountStream:
         output_path: str,
         checkpoint_path: str,
         keywords: Iterable[str] = DEFAULT_KEYWORDS,
+        buckets: int = DEFAULT_BUCKETS,
     ):
         self.spark = spark
-        self.store = SnapshotStore(spark, output_path, PARTS)
+        self.output_path = output_path.rstrip("/")
         self.checkpoint_path = checkpoint_path
-        self.keywords = list(keywords)
+        self.keywords = checked_keywords(keywords)
+        self.buckets = buckets
+
+    def _table(self, name: str) -> str:
+        return f"{self.output_path}/{name}"
+
+    def _read(self, name: str, schema: T.StructType) -> DataFrame:
+        if not path_exists(self.spark, self._table(name)):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self._table(name))
+
+    def _replace_buckets(self, df: DataFrame, name: str, touched: list[int]) -> None:
+        # A touched bucket may end up with no rows; a row with a null entity
+        # keeps its partition in the write so that its old rows are replaced.
+        # Each bucket is written by one task, as one file.
+        placeholders = self.spark.createDataFrame([(b,) for b in touched], "bucket int")
+        rows = df.unionByName(placeholders, allowMissingColumns=True).repartition("bucket")
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(
+            self._table(name)
+        )
 
-    def _merge(self, batch: DataFrame, epoch_id: int) -> None:
-        seq = epoch_id + 1
-        if self.store.is_complete(seq):
+    def _upsert(self, changed: DataFrame, epoch_id: int) -> None:
+        # The micro-batch is read several times below; keep it rather than rerun it.
+        changed = changed.withColumn("bucket", F.pmod(F.xxhash64("entity"), F.lit(self.buckets)).cast("int"))
+        changed = changed.persist()
+        try:
+            self._merge_buckets(changed)
+        finally:
+            changed.unpersist()
+
+    def _merge_buckets(self, changed: DataFrame) -> None:
+        touched = sorted(r["bucket"] for r in changed.select("bucket").distinct().collect())
+        if not touched:
             return
-        base = self.store.latest(before=seq)
-        lines = batch.select(F.col("file_path").alias("entity"), "batch_id", "text")
-        delta_versions = lines.select("entity", "batch_id").distinct()
-        delta_counts = keyword_counts(keyword_hits(lines, self.keywords), by=("entity", "batch_id"))
-        version_counts, versions = merge_versions(
-            self.store.read(base, "version_counts"), self.store.read(base, "versions"), delta_counts, delta_versions
-        )
-        folder = self.store.folder(seq)
-        version_counts.write.mode("overwrite").parquet(f"{folder}/version_counts")
-        versions.write.mode("overwrite").parquet(f"{folder}/versions")
-        counts = self.spark.read.schema(VERSION_COUNTS).parquet(f"{folder}/version_counts").drop("batch_id")
-        profiles = keyword_profiles(counts).withColumn("profile", format_profile(F.col("entity"), F.col("counts")))
-        unsafe = unsafe_for_profile(F.col("entity"))
-        self.store.write(
-            seq,
-            {
-                "counts": counts,
-                "dominance": dominance_report(counts),
-                "ranking": ranking_report(counts),
-                "profiles": profiles,
-                "quarantine": profiles.where(unsafe).select("entity"),
-            },
+        key = ["entity", "batch_id", "keyword"]
+        old = self._read("version_counts", VERSION_COUNTS)
+        old = old.where(F.col("bucket").isin(touched) & F.col("entity").isNotNull())
+        fresh = changed.select(*VERSION_COUNTS.fieldNames())
+        unchanged = old.join(fresh, [old[k].eqNullSafe(fresh[k]) for k in key], "left_anti")
+        # The buckets read here are overwritten below, so the merge is saved first.
+        merged = unchanged.unionByName(fresh).checkpoint(eager=True)
+        self._replace_buckets(merged, "version_counts", touched)
+        counts = current_counts(merged).checkpoint(eager=True)
+        self._replace_buckets(counts, "counts", touched)
+        profiles = keyword_profiles(counts, by=("bucket", "entity")).withColumn(
+            "profile", format_profile(F.col("entity"), F.col("counts"))
         )
+        self._replace_buckets(profiles.select(*PROFILES.fieldNames()), "profiles", touched)
 
     def start(self, lines: DataFrame, available_now: bool = True) -> StreamingQuery:
         """Starts the stream over corpus lines; resumes from the checkpoint if one exists."""
         deduplicated = top_level_lines(lines).dropDuplicates()
-        writer = deduplicated.writeStream.foreachBatch(self._merge).option("checkpointLocation", self.checkpoint_path)
+        rows = version_hit_rows(deduplicated, self.keywords)
+        running = rows.groupBy("entity", "batch_id", "keyword").agg(F.count("keyword").alias("n"))
+        writer = (
+            running.writeStream.outputMode("update")
+            .foreachBatch(self._upsert)
+            .option("checkpointLocation", self.checkpoint_path)
+        )
         if available_now:
             writer = writer.trigger(availableNow=True)
         return writer.start()
 
+    def counts(self) -> DataFrame:
+        """Current counts: entity, keyword, n."""
+        rows = self._read("counts", COUNTS).where(F.col("entity").isNotNull())
+        return rows.select("entity", "keyword", "n")
+
+    def profiles(self) -> DataFrame:
+        """The profile sink: entity, counts, profile."""
+        rows = self._read("profiles", PROFILES).where(F.col("entity").isNotNull())
+        return rows.select("entity", "counts", "profile")
+
+    def quarantine(self) -> DataFrame:
+        """Entities of the sink whose names cannot be exported to a profile file."""
+        return self.profiles().where(unsafe_for_profile(F.col("entity"))).select("entity")
+
+    def dominance(self) -> DataFrame:
+        """Report A of the current counts: keyword, n_entities."""
+        return dominance_report(self.counts())
+
+    def ranking(self) -> DataFrame:
+        """Report B of the current counts: signature, entities."""
+        return ranking_report(self.counts())
+
     def part(self, name: str) -> DataFrame:
-        """The current content of one output: counts, dominance, ranking, profiles, quarantine."""
-        return self.store.read(self.store.latest(), name)
+        """One output by name: counts, dominance, ranking, profiles or quarantine."""
+        return getattr(self, name)()

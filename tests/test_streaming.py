@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from kwtally.plans import corpus_sql
 from kwtally.sources.tables import read_table
-from kwtally.streaming.counts import KeywordCountStream, corpus_stream
+from kwtally.sources.corpus import top_level_lines
+from kwtally.streaming.counts import KeywordCountStream, corpus_stream, version_hit_rows
 from kwtally.streaming.jobs import deduplicate_stream
 from kwtally.streaming.windows import WindowedHitsStream
 
@@ -69,12 +70,13 @@ def test_counts_and_reports_survive_stops_in_any_order(spark, scratch):
 def test_replayed_micro_batch_counts_once(spark, scratch):
     source = tables_dir("odd")
     stream = KeywordCountStream(spark, os.path.join(scratch, "out"), os.path.join(scratch, "checkpoint"))
-    batch = read_table(spark, source, "corpus_lines").where(~F.col("file_path").contains("/")).dropDuplicates()
-    batch = batch.where(~F.col("file_path").startswith("_") & ~F.col("file_path").startswith("."))
-    stream._merge(batch, 0)
-    once = as_bag(stream.part("counts").collect())
-    stream._merge(batch, 0)
-    assert as_bag(stream.part("counts").collect()) == once
+    lines = top_level_lines(read_table(spark, source, "corpus_lines")).dropDuplicates()
+    rows = version_hit_rows(lines, stream.keywords)
+    changed = rows.groupBy("entity", "batch_id", "keyword").agg(F.count("keyword").alias("n"))
+    stream._upsert(changed, 0)
+    once = as_bag(stream.counts().collect())
+    stream._upsert(changed, 0)
+    assert as_bag(stream.counts().collect()) == once
     _, expected = duckdb_rows(source, corpus_sql.KEYWORD_COUNTS_SQL)
     assert once == as_bag(expected)
 

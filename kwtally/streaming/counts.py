@@ -48,8 +48,7 @@ from kwtally.session import path_exists
 from kwtally.sources.corpus import top_level_lines
 from kwtally.sources.tables import CORPUS_LINES_SCHEMA
 
-# Hash buckets of entities; a micro-batch rewrites only the buckets it touches.
-DEFAULT_BUCKETS = 64
+LAYOUT = T.StructType([T.StructField("buckets", T.IntegerType())])
 
 VERSION_COUNTS = T.StructType(
     [
@@ -124,13 +123,30 @@ class KeywordCountStream:
         output_path: str,
         checkpoint_path: str,
         keywords: Iterable[str] = DEFAULT_KEYWORDS,
-        buckets: int = DEFAULT_BUCKETS,
+        buckets: int | None = None,
     ):
+        """buckets: hash buckets of entities for a new output; by default the
+        session's shuffle partitions, which are sized to the cluster. An
+        existing output keeps the count it was created with."""
         self.spark = spark
         self.output_path = output_path.rstrip("/")
         self.checkpoint_path = checkpoint_path
         self.keywords = checked_keywords(keywords)
-        self.buckets = buckets
+        self.requested_buckets = buckets
+        self.buckets: int | None = None
+
+    def _layout(self) -> int:
+        # The bucket count is fixed when the output is created, since moving
+        # an entity to another bucket would leave its old rows behind.
+        if self.buckets is None:
+            path = self._table("_layout")
+            if path_exists(self.spark, path):
+                self.buckets = self.spark.read.schema(LAYOUT).parquet(path).first()["buckets"]
+            else:
+                default = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+                self.buckets = self.requested_buckets or default
+                self.spark.createDataFrame([(self.buckets,)], LAYOUT).write.mode("overwrite").parquet(path)
+        return self.buckets
 
     def _table(self, name: str) -> str:
         return f"{self.output_path}/{name}"
@@ -152,7 +168,7 @@ class KeywordCountStream:
 
     def _upsert(self, changed: DataFrame, epoch_id: int) -> None:
         # The micro-batch is read several times below; keep it rather than rerun it.
-        changed = changed.withColumn("bucket", F.pmod(F.xxhash64("entity"), F.lit(self.buckets)).cast("int"))
+        changed = changed.withColumn("bucket", F.pmod(F.xxhash64("entity"), F.lit(self._layout())).cast("int"))
         changed = changed.persist()
         try:
             self._merge_buckets(changed)

@@ -1,0 +1,9 @@
+"""Keyword reports on Spark: counts of chosen keywords per entity, the entities
+each keyword dominates, and the groups of entities that rank the keywords alike.
+
+Packages: ``functions`` (column expressions), ``sources`` (readers, schemas and
+writers), ``operators`` (chainable DataFrame transformations), ``plans``
+(end-to-end reports and jobs) and ``streaming`` (restartable streams).
+"""
+
+__version__ = "0.1.0"

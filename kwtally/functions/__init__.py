@@ -1,0 +1 @@
+"""Column expressions: text normalization and splitting, the profile format, vocabulary cleaning."""

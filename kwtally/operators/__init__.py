@@ -1,0 +1 @@
+"""Chainable DataFrame transformations: tokens, counts, rankings, line facts, sketches, size checks."""

@@ -1,0 +1 @@
+"""Table schemas, corpus readers and the report and profile writers."""

@@ -140,3 +140,18 @@ def test_results_do_not_depend_on_partitioning(spark):
     many = sorted(tuple(r) for r in corpus_keyword_counts(corpus.repartition(13)).collect())
     shuffled = sorted(tuple(r) for r in corpus_keyword_counts(corpus_from_rows(spark, list(reversed(rows)))).collect())
     assert one == many == shuffled
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_report_laws(spark, seed):
+    counts = corpus_keyword_counts(corpus_from_rows(spark, _corpus_rows(200 + seed)))
+    entities = {r["entity"] for r in counts.select("entity").distinct().collect()}
+    report_a = {r["keyword"]: r["n_entities"] for r in dominance_report(counts).collect()}
+    report_b = [(r["signature"], r["entities"]) for r in ranking_report(counts).collect()]
+    assert sum(report_a.values()) == len(entities)
+    members = [e for _, group in report_b for e in group]
+    assert sorted(members) == sorted(entities)
+    by_first: Counter = Counter()
+    for signature, group in report_b:
+        by_first[signature.split(";")[0].split(".", 1)[1]] += len(group)
+    assert dict(by_first) == report_a

@@ -56,7 +56,6 @@ from kwtally.sources.sinks import (
     read_profile_lines,
     report_a_lines,
     report_b_lines,
-    split_unsafe_groups,
     write_profiles,
     write_ranking_report,
     write_report,

@@ -157,3 +157,19 @@ def test_profiles_keep_counts_law(spark):
     counts = corpus_keyword_counts(corpus_from_texts(spark, {"A": ["sports politics sports"], "B": ["education"]}))
     back = sorted(tuple(r) for r in explode_profiles(keyword_profiles(counts)).collect())
     assert back == sorted(tuple(r) for r in counts.collect())
+
+
+def test_command_line_jobs(spark, scratch):
+    from kwtally.__main__ import main
+
+    corpus_path = os.path.join(scratch, "corpus")
+    corpus_from_texts(spark, {"Alpha": ["sports sports politics"], "Beta": ["politics"]}).write.parquet(corpus_path)
+    main(["dominance", corpus_path, os.path.join(scratch, "a")])
+    main(["ranking", corpus_path, os.path.join(scratch, "b"), "--keywords", "sports,politics"])
+    assert [r["value"] for r in spark.read.text(os.path.join(scratch, "a")).collect()] == ["politics\t1", "sports\t1"]
+    assert [r["value"] for r in spark.read.text(os.path.join(scratch, "b")).collect()] == [
+        "1.politics;\tBeta;",
+        "1.sports;2.politics;\tAlpha;",
+    ]
+    profiles = sorted(r["value"] for r in spark.read.text(os.path.join(scratch, "a_profiles")).collect())
+    assert profiles == ["Alpha\tpoliticsrepeated1#sportsrepeated2#", "Beta\tpoliticsrepeated1#"]

@@ -1,18 +1,16 @@
 """A saved per-entity keyword-count table kept current as upload batches land.
 
-Each upload batch is merged into a persistent table keyed by entity and
-keyword. A file delivered again replaces all earlier rows of its entity; an
-entity whose new version has no hits loses its rows. The store also keeps the
-latest version applied for every entity, with or without hits, so that a
-batch applied late or out of order never brings back stale counts, and it
-records every applied batch so that a rerun after a stop applies none twice.
-
-The store is a folder of numbered snapshots. Applying a batch writes the next
-snapshot in full (counts, versions, applied batches) and it counts only once
-its completion marker is written last. A stop mid-write leaves the previous
-snapshot current, and the rerun overwrites the half-written one. Snapshots
-are one row per entity and keyword, far smaller than the corpus, and each
-batch reads only its own rows of the corpus.
+Batches are merged one at a time into a VersionCountStore keyed by entity,
+version and keyword. A file delivered again replaces all earlier rows of its
+entity; an entity whose new version has no hits loses its rows; a batch
+applied late or out of order never brings back older counts, because the
+store keeps the newest version of every entity, hits or not. Each batch
+reads only its own rows of the corpus, and the store rewrites only the entity
+buckets the batch touches.
+
+Applied batches are recorded after their merge. Merges replace rows rather
+than add to them, so a batch whose merge ran but whose record was lost to a
+stop is simply merged again on the rerun, with the same result.
 """
 
 from __future__ import annotations
@@ -21,61 +19,49 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kwtally.functions.text import DEFAULT_KEYWORDS
-from kwtally.operators.counts import keyword_counts
 from kwtally.operators.sizing import distinct_rows
-from kwtally.operators.tokens import keyword_hits
-from kwtally.operators.versions import merge_versions
-from kwtally.session import scratch_path
+from kwtally.session import path_exists, scratch_path
 from kwtally.sources.corpus import read_corpus_lines, top_level_lines
-from kwtally.streaming.snapshots import SnapshotStore
-
-VERSION_COUNTS = T.StructType(
-    [
-        T.StructField("entity", T.StringType()),
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("keyword", T.StringType()),
-        T.StructField("n", T.LongType()),
-    ]
-)
-VERSIONS = T.StructType([T.StructField("entity", T.StringType()), T.StructField("batch_id", T.LongType())])
-APPLIED = T.StructType([T.StructField("batch_id", T.LongType())])
-PARTS = {"counts": VERSION_COUNTS, "versions": VERSIONS, "applied": APPLIED}
+from kwtally.sources.count_store import VersionCountStore, count_versions
+from kwtally.streaming.counts import version_hit_rows
 
 
 class ProfileStore:
-    """The saved count table, as numbered snapshots under one folder."""
-
-    def __init__(self, spark: SparkSession, path: str, keywords: Iterable[str] = DEFAULT_KEYWORDS):
+    """The saved count table and the record of applied batches, under one folder."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keywords: Iterable[str] = DEFAULT_KEYWORDS,
+        buckets: int | None = None,
+    ):
         self.spark = spark
-        self.snapshots = SnapshotStore(spark, path, PARTS)
+        self.path = path.rstrip("/")
+        self.store = VersionCountStore(spark, f"{self.path}/store", buckets)
         self.keywords = list(keywords)
 
-    def counts(self) -> DataFrame:
-        """The current table: entity, keyword, n, batch_id."""
-        return self.snapshots.read(self.snapshots.latest(), "counts").select("entity", "keyword", "n", "batch_id")
+    def _applied_path(self) -> str:
+        return f"{self.path}/applied"
 
     def applied_batches(self) -> set[int]:
         """Batches already merged; one row per batch, so small."""
-        rows = self.snapshots.read(self.snapshots.latest(), "applied").collect()
+        if not path_exists(self.spark, self._applied_path()):
+            return set()
+        rows = self.spark.read.schema("batch_id bigint").parquet(self._applied_path()).distinct().collect()
         return {r["batch_id"] for r in rows}
 
     def apply_batch(self, corpus: DataFrame, batch_id: int) -> bool:
         """Merges one upload batch; returns False when it was applied before."""
-        seq = self.snapshots.latest()
         if batch_id in self.applied_batches():
             return False
         lines = distinct_rows(top_level_lines(corpus).where(F.col("batch_id") == batch_id))
-        lines = lines.select(F.col("file_path").alias("entity"), "batch_id", "text")
-        delivered = lines.select("entity", "batch_id").distinct()
-        delta = keyword_counts(keyword_hits(lines, self.keywords), by=("entity", "batch_id"))
-        counts, versions = merge_versions(
-            self.snapshots.read(seq, "counts"), self.snapshots.read(seq, "versions"), delta, delivered
+        self.store.upsert(count_versions(version_hit_rows(lines, self.keywords)))
+        self.spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(
+            self._applied_path()
         )
-        applied = self.snapshots.read(seq, "applied").unionByName(self.spark.createDataFrame([(batch_id,)], APPLIED))
-        self.snapshots.write(seq + 1, {"counts": counts, "versions": versions, "applied": applied})
         return True
 
     def apply_all(self, corpus: DataFrame) -> DataFrame:
@@ -89,6 +75,10 @@ class ProfileStore:
             self.apply_batch(corpus, batch_id)
         return self.counts()
 
+    def counts(self) -> DataFrame:
+        """The saved table: entity, keyword, n, batch_id of the version counted."""
+        return self.store.counts_with_version()
+
 
 def refresh_profiles_upsert_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every batch applied to a fresh store: entity, keyword, n, batch_id."""

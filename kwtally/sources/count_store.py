@@ -1,0 +1,177 @@
+"""A persistent store of keyword counts per file version, upserted by bucket.
+
+The store keeps one row per (entity, batch_id, keyword) with that version's
+absolute hit count, plus a row with a null keyword for every version it has
+seen, so versions without hits are known too. From these it keeps two keyed
+outputs current:
+
+* ``counts``: (entity, keyword, n) of each entity's newest version; a newer
+  version replaces an entity's counts, an older one arriving later changes
+  nothing, and an entity whose newest version has no hits has no rows;
+* ``profiles``: one row per entity with hits: entity, counts map, and the
+  saved profile line.
+
+Entities are spread over hash buckets, stored as partitions. An upsert reads
+and rewrites only the buckets its rows touch, using Spark's dynamic
+partition overwrite, so its cost follows the change, not the store. Rows
+replace rows with the same key rather than adding to them, so applying the
+same change twice leaves the same store: a rerun after a stop is safe.
+
+The number of buckets is fixed when the store is created (by default the
+session's shuffle partitions, which are sized to the cluster) and recorded
+with it, since moving an entity to another bucket would strand its rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from kwtally.functions.profiles import format_profile, unsafe_for_profile
+from kwtally.operators.counts import keyword_profiles
+from kwtally.session import path_exists
+
+VERSION_COUNTS = T.StructType(
+    [
+        T.StructField("entity", T.StringType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("keyword", T.StringType()),
+        T.StructField("n", T.LongType()),
+        T.StructField("bucket", T.IntegerType()),
+    ]
+)
+COUNTS = T.StructType(
+    [
+        T.StructField("entity", T.StringType()),
+        T.StructField("keyword", T.StringType()),
+        T.StructField("n", T.LongType()),
+        T.StructField("bucket", T.IntegerType()),
+    ]
+)
+PROFILES = T.StructType(
+    [
+        T.StructField("entity", T.StringType()),
+        T.StructField("counts", T.MapType(T.StringType(), T.LongType())),
+        T.StructField("profile", T.StringType()),
+        T.StructField("bucket", T.IntegerType()),
+    ]
+)
+LAYOUT = T.StructType([T.StructField("buckets", T.IntegerType())])
+KEY = ["entity", "batch_id", "keyword"]
+
+
+def version_count_rows(lines: DataFrame, hits) -> DataFrame:
+    """(entity, batch_id, keyword) per hit plus one null-keyword row per line.
+
+    ``hits`` is the array column of a line's keyword hits; lines carry
+    file_path and batch_id.
+    """
+    with_marker = F.concat(hits, F.array(F.lit(None).cast("string")))
+    return lines.select(F.col("file_path").alias("entity"), "batch_id", F.explode(with_marker).alias("keyword"))
+
+
+def count_versions(rows: DataFrame) -> DataFrame:
+    """Absolute counts per (entity, batch_id, keyword); null-keyword rows count 0."""
+    return rows.groupBy(*KEY).agg(F.count("keyword").alias("n"))
+
+
+def newest_version_counts(version_counts: DataFrame) -> DataFrame:
+    """(entity, keyword, n, bucket) of each entity's newest version.
+
+    The window holds one entity's rows: its versions times its keywords.
+    """
+    newest = F.max("batch_id").over(Window.partitionBy("entity"))
+    rows = version_counts.withColumn("newest", newest)
+    return rows.where((F.col("batch_id") == F.col("newest")) & F.col("keyword").isNotNull()).select(
+        "entity", "keyword", "n", "bucket"
+    )
+
+
+class VersionCountStore:
+    """Version counts, current counts and profiles under one folder."""
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.requested_buckets = buckets
+        self._buckets: int | None = None
+
+    def _table(self, name: str) -> str:
+        return f"{self.path}/{name}"
+
+    def buckets(self) -> int:
+        """The store's bucket count, fixed and recorded when it is created."""
+        if self._buckets is None:
+            layout = self._table("_layout")
+            if path_exists(self.spark, layout):
+                self._buckets = self.spark.read.schema(LAYOUT).parquet(layout).first()["buckets"]
+            else:
+                default = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+                self._buckets = self.requested_buckets or default
+                self.spark.createDataFrame([(self._buckets,)], LAYOUT).write.mode("overwrite").parquet(layout)
+        return self._buckets
+
+    def _read(self, name: str, schema: T.StructType) -> DataFrame:
+        if not path_exists(self.spark, self._table(name)):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self._table(name)).where(F.col("entity").isNotNull())
+
+    def _replace_buckets(self, df: DataFrame, name: str, touched: list[int]) -> None:
+        # A touched bucket may end up with no rows; a row with a null entity
+        # keeps its partition in the write so that its old rows are replaced.
+        # Each bucket is written by one task, as one file.
+        placeholders = self.spark.createDataFrame([(b,) for b in touched], "bucket int")
+        rows = df.unionByName(placeholders, allowMissingColumns=True).repartition("bucket")
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(
+            self._table(name)
+        )
+
+    def upsert(self, changed: DataFrame) -> None:
+        """Replaces the rows of the given (entity, batch_id, keyword, n) counts.
+
+        The affected bucket numbers, at most the bucket count, are read to the
+        driver to limit the rewrite to them.
+        """
+        changed = changed.select(*KEY, "n").withColumn(
+            "bucket", F.pmod(F.xxhash64("entity"), F.lit(self.buckets())).cast("int")
+        )
+        changed = changed.persist()
+        try:
+            touched = sorted(r["bucket"] for r in changed.select("bucket").distinct().collect())
+            if not touched:
+                return
+            old = self._read("version_counts", VERSION_COUNTS).where(F.col("bucket").isin(touched))
+            unchanged = old.join(changed, [old[k].eqNullSafe(changed[k]) for k in KEY], "left_anti")
+            # The buckets read here are overwritten below, so the merge is saved first.
+            merged = unchanged.unionByName(changed).checkpoint(eager=True)
+            self._replace_buckets(merged, "version_counts", touched)
+            counts = newest_version_counts(merged).checkpoint(eager=True)
+            self._replace_buckets(counts, "counts", touched)
+            profiles = keyword_profiles(counts, by=("bucket", "entity")).withColumn(
+                "profile", format_profile(F.col("entity"), F.col("counts"))
+            )
+            self._replace_buckets(profiles.select(*PROFILES.fieldNames()), "profiles", touched)
+        finally:
+            changed.unpersist()
+
+    def version_counts(self) -> DataFrame:
+        """Every version's counts: entity, batch_id, keyword (null for the marker), n."""
+        return self._read("version_counts", VERSION_COUNTS).drop("bucket")
+
+    def counts(self) -> DataFrame:
+        """Current counts: entity, keyword, n."""
+        return self._read("counts", COUNTS).select("entity", "keyword", "n")
+
+    def counts_with_version(self) -> DataFrame:
+        """Current counts with the batch of the version they come from."""
+        newest = self.version_counts().groupBy("entity").agg(F.max("batch_id").alias("batch_id"))
+        return self.counts().join(newest, "entity").select("entity", "keyword", "n", "batch_id")
+
+    def profiles(self) -> DataFrame:
+        """One row per entity with hits: entity, counts, profile."""
+        return self._read("profiles", PROFILES).select("entity", "counts", "profile")
+
+    def quarantine(self) -> DataFrame:
+        """Entities whose names cannot be exported to a profile text file."""
+        return self.profiles().where(unsafe_for_profile(F.col("entity"))).select("entity")

@@ -7,11 +7,11 @@ hits plus one version marker, and a streaming aggregation keeps, in the
 checkpoint's state store, the running count of every (entity, file version,
 keyword). The marker counts make every version known, hits or not.
 
-Each micro-batch hands the changed counts, as absolute values, to a writer
-that upserts them into hash buckets of entities: only the buckets a
-micro-batch touches are rewritten, and a replayed micro-batch writes the
-same values again, so nothing is counted twice. From the merged version
-counts of those buckets the writer rebuilds their rows of two keyed outputs:
+Each micro-batch hands the changed counts, as absolute values, to a
+VersionCountStore that upserts them into hash buckets of entities: only the
+buckets a micro-batch touches are rewritten, and a replayed micro-batch
+writes the same values again, so nothing is counted twice. The store keeps
+two keyed outputs current:
 
 * ``counts``: (entity, keyword, n) of each entity's newest version; rows of
   a higher batch_id replace the entity's counts, rows of a lower batch_id
@@ -34,48 +34,17 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from kwtally.functions.keywords import checked_keywords
-from kwtally.functions.profiles import format_profile, unsafe_for_profile
 from kwtally.functions.text import DEFAULT_KEYWORDS, normalize, token_pieces
-from kwtally.operators.counts import keyword_profiles
 from kwtally.plans.corpus import dominance_report, ranking_report
-from kwtally.session import path_exists
 from kwtally.sources.corpus import top_level_lines
+from kwtally.sources.count_store import VersionCountStore, count_versions, version_count_rows
 from kwtally.sources.tables import CORPUS_LINES_SCHEMA
 
-LAYOUT = T.StructType([T.StructField("buckets", T.IntegerType())])
-
-VERSION_COUNTS = T.StructType(
-    [
-        T.StructField("entity", T.StringType()),
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("keyword", T.StringType()),
-        T.StructField("n", T.LongType()),
-        T.StructField("bucket", T.IntegerType()),
-    ]
-)
-COUNTS = T.StructType(
-    [
-        T.StructField("entity", T.StringType()),
-        T.StructField("keyword", T.StringType()),
-        T.StructField("n", T.LongType()),
-        T.StructField("bucket", T.IntegerType()),
-    ]
-)
-PROFILES = T.StructType(
-    [
-        T.StructField("entity", T.StringType()),
-        T.StructField("counts", T.MapType(T.StringType(), T.LongType())),
-        T.StructField("profile", T.StringType()),
-        T.StructField("bucket", T.IntegerType()),
-    ]
-)
-
 
 def corpus_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Corpus lines as a stream, read with the declared schema.
@@ -98,20 +67,7 @@ def version_hit_rows(lines: DataFrame, keywords: Iterable[str]) -> DataFrame:
     """(entity, batch_id, keyword) per hit, plus one row with a null keyword per line."""
     words = checked_keywords(keywords)
     hits = F.filter(token_pieces(normalize(F.col("text"))), lambda t: t.isin(words))
-    with_marker = F.concat(hits, F.array(F.lit(None).cast("string")))
-    return lines.select(F.col("file_path").alias("entity"), "batch_id", F.explode(with_marker).alias("keyword"))
-
-
-def current_counts(version_counts: DataFrame) -> DataFrame:
-    """(entity, keyword, n, bucket) of each entity's newest version, from version counts.
-
-    The window holds one entity's version rows: its versions times keywords.
-    """
-    newest = F.max("batch_id").over(Window.partitionBy("entity"))
-    ranked = version_counts.withColumn("newest", newest)
-    return ranked.where((F.col("batch_id") == F.col("newest")) & F.col("keyword").isNotNull()).select(
-        "entity", "keyword", "n", "bucket"
-    )
+    return version_count_rows(lines, hits)
 
 
 class KeywordCountStream:
@@ -125,80 +81,20 @@ class KeywordCountStream:
         keywords: Iterable[str] = DEFAULT_KEYWORDS,
         buckets: int | None = None,
     ):
-        """buckets: hash buckets of entities for a new output; by default the
-        session's shuffle partitions, which are sized to the cluster. An
-        existing output keeps the count it was created with."""
+        """buckets: entity hash buckets of a new output (default: the session's
+        shuffle partitions); an existing output keeps its own."""
         self.spark = spark
-        self.output_path = output_path.rstrip("/")
+        self.store = VersionCountStore(spark, output_path, buckets)
         self.checkpoint_path = checkpoint_path
         self.keywords = checked_keywords(keywords)
-        self.requested_buckets = buckets
-        self.buckets: int | None = None
-
-    def _layout(self) -> int:
-        # The bucket count is fixed when the output is created, since moving
-        # an entity to another bucket would leave its old rows behind.
-        if self.buckets is None:
-            path = self._table("_layout")
-            if path_exists(self.spark, path):
-                self.buckets = self.spark.read.schema(LAYOUT).parquet(path).first()["buckets"]
-            else:
-                default = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-                self.buckets = self.requested_buckets or default
-                self.spark.createDataFrame([(self.buckets,)], LAYOUT).write.mode("overwrite").parquet(path)
-        return self.buckets
-
-    def _table(self, name: str) -> str:
-        return f"{self.output_path}/{name}"
-
-    def _read(self, name: str, schema: T.StructType) -> DataFrame:
-        if not path_exists(self.spark, self._table(name)):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self._table(name))
-
-    def _replace_buckets(self, df: DataFrame, name: str, touched: list[int]) -> None:
-        # A touched bucket may end up with no rows; a row with a null entity
-        # keeps its partition in the write so that its old rows are replaced.
-        # Each bucket is written by one task, as one file.
-        placeholders = self.spark.createDataFrame([(b,) for b in touched], "bucket int")
-        rows = df.unionByName(placeholders, allowMissingColumns=True).repartition("bucket")
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(
-            self._table(name)
-        )
 
     def _upsert(self, changed: DataFrame, epoch_id: int) -> None:
-        # The micro-batch is read several times below; keep it rather than rerun it.
-        changed = changed.withColumn("bucket", F.pmod(F.xxhash64("entity"), F.lit(self._layout())).cast("int"))
-        changed = changed.persist()
-        try:
-            self._merge_buckets(changed)
-        finally:
-            changed.unpersist()
-
-    def _merge_buckets(self, changed: DataFrame) -> None:
-        touched = sorted(r["bucket"] for r in changed.select("bucket").distinct().collect())
-        if not touched:
-            return
-        key = ["entity", "batch_id", "keyword"]
-        old = self._read("version_counts", VERSION_COUNTS)
-        old = old.where(F.col("bucket").isin(touched) & F.col("entity").isNotNull())
-        fresh = changed.select(*VERSION_COUNTS.fieldNames())
-        unchanged = old.join(fresh, [old[k].eqNullSafe(fresh[k]) for k in key], "left_anti")
-        # The buckets read here are overwritten below, so the merge is saved first.
-        merged = unchanged.unionByName(fresh).checkpoint(eager=True)
-        self._replace_buckets(merged, "version_counts", touched)
-        counts = current_counts(merged).checkpoint(eager=True)
-        self._replace_buckets(counts, "counts", touched)
-        profiles = keyword_profiles(counts, by=("bucket", "entity")).withColumn(
-            "profile", format_profile(F.col("entity"), F.col("counts"))
-        )
-        self._replace_buckets(profiles.select(*PROFILES.fieldNames()), "profiles", touched)
+        self.store.upsert(changed)
 
     def start(self, lines: DataFrame, available_now: bool = True) -> StreamingQuery:
         """Starts the stream over corpus lines; resumes from the checkpoint if one exists."""
         deduplicated = top_level_lines(lines).dropDuplicates()
-        rows = version_hit_rows(deduplicated, self.keywords)
-        running = rows.groupBy("entity", "batch_id", "keyword").agg(F.count("keyword").alias("n"))
+        running = count_versions(version_hit_rows(deduplicated, self.keywords))
         writer = (
             running.writeStream.outputMode("update")
             .foreachBatch(self._upsert)
@@ -210,17 +106,15 @@ class KeywordCountStream:
 
     def counts(self) -> DataFrame:
         """Current counts: entity, keyword, n."""
-        rows = self._read("counts", COUNTS).where(F.col("entity").isNotNull())
-        return rows.select("entity", "keyword", "n")
+        return self.store.counts()
 
     def profiles(self) -> DataFrame:
         """The profile sink: entity, counts, profile."""
-        rows = self._read("profiles", PROFILES).where(F.col("entity").isNotNull())
-        return rows.select("entity", "counts", "profile")
+        return self.store.profiles()
 
     def quarantine(self) -> DataFrame:
         """Entities of the sink whose names cannot be exported to a profile file."""
-        return self.profiles().where(unsafe_for_profile(F.col("entity"))).select("entity")
+        return self.store.quarantine()
 
     def dominance(self) -> DataFrame:
         """Report A of the current counts: keyword, n_entities."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kwtally.plans import corpus_sql
 from kwtally.sources.tables import read_table
 from kwtally.sources.corpus import top_level_lines
+from kwtally.sources.count_store import count_versions
 from kwtally.streaming.counts import KeywordCountStream, corpus_stream, version_hit_rows
 from kwtally.streaming.jobs import deduplicate_stream
 from kwtally.streaming.windows import WindowedHitsStream
@@ -71,8 +72,7 @@ def test_replayed_micro_batch_counts_once(spark, scratch):
     source = tables_dir("odd")
     stream = KeywordCountStream(spark, os.path.join(scratch, "out"), os.path.join(scratch, "checkpoint"))
     lines = top_level_lines(read_table(spark, source, "corpus_lines")).dropDuplicates()
-    rows = version_hit_rows(lines, stream.keywords)
-    changed = rows.groupBy("entity", "batch_id", "keyword").agg(F.count("keyword").alias("n"))
+    changed = count_versions(version_hit_rows(lines, stream.keywords))
     stream._upsert(changed, 0)
     once = as_bag(stream.counts().collect())
     stream._upsert(changed, 0)

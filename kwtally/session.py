@@ -7,6 +7,7 @@ that it survives the loss of the executor that wrote it.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,3 +48,34 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under path; empty when path does not exist."""
+    hadoop_path, fs = _fs(spark, path)
+    if not fs.exists(hadoop_path):
+        return []
+    return sorted(status.getPath().getName() for status in fs.listStatus(hadoop_path))
+
+
+def new_version_path(path: str, prefix: str = "v") -> str:
+    """A fresh child of path whose name sorts after every earlier one.
+
+    Outputs that replace an earlier copy write a new version beside it rather
+    than deleting it; readers take the newest complete version.
+    """
+    return f"{path.rstrip('/')}/{prefix}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def newest_complete_version(spark: SparkSession, path: str, prefix: str = "v") -> str | None:
+    """The newest child written by new_version_path whose write completed."""
+    for name in reversed(child_names(spark, path)):
+        if name.startswith(f"{prefix}-") and path_exists(spark, f"{path.rstrip('/')}/{name}/_SUCCESS"):
+            return f"{path.rstrip('/')}/{name}"
+    return None

@@ -11,11 +11,15 @@ outputs current:
 * ``profiles``: one row per entity with hits: entity, counts map, and the
   saved profile line.
 
-Entities are spread over hash buckets, stored as partitions. An upsert reads
-and rewrites only the buckets its rows touch, using Spark's dynamic
-partition overwrite, so its cost follows the change, not the store. Rows
-replace rows with the same key rather than adding to them, so applying the
-same change twice leaves the same store: a rerun after a stop is safe.
+Entities are spread over hash buckets. An upsert reads only the buckets its
+rows touch and writes their new content into a fresh folder, then appends
+one commit row per bucket naming that folder; a reader takes each bucket
+from its newest committed folder. Its cost follows the change, not the
+store, and nothing is overwritten or deleted: superseded folders stay until
+an operator removes them, and an upsert stopped before its commit leaves
+only an uncommitted folder that readers never see. Rows replace rows with the
+same key rather than adding to them, so applying the same change twice
+leaves the same store: a rerun after a stop is safe.
 
 The number of buckets is fixed when the store is created (by default the
 session's shuffle partitions, which are sized to the cluster) and recorded
@@ -24,6 +28,8 @@ with it, since moving an entity to another bucket would strand its rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,6 +64,14 @@ PROFILES = T.StructType(
     ]
 )
 LAYOUT = T.StructType([T.StructField("buckets", T.IntegerType())])
+COMMITS = T.StructType(
+    [
+        T.StructField("seq", T.LongType()),
+        T.StructField("folder", T.StringType()),
+        T.StructField("bucket", T.IntegerType()),
+    ]
+)
+TABLES = {"version_counts": VERSION_COUNTS, "counts": COUNTS, "profiles": PROFILES}
 KEY = ["entity", "batch_id", "keyword"]
 
 
@@ -109,59 +123,77 @@ class VersionCountStore:
             else:
                 default = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
                 self._buckets = self.requested_buckets or default
-                self.spark.createDataFrame([(self._buckets,)], LAYOUT).write.mode("overwrite").parquet(layout)
+                self.spark.createDataFrame([(self._buckets,)], LAYOUT).write.mode("errorifexists").parquet(layout)
         return self._buckets
 
-    def _read(self, name: str, schema: T.StructType) -> DataFrame:
-        if not path_exists(self.spark, self._table(name)):
+    def _bucket_of(self, entity) -> F.Column:
+        return F.pmod(F.xxhash64(entity), F.lit(self.buckets())).cast("int")
+
+    def _commits(self) -> DataFrame:
+        path = self._table("commits")
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], COMMITS)
+        return self.spark.read.schema(COMMITS).parquet(path)
+
+    def _current_folders(self) -> dict[int, tuple[int, str]]:
+        """(seq, folder) of each bucket's newest commit; at most one row per bucket."""
+        newest = self._commits().groupBy("bucket").agg(F.max(F.struct("seq", "folder")).alias("c"))
+        return {r["bucket"]: (r["c"]["seq"], r["c"]["folder"]) for r in newest.collect()}
+
+    def _read(self, name: str, buckets: list[int] | None = None) -> DataFrame:
+        schema = TABLES[name]
+        folders = self._current_folders()
+        chosen = sorted(folders) if buckets is None else [b for b in buckets if b in folders]
+        paths = [f"{self._table('data')}/{folders[b][1]}/{name}/bucket={b}" for b in chosen]
+        stored = T.StructType([f for f in schema.fields if f.name != "bucket"])
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self._table(name)).where(F.col("entity").isNotNull())
-
-    def _replace_buckets(self, df: DataFrame, name: str, touched: list[int]) -> None:
-        # A touched bucket may end up with no rows; a row with a null entity
-        # keeps its partition in the write so that its old rows are replaced.
-        # Each bucket is written by one task, as one file.
-        placeholders = self.spark.createDataFrame([(b,) for b in touched], "bucket int")
-        rows = df.unionByName(placeholders, allowMissingColumns=True).repartition("bucket")
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(
-            self._table(name)
-        )
+        rows = self.spark.read.schema(stored).parquet(*paths).where(F.col("entity").isNotNull())
+        return rows.withColumn("bucket", self._bucket_of(F.col("entity")))
 
     def upsert(self, changed: DataFrame) -> None:
         """Replaces the rows of the given (entity, batch_id, keyword, n) counts.
 
         The affected bucket numbers, at most the bucket count, are read to the
-        driver to limit the rewrite to them.
+        driver to limit the work to them.
         """
-        changed = changed.select(*KEY, "n").withColumn(
-            "bucket", F.pmod(F.xxhash64("entity"), F.lit(self.buckets())).cast("int")
-        )
+        changed = changed.select(*KEY, "n").withColumn("bucket", self._bucket_of(F.col("entity")))
         changed = changed.persist()
         try:
             touched = sorted(r["bucket"] for r in changed.select("bucket").distinct().collect())
             if not touched:
                 return
-            old = self._read("version_counts", VERSION_COUNTS).where(F.col("bucket").isin(touched))
+            old = self._read("version_counts", touched)
             unchanged = old.join(changed, [old[k].eqNullSafe(changed[k]) for k in KEY], "left_anti")
-            # The buckets read here are overwritten below, so the merge is saved first.
             merged = unchanged.unionByName(changed).checkpoint(eager=True)
-            self._replace_buckets(merged, "version_counts", touched)
             counts = newest_version_counts(merged).checkpoint(eager=True)
-            self._replace_buckets(counts, "counts", touched)
             profiles = keyword_profiles(counts, by=("bucket", "entity")).withColumn(
                 "profile", format_profile(F.col("entity"), F.col("counts"))
             )
-            self._replace_buckets(profiles.select(*PROFILES.fieldNames()), "profiles", touched)
+            seq = max((s for s, _ in self._current_folders().values()), default=0) + 1
+            folder = f"u-{seq:012d}-{uuid.uuid4().hex[:8]}"
+            for name, df in (("version_counts", merged), ("counts", counts), ("profiles", profiles)):
+                self._write_buckets(df.select(*TABLES[name].fieldNames()), f"{self._table('data')}/{folder}/{name}", touched)
+            commits = self.spark.createDataFrame([(seq, folder, b) for b in touched], COMMITS)
+            commits.write.mode("append").parquet(self._table("commits"))
         finally:
             changed.unpersist()
 
+    def _write_buckets(self, df: DataFrame, path: str, touched: list[int]) -> None:
+        # Every touched bucket gets a folder, even when it is left with no
+        # rows: a row with a null entity stands in for it. Each bucket is
+        # written by one task, as one file.
+        placeholders = self.spark.createDataFrame([(b,) for b in touched], "bucket int")
+        rows = df.unionByName(placeholders, allowMissingColumns=True).repartition("bucket")
+        rows.write.mode("errorifexists").partitionBy("bucket").parquet(path)
+
     def version_counts(self) -> DataFrame:
         """Every version's counts: entity, batch_id, keyword (null for the marker), n."""
-        return self._read("version_counts", VERSION_COUNTS).drop("bucket")
+        return self._read("version_counts").drop("bucket")
 
     def counts(self) -> DataFrame:
         """Current counts: entity, keyword, n."""
-        return self._read("counts", COUNTS).select("entity", "keyword", "n")
+        return self._read("counts").select("entity", "keyword", "n")
 
     def counts_with_version(self) -> DataFrame:
         """Current counts with the batch of the version they come from."""
@@ -170,7 +202,7 @@ class VersionCountStore:
 
     def profiles(self) -> DataFrame:
         """One row per entity with hits: entity, counts, profile."""
-        return self._read("profiles", PROFILES).select("entity", "counts", "profile")
+        return self._read("profiles").select("entity", "counts", "profile")
 
     def quarantine(self) -> DataFrame:
         """Entities whose names cannot be exported to a profile text file."""

@@ -1,69 +1,72 @@
-"""Numbered snapshots of small keyed tables, written idempotently.
+"""Numbered snapshots of small tables, written once and never overwritten.
 
 A streaming job merges each micro-batch into tables it keeps between batches.
 Spark may run a micro-batch's writer again after a failure, so every merge
-writes a complete new snapshot numbered after the batch. Running it again
-rewrites the same snapshot from the same base, so nothing is counted twice.
-A snapshot counts only once its marker part, written last, is complete.
+writes a complete snapshot numbered after the batch, into a folder of its
+own, and marks it complete last. A run that finds its number already
+complete does nothing, so nothing is counted twice; a half-written attempt
+is ignored and its number written again in a fresh folder. Nothing is
+deleted: superseded snapshots and abandoned attempts stay where they are.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from kwtally.session import path_exists
+from kwtally.session import child_names, path_exists
 
 MARKER = "_complete"
 
 
 class SnapshotStore:
-    """Snapshots under one folder: ``<path>/snapshot-<seq>/<part>``."""
+    """Snapshots under one folder: ``<path>/snapshot-<seq>-<attempt>/<part>``."""
 
     def __init__(self, spark: SparkSession, path: str, schemas: Mapping[str, T.StructType]):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schemas = dict(schemas)
 
-    def folder(self, seq: int) -> str:
-        return f"{self.path}/snapshot-{seq:012d}"
+    def complete(self) -> dict[int, str]:
+        """Folder of every complete snapshot by number; one folder listing."""
+        found: dict[int, str] = {}
+        for name in child_names(self.spark, self.path):
+            if not name.startswith("snapshot-"):
+                continue
+            seq = int(name.split("-")[1])
+            folder = f"{self.path}/{name}"
+            if seq not in found and path_exists(self.spark, f"{folder}/{MARKER}/_SUCCESS"):
+                found[seq] = folder
+        return found
 
     def is_complete(self, seq: int) -> bool:
-        return path_exists(self.spark, f"{self.folder(seq)}/{MARKER}/_SUCCESS")
-
-    def complete_seqs(self) -> list[int]:
-        """Numbers of all complete snapshots, ascending; reads one folder listing."""
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(root):
-            return []
-        seqs = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("snapshot-"):
-                seq = int(name.split("-", 1)[1])
-                if self.is_complete(seq):
-                    seqs.append(seq)
-        return sorted(seqs)
+        return seq in self.complete()
 
     def latest(self, before: int | None = None) -> int:
         """The newest complete snapshot below ``before`` (all when None); 0 if none."""
-        seqs = [s for s in self.complete_seqs() if before is None or s < before]
-        return seqs[-1] if seqs else 0
+        seqs = [s for s in self.complete() if before is None or s < before]
+        return max(seqs) if seqs else 0
 
     def read(self, seq: int, part: str) -> DataFrame:
         """One part of a snapshot; snapshot 0 is the empty start."""
         schema = self.schemas[part]
         if seq == 0:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.folder(seq)}/{part}")
+        return self.spark.read.schema(schema).parquet(f"{self.complete()[seq]}/{part}")
+
+    def read_all(self, part: str) -> DataFrame:
+        """One part of every complete snapshot, together."""
+        folders = [f"{folder}/{part}" for _, folder in sorted(self.complete().items())]
+        if not folders:
+            return self.spark.createDataFrame([], self.schemas[part])
+        return self.spark.read.schema(self.schemas[part]).parquet(*folders)
 
     def write(self, seq: int, parts: Mapping[str, DataFrame]) -> None:
-        """Writes every part of snapshot ``seq``, then its marker."""
-        folder = self.folder(seq)
+        """Writes every part of snapshot ``seq`` into a fresh folder, then its marker."""
+        folder = f"{self.path}/snapshot-{seq:012d}-{uuid.uuid4().hex[:8]}"
         for name, df in parts.items():
-            df.write.mode("overwrite").parquet(f"{folder}/{name}")
-        self.spark.createDataFrame([(seq,)], "seq long").write.mode("overwrite").parquet(f"{folder}/{MARKER}")
+            df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+        self.spark.createDataFrame([(seq,)], "seq long").write.mode("errorifexists").parquet(f"{folder}/{MARKER}")

@@ -40,7 +40,7 @@ TOTALS = T.StructType(
     ]
 )
 CLOCK = T.StructType([T.StructField("clock", T.TimestampNTZType())])
-PARTS = {"totals": TOTALS, "clock": CLOCK}
+PARTS = {"totals": TOTALS, "clock": CLOCK, "late": CORPUS_LINES_SCHEMA, "closed": TOTALS}
 
 
 class WindowedHitsStream:
@@ -73,9 +73,7 @@ class WindowedHitsStream:
             window.end.cast("timestamp_ntz").alias("window_end"),
         )
         on_time = F.col("ingested_at") <= F.col("window_end") + self.lateness
-        rows.where(~on_time).drop("window_start", "window_end").write.mode("overwrite").parquet(
-            f"{self.output_path}/late/epoch={epoch_id}"
-        )
+        late = rows.where(~on_time).select(*CORPUS_LINES_SCHEMA.fieldNames())
         hits = keyword_hits(rows.where(on_time).select("window_start", "window_end", "text"), self.keywords)
         delta = hits.groupBy("window_start", "window_end", "keyword").agg(F.count(F.lit(1)).alias("hits"))
         totals = (
@@ -83,21 +81,28 @@ class WindowedHitsStream:
             .unionByName(delta)
             .groupBy("window_start", "window_end", "keyword")
             .agg(F.sum("hits").alias("hits"))
+            .checkpoint(eager=True)
         )
+        # The clock is one value per batch, read to the driver.
         old_clock = self.store.read(base, "clock").first()
         old = old_clock["clock"] if old_clock else None
         batch_clock = batch.agg(F.max("ingested_at").alias("clock")).first()["clock"]
-        new = max(c for c in (old, batch_clock) if c is not None) if (old or batch_clock) else None
-        clock = self.spark.createDataFrame([(new,)], CLOCK)
-        self.store.write(seq, {"totals": totals, "clock": clock})
-        if new is None:
-            return
+        known = [c for c in (old, batch_clock) if c is not None]
+        new = max(known) if known else None
         # Windows whose lateness allowance ran out between the old clock and the new one.
         closes = F.col("window_end") + self.lateness
-        closed_now = self.store.read(seq, "totals").where(closes < F.lit(new))
+        closed_now = totals.where(F.lit(False)) if new is None else totals.where(closes < F.lit(new))
         if old is not None:
             closed_now = closed_now.where(closes >= F.lit(old))
-        closed_now.write.mode("overwrite").parquet(f"{self.output_path}/closed/epoch={epoch_id}")
+        self.store.write(
+            seq,
+            {
+                "totals": totals,
+                "clock": self.spark.createDataFrame([(new,)], CLOCK),
+                "late": late,
+                "closed": closed_now,
+            },
+        )
 
     def start(self, lines: DataFrame, available_now: bool = True) -> StreamingQuery:
         """Starts the stream over corpus lines; resumes from the checkpoint if one exists."""
@@ -112,9 +117,9 @@ class WindowedHitsStream:
         return self.store.read(self.store.latest(), "totals")
 
     def closed(self) -> DataFrame:
-        """Windows emitted as closed so far."""
-        return self.spark.read.schema(TOTALS).parquet(f"{self.output_path}/closed")
+        """Windows emitted as closed so far, each once."""
+        return self.store.read_all("closed")
 
     def late_rows(self) -> DataFrame:
         """Rows dropped as late so far."""
-        return self.spark.read.schema(CORPUS_LINES_SCHEMA).parquet(f"{self.output_path}/late")
+        return self.store.read_all("late")

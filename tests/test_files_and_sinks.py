@@ -20,7 +20,8 @@ from kwtally.plans.corpus import (
 )
 from kwtally.plans.saved import bad_profile_lines, read_profiles
 from kwtally.sources.corpus import read_text_files
-from kwtally.sources.sinks import OutputExistsError, write_profiles
+from kwtally.session import newest_complete_version
+from kwtally.sources.sinks import OutputExistsError, read_profile_lines, write_profiles
 from kwtally.sources.tables import SAVED_PROFILES_SCHEMA
 
 from .builders import corpus_from_texts
@@ -75,9 +76,9 @@ def test_profiles_round_trip(spark, scratch):
         "Alpha\teducationrepeated1#sportsrepeated2#",
         "Two Words\tpoliticsrepeated1#",
     ]
-    quarantined = [r["entity"] for r in spark.read.json(path + "_quarantine").collect()]
+    quarantined = [r["entity"] for r in spark.read.json(newest_complete_version(spark, path + "_quarantine")).collect()]
     assert quarantined == ["tab\tname"]
-    saved = spark.read.text(path).select(
+    saved = read_profile_lines(spark, path).select(
         F.monotonically_increasing_id().alias("line_id"), F.lit(1).cast("long").alias("run_id"), "value"
     )
     back = sorted((r["entity"], r["keyword"], r["n"]) for r in read_profiles(saved).collect())
@@ -85,9 +86,10 @@ def test_profiles_round_trip(spark, scratch):
         (r["entity"], r["keyword"], r["n"]) for r in counts.where(~F.col("entity").contains("\t")).collect()
     )
     assert back == expected
-    # Writing again replaces the earlier copy.
+    # Writing again replaces the earlier copy for readers, without deleting it.
     write_profiles(keyword_profiles(counts.where(F.col("entity") == "Alpha")), path)
-    assert spark.read.text(path).count() == 1
+    assert read_profile_lines(spark, path).count() == 1
+    assert len([n for n in os.listdir(path) if n.startswith("v-")]) == 2
 
 
 FAULTS = [
@@ -172,5 +174,5 @@ def test_command_line_jobs(spark, scratch):
         "1.politics;\tBeta;",
         "1.sports;2.politics;\tAlpha;",
     ]
-    profiles = sorted(r["value"] for r in spark.read.text(os.path.join(scratch, "a_profiles")).collect())
+    profiles = sorted(r["value"] for r in read_profile_lines(spark, os.path.join(scratch, "a_profiles")).collect())
     assert profiles == ["Alpha\tpoliticsrepeated1#sportsrepeated2#", "Beta\tpoliticsrepeated1#"]

@@ -8,7 +8,8 @@
     python -m kwtally ranking-from-profiles   SAVED REPORT
 
 CORPUS is a Parquet dataset of landed corpus lines and SAVED one of saved
-profile lines. Report paths must not exist yet; profile paths are replaced.
+profile lines. Report paths must not exist yet; saving profiles again adds a
+new version that readers take instead of the earlier ones.
 The session comes from spark-submit or the environment; intermediate data
 goes under its spark.checkpoint.dir.
 """

@@ -129,7 +129,23 @@ def keyword_shares(counts: DataFrame, by: Sequence[str] = ("entity",)) -> DataFr
 def sort_report(report: DataFrame, key: str) -> DataFrame:
     """Adds ``position``, the row's place from 1 in ascending key order.
 
-    A report has one row per keyword or signature, so it is small enough for
-    the single ordered pass that a file in key order needs anyway.
+    The sort is distributed: rows are range-partitioned by key and sorted per
+    partition, each row is numbered within its partition, and the sizes of
+    the partitions before it (one row per partition, broadcast) give its
+    offset. The sorted rows are saved to the checkpoint folder first, so both
+    uses see the same partitioning.
     """
-    return report.withColumn("position", F.row_number().over(Window.orderBy(key)).cast("bigint"))
+    ordered = report.orderBy(key).select(
+        "*",
+        F.spark_partition_id().alias("_part"),
+        F.monotonically_increasing_id().alias("_id"),
+    )
+    ordered = ordered.checkpoint(eager=True)
+    # The id holds the partition in its upper bits and the row's index in the lower 33.
+    index = F.col("_id") - F.shiftleft(F.col("_part").cast("bigint"), 33)
+    sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select("_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_offset"))
+    positioned = ordered.join(F.broadcast(offsets), "_part").withColumn(
+        "position", (F.col("_offset") + index + 1).cast("bigint")
+    )
+    return positioned.drop("_part", "_id", "_offset")

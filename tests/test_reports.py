@@ -145,3 +145,22 @@ def test_current_version_and_repeats(spark):
         ("education", 1),
         ("politics", 1),
     ]
+
+
+def test_sort_report_positions_over_many_partitions(spark, scratch):
+    import os
+    import random
+
+    from kwtally.operators.ranking import sort_report
+    from kwtally.sources.sinks import write_report
+
+    rng = random.Random(5)
+    keys = [f"k{rng.random():.12f}" for _ in range(3000)]
+    report = spark.createDataFrame([(k, str(i)) for i, k in enumerate(keys)], "key string, value string").repartition(7)
+    positions = sorted((r["position"], r["key"]) for r in sort_report(report, "key").collect())
+    assert [p for p, _ in positions] == list(range(1, len(keys) + 1))
+    assert [k for _, k in positions] == sorted(keys)
+    path = os.path.join(scratch, "report")
+    write_report(report, path)
+    assert [r["value"].split("\t")[0] for r in spark.read.text(path).collect()] == sorted(keys)
+    assert len([f for f in os.listdir(path) if f.startswith("part-")]) == 1

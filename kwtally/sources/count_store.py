@@ -173,7 +173,8 @@ class VersionCountStore:
             seq = max((s for s, _ in self._current_folders().values()), default=0) + 1
             folder = f"u-{seq:012d}-{uuid.uuid4().hex[:8]}"
             for name, df in (("version_counts", merged), ("counts", counts), ("profiles", profiles)):
-                self._write_buckets(df.select(*TABLES[name].fieldNames()), f"{self._table('data')}/{folder}/{name}", touched)
+                target = f"{self._table('data')}/{folder}/{name}"
+                self._write_buckets(df.select(*TABLES[name].fieldNames()), target, touched)
             commits = self.spark.createDataFrame([(seq, folder, b) for b in touched], COMMITS)
             commits.write.mode("append").parquet(self._table("commits"))
         finally:

@@ -65,6 +65,14 @@ class WindowedHitsStream:
         seq = epoch_id + 1
         if self.store.is_complete(seq):
             return
+        # The micro-batch is read several times below; keep it rather than rerun it.
+        batch = batch.persist()
+        try:
+            self._merge_batch(batch, seq)
+        finally:
+            batch.unpersist()
+
+    def _merge_batch(self, batch: DataFrame, seq: int) -> None:
         base = self.store.latest(before=seq)
         window = F.window("written_at", WINDOW)
         rows = batch.select(

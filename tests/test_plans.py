@@ -79,3 +79,27 @@ def test_top_words_limit_runs_before_the_shuffle(spark):
 def test_frequent_tokens_send_bounded_summaries(spark):
     plan = _plan(analysis.approx_top_words_query(spark, tables_dir("sf0.01")))
     assert "MapInPandas" in plan and "TakeOrderedAndProject" in plan
+
+
+def test_current_lines_without_broadcast_match(spark):
+    from kwtally.sources.corpus import current_lines, read_corpus_lines
+
+    from .conftest import as_bag
+
+    corpus = read_corpus_lines(spark, tables_dir("odd"))
+    broadcast = current_lines(corpus)
+    shuffled = current_lines(corpus, max_broadcast_paths=0)
+    plan = _plan(shuffled)
+    assert "BroadcastHashJoin" not in plan or "LeftSemi" not in plan
+    assert as_bag(broadcast.collect()) == as_bag(shuffled.collect())
+
+
+def test_spread_input_only_when_splits_are_few(spark):
+    from kwtally.operators.sizing import fits_broadcast, spread_input
+
+    cores = spark.sparkContext.defaultParallelism
+    few = spark.range(100).coalesce(1)
+    many = spark.range(100).repartition(cores * 2)
+    assert spread_input(few).rdd.getNumPartitions() == cores
+    assert spread_input(many) is many
+    assert fits_broadcast(spark.range(10), 10) and not fits_broadcast(spark.range(11), 10)

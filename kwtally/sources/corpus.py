@@ -83,7 +83,7 @@ def current_lines(corpus: DataFrame, max_broadcast_paths: int = MAX_BROADCAST_RO
     top = top_level_lines(corpus)
     latest, broadcast = broadcast_if_small(latest_versions(top), max_broadcast_paths)
     if broadcast:
-        return distinct_rows(top.join(latest, VERSION_KEY, "left_semi"))
+        return distinct_rows(top.join(latest, VERSION_KEY, "left_semi").select(*corpus.columns))
     return distinct_rows(top).join(latest, VERSION_KEY, "inner").select(*corpus.columns)
 
 

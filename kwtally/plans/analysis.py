@@ -211,72 +211,90 @@ def _counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keyword_totals_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hits, entities and lines reached per keyword."""
     return keyword_totals(_corpus(spark, tables_dir))
 
 
 def entities_without_hits_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entities read but in neither report, with their size."""
     return entities_without_hits(_corpus(spark, tables_dir))
 
 
 def tied_first_entities_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entities whose top count is shared, where the tie rule decides."""
     return tied_first(_counts(spark, tables_dir))
 
 
 def dominant_keyword_margin_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each winner's lead over the runner-up."""
     return winner_margin(_counts(spark, tables_dir))
 
 
 def signature_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entities per signature without the lists."""
     return signature_counts(signatures(_counts(spark, tables_dir)))
 
 
 def keyword_share_by_entity_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each keyword's share of its entity's hits."""
     return keyword_shares(_counts(spark, tables_dir))
 
 
 def entity_text_stats_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, tokens, hits and longest line per entity."""
     return entity_text_stats(_corpus(spark, tables_dir))
 
 
 def near_miss_tokens_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens containing a keyword without being it."""
     return near_miss_tokens(_corpus(spark, tables_dir))
 
 
 def keyword_cooccurrence_lines_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and entities where two keywords share a line."""
     return keyword_cooccurrence(_corpus(spark, tables_dir))
 
 
 def keyword_hits_by_month_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hits per calendar month of writing."""
     return keyword_hits_by_month(_corpus(spark, tables_dir))
 
 
 def word_frequencies_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every token's corpus-wide count."""
     return word_frequencies(word_counts_by_entity(_corpus(spark, tables_dir)))
 
 
 def word_counts_by_entity_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every token's count per entity."""
     return word_counts_by_entity(_corpus(spark, tables_dir))
 
 
 def top_words_per_entity_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each entity's ten most frequent tokens."""
     return top_words_per_entity(word_counts_by_entity(_corpus(spark, tables_dir)))
 
 
 def vocabulary_size_by_entity_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct tokens and all tokens per entity."""
     return vocabulary_size_by_entity(word_counts_by_entity(_corpus(spark, tables_dir)))
 
 
 def approx_distinct_tokens_by_entity_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HLL estimate of distinct tokens per entity."""
     return approx_distinct_tokens_by_entity(_corpus(spark, tables_dir))
 
 
 def approx_keyword_reach_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HLL estimate of entities per keyword, merged from per-batch sketches."""
     return approx_keyword_reach(_corpus(spark, tables_dir))
 
 
 def approx_top_words_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hundred most frequent tokens from per-partition bounded summaries."""
     return approx_top_words(_corpus(spark, tables_dir))
 
 
 def line_token_quantiles_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantiles of tokens per line and the longest line."""
     return line_token_quantiles(_corpus(spark, tables_dir))

@@ -46,6 +46,21 @@ def unsafe_for_profile(entity: Column) -> Column:
     return entity.rlike("[\\t\\r\\n]")
 
 
+class ProfileFormatError(ValueError):
+    """A keyword would make saved profile lines ambiguous."""
+
+
+def check_profile_keywords(keywords: list[str]) -> list[str]:
+    """Refuses a vocabulary whose words cannot be saved in profile lines.
+
+    A word holding 'repeated' or '#' would split wrongly when read back.
+    """
+    bad = [w for w in keywords if ENTRY_SEPARATOR in w or ENTRY_END in w]
+    if bad:
+        raise ProfileFormatError(f"keywords cannot be saved in profile lines: {bad}")
+    return keywords
+
+
 def unsafe_profile_keyword(keyword: Column) -> Column:
     """True when a keyword would break the entry format."""
     return keyword.contains(ENTRY_SEPARATOR) | keyword.contains(ENTRY_END) | (keyword == "")

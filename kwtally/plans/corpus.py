@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kwtally.functions.keywords import checked_keywords
-from kwtally.functions.profiles import format_profile
+from kwtally.functions.profiles import check_profile_keywords, format_profile
 from kwtally.functions.text import DEFAULT_KEYWORDS
 from kwtally.operators.counts import keyword_counts, keyword_profiles
 from kwtally.operators.ranking import (
@@ -119,6 +119,7 @@ def build_profiles_job(
     tab, CR or LF go to the quarantine output beside it. Returns the profiles:
     entity, counts and the saved line.
     """
+    check_profile_keywords(checked_keywords(keywords))
     counts = materialize(corpus_keyword_counts(read_corpus(spark, corpus_path), keywords))
     profiles = keyword_profiles(counts)
     write_profiles(profiles, profiles_path)
@@ -137,6 +138,7 @@ def dominance_report_job(
     Fails before writing anything when report_path exists. Profiles go to
     profiles_path (default: beside the report), replacing any earlier copy.
     """
+    check_profile_keywords(checked_keywords(keywords))
     _refuse_existing(spark, report_path)
     counts = materialize(corpus_keyword_counts(read_corpus(spark, corpus_path), keywords))
     write_profiles(keyword_profiles(counts), profiles_path or report_path.rstrip("/") + "_profiles")
@@ -158,6 +160,7 @@ def ranking_report_job(
     Groups with a name holding a tab, CR, LF or ';' go to the quarantine
     output. Fails before writing anything when either output exists.
     """
+    check_profile_keywords(checked_keywords(keywords))
     _refuse_existing(spark, report_path, quarantine_path(report_path))
     counts = materialize(corpus_keyword_counts(read_corpus(spark, corpus_path), keywords))
     write_profiles(keyword_profiles(counts), profiles_path or report_path.rstrip("/") + "_profiles")
@@ -265,8 +268,14 @@ def group_by_signature_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sort_report_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Report B with each row's place in the written file: signature, entities, position."""
-    return sort_report(ranking_report(_counts(spark, tables_dir)), "signature")
+    """Report B with each row's place in the written file: signature, entities, position.
+
+    The sorted rows are also written, as the one Report B file, to a fresh
+    scratch folder.
+    """
+    report = materialize(ranking_report(_counts(spark, tables_dir)))
+    write_ranking_report(report, f"{scratch_path(spark, 'sort_report')}/report")
+    return sort_report(report, "signature")
 
 
 def dominance_report_query(spark: SparkSession, tables_dir: str) -> DataFrame:

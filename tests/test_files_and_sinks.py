@@ -176,3 +176,14 @@ def test_command_line_jobs(spark, scratch):
     ]
     profiles = sorted(r["value"] for r in read_profile_lines(spark, os.path.join(scratch, "a_profiles")).collect())
     assert profiles == ["Alpha\tpoliticsrepeated1#sportsrepeated2#", "Beta\tpoliticsrepeated1#"]
+
+
+def test_profile_jobs_refuse_unsavable_keywords(spark, scratch):
+    from kwtally.functions.profiles import ProfileFormatError
+    from kwtally.plans.corpus import build_profiles_job
+
+    corpus_path = os.path.join(scratch, "corpus")
+    corpus_from_texts(spark, {"Alpha": ["repeatedly said"]}).write.parquet(corpus_path)
+    with pytest.raises(ProfileFormatError):
+        build_profiles_job(spark, corpus_path, os.path.join(scratch, "p"), ["repeatedly", "said"])
+    assert not os.path.exists(os.path.join(scratch, "p"))

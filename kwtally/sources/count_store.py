@@ -9,7 +9,9 @@ outputs current:
   version replaces an entity's counts, an older one arriving later changes
   nothing, and an entity whose newest version has no hits has no rows;
 * ``profiles``: one row per entity with hits: entity, counts map, and the
-  saved profile line.
+  saved profile line;
+* ``quarantine``: the entities of ``profiles`` whose names hold a tab, CR or
+  LF, which a profile text file cannot hold.
 
 Entities are spread over hash buckets. An upsert reads only the buckets its
 rows touch and writes their new content into a fresh folder, then appends
@@ -71,7 +73,8 @@ COMMITS = T.StructType(
         T.StructField("bucket", T.IntegerType()),
     ]
 )
-TABLES = {"version_counts": VERSION_COUNTS, "counts": COUNTS, "profiles": PROFILES}
+QUARANTINE = T.StructType([T.StructField("entity", T.StringType()), T.StructField("bucket", T.IntegerType())])
+TABLES = {"version_counts": VERSION_COUNTS, "counts": COUNTS, "profiles": PROFILES, "quarantine": QUARANTINE}
 KEY = ["entity", "batch_id", "keyword"]
 
 
@@ -172,7 +175,14 @@ class VersionCountStore:
             )
             seq = max((s for s, _ in self._current_folders().values()), default=0) + 1
             folder = f"u-{seq:012d}-{uuid.uuid4().hex[:8]}"
-            for name, df in (("version_counts", merged), ("counts", counts), ("profiles", profiles)):
+            quarantine = profiles.where(unsafe_for_profile(F.col("entity"))).select("entity", "bucket")
+            outputs = (
+                ("version_counts", merged),
+                ("counts", counts),
+                ("profiles", profiles),
+                ("quarantine", quarantine),
+            )
+            for name, df in outputs:
                 target = f"{self._table('data')}/{folder}/{name}"
                 self._write_buckets(df.select(*TABLES[name].fieldNames()), target, touched)
             commits = self.spark.createDataFrame([(seq, folder, b) for b in touched], COMMITS)
@@ -207,4 +217,4 @@ class VersionCountStore:
 
     def quarantine(self) -> DataFrame:
         """Entities whose names cannot be exported to a profile text file."""
-        return self.profiles().where(unsafe_for_profile(F.col("entity"))).select("entity")
+        return self._read("quarantine").select("entity")

@@ -112,3 +112,15 @@ def test_deduplicated_stream_resumes_without_duplicates(spark, scratch):
     got = spark.read.parquet(out).collect()
     _, expected = duckdb_rows(source, corpus_sql.DISTINCT_ROWS_SQL)
     assert as_bag(got) == as_bag(expected)
+
+
+def test_profile_sink_quarantines_unexportable_names(spark, scratch):
+    from .builders import corpus_from_texts
+
+    corpus = corpus_from_texts(spark, {"tab\tname": ["sports"], "Fine Name": ["politics"], "Nohit": ["x"]})
+    landing = os.path.join(scratch, "landing")
+    corpus.write.parquet(landing)
+    stream = KeywordCountStream(spark, os.path.join(scratch, "out"), os.path.join(scratch, "checkpoint"))
+    stream.start(corpus_stream(spark, landing)).awaitTermination()
+    assert sorted(r["entity"] for r in stream.profiles().collect()) == ["Fine Name", "tab\tname"]
+    assert [r["entity"] for r in stream.quarantine().collect()] == ["tab\tname"]

@@ -56,8 +56,8 @@ LEFT JOIN (SELECT DISTINCT entity FROM hits) h ON s.entity = h.entity
 WHERE regexp_matches(s.entity, '[\\t\\r\\n;]')
 GROUP BY s.entity"""
 
-# Versions of top-level files whose winning keyword differs from the previous version's.
-WINNER_CHANGES_SQL = """
+# Each top-level file version with its winning keyword (null without hits).
+VERSION_WINNERS_CTE = """
 WITH rows AS (
   SELECT DISTINCT * FROM corpus_lines
   WHERE position('/' IN file_path) = 0 AND NOT starts_with(file_path, '_') AND NOT starts_with(file_path, '.')
@@ -83,9 +83,36 @@ versions AS (
   FROM (SELECT DISTINCT file_path, batch_id FROM rows) v
   LEFT JOIN winners w ON v.file_path = w.file_path AND v.batch_id = w.batch_id
 )
+"""
+
+# Versions of top-level files whose winning keyword differs from the previous version's.
+WINNER_CHANGES_SQL = f"""{VERSION_WINNERS_CTE}
 SELECT entity, batch_id, previous_batch_id, winner, previous_winner FROM (
   SELECT file_path AS entity, batch_id, winner,
          lag(batch_id) OVER (PARTITION BY file_path ORDER BY batch_id) AS previous_batch_id,
          lag(winner) OVER (PARTITION BY file_path ORDER BY batch_id) AS previous_winner
   FROM versions)
 WHERE previous_batch_id IS NOT NULL AND winner IS DISTINCT FROM previous_winner"""
+
+# Report A per upload batch, as changes: entities won per keyword after each batch landed.
+DOMINANCE_CHANGES_SQL = f"""{VERSION_WINNERS_CTE},
+as_of AS (
+  SELECT b.batch_id, v.winner
+  FROM (SELECT DISTINCT batch_id FROM rows) b
+  JOIN versions v ON v.batch_id <= b.batch_id
+  QUALIFY v.batch_id = max(v.batch_id) OVER (PARTITION BY b.batch_id, v.file_path)
+),
+won AS (
+  SELECT batch_id, winner AS keyword, count(*) AS n FROM as_of WHERE winner IS NOT NULL GROUP BY ALL
+),
+keywords AS (SELECT DISTINCT keyword FROM won),
+grid AS (
+  SELECT b.batch_id, k.keyword, coalesce(c.n, 0) AS n
+  FROM (SELECT DISTINCT batch_id FROM rows) b CROSS JOIN keywords k
+  LEFT JOIN won c ON c.batch_id = b.batch_id AND c.keyword = k.keyword
+)
+SELECT batch_id, keyword, change, n_entities FROM (
+  SELECT batch_id, keyword, n AS n_entities,
+         n - coalesce(lag(n) OVER (PARTITION BY keyword ORDER BY batch_id), 0) AS change
+  FROM grid)
+WHERE change <> 0"""

@@ -81,7 +81,9 @@ def current_lines(corpus: DataFrame, max_broadcast_paths: int = MAX_BROADCAST_RO
     it above the repeat removal rather than hashing every raw row by path.
     """
     top = top_level_lines(corpus)
-    latest, broadcast = broadcast_if_small(latest_versions(top), max_broadcast_paths)
+    # The listing is saved once, so the size check and the join share one scan.
+    listing = latest_versions(top).checkpoint(eager=True)
+    latest, broadcast = broadcast_if_small(listing, max_broadcast_paths)
     if broadcast:
         return distinct_rows(top.join(latest, VERSION_KEY, "left_semi").select(*corpus.columns))
     return distinct_rows(top).join(latest, VERSION_KEY, "inner").select(*corpus.columns)

@@ -21,12 +21,13 @@ TOKEN_SPLITTERS = " \t\n\r\f"
 # The vocabulary counted when a job is given none.
 DEFAULT_KEYWORDS = ("education", "politics", "sports", "agriculture")
 
+# A file's first line may start with this mark; it is not part of the text.
 BYTE_ORDER_MARK = "\ufeff"
 
 
 def strip_bom(text: Column) -> Column:
     """Drops one leading U+FEFF, which a file's first line may carry."""
-    return F.regexp_replace(text, "\\A\ufeff", "")
+    return F.regexp_replace(text, "\\A" + BYTE_ORDER_MARK, "")
 
 
 def strip_trailing_cr(text: Column) -> Column:
@@ -54,11 +55,6 @@ def token_pieces(normalized: Column) -> Column:
     return F.split(_spaced(normalized), " ")
 
 
-def tokens(normalized: Column) -> Column:
-    """The tokens of a normalized line as an array, empty pieces removed."""
-    return F.filter(token_pieces(normalized), lambda piece: piece != "")
-
-
 def token_count(normalized: Column) -> Column:
     """Number of tokens on a normalized line; 0 for null or blank lines."""
     trimmed = F.trim(_spaced(normalized))

@@ -1,8 +1,10 @@
-"""Size checks that decide whether a join side may be broadcast.
+"""Sizing decisions: broadcasts, input spreading and repeat removal.
 
 A broadcast copies one side of a join to every executor, so it is only safe
-for a side whose size is known to be small. These helpers measure the side
-first, with a bounded job that stops as soon as the limit is passed.
+for a side whose size is known to be small; the helpers here measure the side
+first, with a bounded job that stops as soon as the limit is passed. The
+others shape how whole rows move: dealing out a scan that arrives in too few
+splits, and removing exact repeats with one well-spread shuffle.
 """
 
 from __future__ import annotations

@@ -37,3 +37,35 @@ def test_keyword_counts_match_python(spark, lines):
     corpus = corpus_from_texts(spark, {"Alpha": lines})
     got = {r["keyword"]: r["n"] for r in corpus_keyword_counts(corpus).collect()}
     assert got == dict(_python_counts(lines))
+
+
+# Entity names may hold spaces, ';', '#' and other marks; only a tab, CR or LF cannot be saved.
+names = st.text(alphabet=st.sampled_from(list("AbZ _-;#.é+%0")), min_size=1, max_size=12)
+profiles = st.dictionaries(
+    names,
+    st.dictionaries(st.sampled_from(KEYWORDS), st.integers(min_value=1, max_value=2**63 - 1), min_size=1),
+    min_size=1,
+    max_size=8,
+)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(saved=profiles)
+def test_profile_lines_round_trip(spark, saved):
+    from pyspark.sql import functions as F
+
+    from kwtally.functions.profiles import format_profile
+    from kwtally.plans.saved import bad_profile_lines, read_profiles
+
+    rows = [(entity, counts) for entity, counts in saved.items()]
+    df = spark.createDataFrame(rows, "entity string, counts map<string,bigint>")
+    lines = df.select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.lit(1).cast("bigint").alias("run_id"),
+        format_profile(F.col("entity"), F.col("counts")).alias("value"),
+    )
+    back = {}
+    for r in read_profiles(lines).collect():
+        back.setdefault(r["entity"], {})[r["keyword"]] = r["n"]
+    assert bad_profile_lines(lines).count() == 0
+    assert back == saved

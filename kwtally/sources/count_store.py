@@ -124,11 +124,16 @@ class VersionCountStore:
             if path_exists(self.spark, layout):
                 self._buckets = self.spark.read.schema(LAYOUT).parquet(layout).first()["buckets"]
             else:
-                default = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-                self._buckets = self.requested_buckets or default
+                self._buckets = self.requested_buckets or self._default_buckets()
                 self.spark.createDataFrame([(self._buckets,)], LAYOUT).write.mode("errorifexists").parquet(layout)
         return self._buckets
 
+    def _default_buckets(self) -> int:
+        # The shuffle partition count is sized to the cluster; a setting that
+        # is not a number falls back to the cluster's default parallelism.
+        setting = self.spark.conf.get("spark.sql.shuffle.partitions", "")
+        return int(setting) if str(setting).isdigit() else self.spark.sparkContext.defaultParallelism
+
     def _bucket_of(self, entity) -> F.Column:
         return F.pmod(F.xxhash64(entity), F.lit(self.buckets())).cast("int")
 

@@ -22,11 +22,11 @@ from kwtally.functions.keywords import checked_keywords
 from kwtally.functions.text import DEFAULT_KEYWORDS, normalize, token_count, token_pieces
 from kwtally.operators.lines import contained_keywords, keyword_line_counts, keyword_pairs, line_facts, near_miss_pieces
 from kwtally.operators.ranking import keyword_shares, signature_counts, signatures, tied_first, winner_margin
-from kwtally.operators.sketches import approx_distinct, distinct_sketches, frequent_tokens, merge_distinct_sketches
-from kwtally.operators.tokens import filter_keywords, normalize_text, tokenize
+from kwtally.operators.sketches import distinct_sketches, frequent_tokens, merge_distinct_sketches
+from kwtally.operators.counts import keyword_counts
+from kwtally.operators.tokens import keyword_hits, normalize_text, tokenize
 from kwtally.plans.corpus import corpus_keyword_counts, current_entity_lines
 from kwtally.sources.corpus import (
-    current_lines,
     distinct_top_level_lines,
     keep_latest,
     read_corpus_lines,
@@ -162,19 +162,31 @@ def top_words_per_entity(word_counts: DataFrame, k: int = TOP_WORDS_PER_ENTITY)
 
 
 def approx_distinct_tokens_by_entity(corpus: DataFrame) -> DataFrame:
-    """Estimated distinct tokens per entity from a mergeable sketch."""
-    return approx_distinct(current_tokens(corpus), ["entity"], "token")
+    """Estimated distinct tokens per entity from mergeable sketches.
+
+    A sketch is built per file version straight from its repeat-free lines,
+    then only the newest version's sketch of each path is kept: a join of
+    two small tables, with no line-level version filter.
+    """
+    lines = distinct_top_level_lines(corpus).select(*VERSION, "text")
+    tokens = tokenize(normalize_text(lines))
+    per_version = distinct_sketches(tokens, list(VERSION), "token")
+    current = _latest_by_entity(per_version, corpus)
+    return merge_distinct_sketches(current, ["entity"])
 
 
 def approx_keyword_reach(corpus: DataFrame, keywords: Iterable[str] = DEFAULT_KEYWORDS) -> DataFrame:
     """Estimated entities reached by each keyword, merged from per-batch sketches.
 
-    A sketch is kept per keyword and upload batch; merging them gives the
-    reach over all batches, and a new batch only needs its own sketches.
+    Hits are counted per file version and filtered to each path's newest
+    version; a sketch of entities is then kept per keyword and upload batch,
+    and merging them gives the reach over all batches, so a new batch only
+    needs its own sketches.
     """
-    lines = current_lines(corpus).select(F.col("file_path").alias("entity"), "batch_id", "text")
-    hits = filter_keywords(tokenize(normalize_text(lines)), keywords)
-    per_batch = distinct_sketches(hits, ["keyword", "batch_id"], "entity")
+    lines = distinct_top_level_lines(corpus).select(*VERSION, "text")
+    per_version = keyword_counts(keyword_hits(lines, keywords), by=VERSION)
+    current = keep_latest(per_version, top_level_lines(corpus))
+    per_batch = distinct_sketches(current, ["keyword", "batch_id"], "file_path")
     return merge_distinct_sketches(per_batch, ["keyword"]).withColumnRenamed("n_distinct_est", "n_entities_est")
 
 

@@ -103,3 +103,12 @@ def test_large_vocabularies_take_the_join_path(spark):
     assert as_bag(inline.collect()) == as_bag(joined.collect())
     none = vocabularies.list_keyword_counts(corpus, vocab.where("list_id < 0"))
     assert none.count() == 0
+
+
+def test_approx_distinct_is_exact_for_small_groups(spark):
+    from kwtally.operators.sketches import approx_distinct
+
+    rows = [("a", f"t{i % 37}") for i in range(500)] + [("b", "x"), ("b", "x"), ("b", None)]
+    df = spark.createDataFrame(rows, "entity string, token string")
+    got = {r["entity"]: r["n_distinct_est"] for r in approx_distinct(df, ["entity"], "token").collect()}
+    assert got == {"a": 37, "b": 1}

@@ -136,8 +136,15 @@ def current_tokens(corpus: DataFrame) -> DataFrame:
 
 
 def word_counts_by_entity(corpus: DataFrame) -> DataFrame:
-    """Occurrences of every token per entity: entity, token, n."""
-    return current_tokens(corpus).groupBy("entity", "token").agg(F.count(F.lit(1)).alias("n"))
+    """Occurrences of every token per entity: entity, token, n.
+
+    Tokens are counted per file version, combined map-side, and only then
+    filtered to each path's newest version, so the version filter joins
+    word-count rows rather than lines of text.
+    """
+    lines = distinct_top_level_lines(corpus).select(*VERSION, "text")
+    per_version = tokenize(normalize_text(lines)).groupBy(*VERSION, "token").agg(F.count(F.lit(1)).alias("n"))
+    return _latest_by_entity(per_version, corpus)
 
 
 def word_frequencies(word_counts: DataFrame) -> DataFrame:

@@ -164,3 +164,29 @@ def test_sort_report_positions_over_many_partitions(spark, scratch):
     write_report(report, path)
     assert [r["value"].split("\t")[0] for r in spark.read.text(path).collect()] == sorted(keys)
     assert len([f for f in os.listdir(path) if f.startswith("part-")]) == 1
+
+
+def test_fifty_state_corpus_from_text_files(spark, scratch):
+    import os
+
+    from kwtally.operators.counts import keyword_counts
+    from kwtally.operators.tokens import keyword_hits
+    from kwtally.sources.corpus import read_text_files
+
+    root = os.path.join(scratch, "states")
+    os.makedirs(root)
+    for order, states in GOLDEN.items():
+        words = [INITIALS[c] for c in order.split()]
+        text = "\n".join(w.capitalize() + "." for r, w in enumerate(words) for _ in range(len(words) - r))
+        for state in states:
+            with open(os.path.join(root, state), "w") as f:
+                f.write(text + "\n")
+    with open(os.path.join(root, "_SUCCESS"), "w") as f:
+        f.write("sports sports sports\n")
+    counts = keyword_counts(keyword_hits(read_text_files(spark, root)))
+    assert {r["keyword"]: r["n_entities"] for r in dominance_report(counts).collect()} == {
+        "education": 30,
+        "politics": 11,
+        "sports": 9,
+    }
+    assert len(ranking_report(counts).collect()) == 14

@@ -148,9 +148,11 @@ class VersionCountStore:
         newest = self._commits().groupBy("bucket").agg(F.max(F.struct("seq", "folder")).alias("c"))
         return {r["bucket"]: (r["c"]["seq"], r["c"]["folder"]) for r in newest.collect()}
 
-    def _read(self, name: str, buckets: list[int] | None = None) -> DataFrame:
+    def _read(
+        self, name: str, buckets: list[int] | None = None, folders: dict[int, tuple[int, str]] | None = None
+    ) -> DataFrame:
         schema = TABLES[name]
-        folders = self._current_folders()
+        folders = self._current_folders() if folders is None else folders
         chosen = sorted(folders) if buckets is None else [b for b in buckets if b in folders]
         paths = [f"{self._table('data')}/{folders[b][1]}/{name}/bucket={b}" for b in chosen]
         stored = T.StructType([f for f in schema.fields if f.name != "bucket"])
@@ -171,14 +173,15 @@ class VersionCountStore:
             touched = sorted(r["bucket"] for r in changed.select("bucket").distinct().collect())
             if not touched:
                 return
-            old = self._read("version_counts", touched)
+            folders = self._current_folders()
+            old = self._read("version_counts", touched, folders)
             unchanged = old.join(changed, [old[k].eqNullSafe(changed[k]) for k in KEY], "left_anti")
             merged = unchanged.unionByName(changed).checkpoint(eager=True)
             counts = newest_version_counts(merged).checkpoint(eager=True)
             profiles = keyword_profiles(counts, by=("bucket", "entity")).withColumn(
                 "profile", format_profile(F.col("entity"), F.col("counts"))
             )
-            seq = max((s for s, _ in self._current_folders().values()), default=0) + 1
+            seq = max((s for s, _ in folders.values()), default=0) + 1
             folder = f"u-{seq:012d}-{uuid.uuid4().hex[:8]}"
             quarantine = profiles.where(unsafe_for_profile(F.col("entity"))).select("entity", "bucket")
             outputs = (

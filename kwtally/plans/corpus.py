@@ -115,7 +115,8 @@ def build_profiles_job(
 ) -> DataFrame:
     """First stage alone: counts hits per entity and saves them as profile lines.
 
-    Any earlier copy at profiles_path is replaced. Entities whose names hold a
+    A new version at profiles_path supersedes any earlier copy for readers,
+    which is kept rather than deleted. Entities whose names hold a
     tab, CR or LF go to the quarantine output beside it. Returns the profiles:
     entity, counts and the saved line.
     """
@@ -136,7 +137,8 @@ def dominance_report_job(
     """Report A run: saves profiles, then writes the report as one sorted file.
 
     Fails before writing anything when report_path exists. Profiles go to
-    profiles_path (default: beside the report), replacing any earlier copy.
+    profiles_path (default: beside the report) as a new version that
+    supersedes any earlier copy.
     """
     check_profile_keywords(checked_keywords(keywords))
     _refuse_existing(spark, report_path)

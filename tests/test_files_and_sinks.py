@@ -187,3 +187,24 @@ def test_profile_jobs_refuse_unsavable_keywords(spark, scratch):
     with pytest.raises(ProfileFormatError):
         build_profiles_job(spark, corpus_path, os.path.join(scratch, "p"), ["repeatedly", "said"])
     assert not os.path.exists(os.path.join(scratch, "p"))
+
+
+def test_command_line_other_jobs(spark, scratch):
+    from kwtally.__main__ import main
+    from kwtally.sources.tables import SAVED_PROFILES_SCHEMA
+
+    corpus_path = os.path.join(scratch, "corpus")
+    corpus_from_texts(spark, {"Alpha": ["sports sports politics"], "Beta": ["politics"]}).write.parquet(corpus_path)
+    main(["both", corpus_path, os.path.join(scratch, "a"), os.path.join(scratch, "b")])
+    assert [r["value"] for r in spark.read.text(os.path.join(scratch, "a")).collect()] == ["politics\t1", "sports\t1"]
+    main(["profiles", corpus_path, os.path.join(scratch, "p")])
+    lines = sorted(r["value"] for r in read_profile_lines(spark, os.path.join(scratch, "p")).collect())
+    assert lines == ["Alpha\tpoliticsrepeated1#sportsrepeated2#", "Beta\tpoliticsrepeated1#"]
+    saved_path = os.path.join(scratch, "saved")
+    rows = [(i, 7, v, None) for i, v in enumerate(lines + ["broken line"])]
+    spark.createDataFrame(rows, SAVED_PROFILES_SCHEMA).write.parquet(saved_path)
+    main(["dominance-from-profiles", saved_path, os.path.join(scratch, "per_run")])
+    per_run = [r["value"] for r in spark.read.text(os.path.join(scratch, "per_run", "run_id=7")).collect()]
+    assert per_run == ["politics\t1", "sports\t1"]
+    quarantined = spark.read.json(os.path.join(scratch, "per_run_quarantine")).collect()
+    assert [(r["value"], r["reason"]) for r in quarantined] == [("broken line", "no_tab")]

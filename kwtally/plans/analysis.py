@@ -203,8 +203,13 @@ def approx_top_words(corpus: DataFrame, k: int = TOP_WORDS) -> DataFrame:
 
 
 def line_token_quantiles(corpus: DataFrame) -> DataFrame:
-    """Approximate quantiles of tokens per line, plus the exact longest line."""
-    lines = current_entity_lines(corpus).select(token_count(normalize(F.col("text"))).alias("tokens"))
+    """Approximate quantiles of tokens per line, plus the exact longest line.
+
+    Each line's token count is taken right after repeat removal, so the
+    filter to the newest versions joins (path, batch, count) rows, not text.
+    """
+    counted = distinct_top_level_lines(corpus).select(*VERSION, token_count(normalize(F.col("text"))).alias("tokens"))
+    lines = keep_latest(counted, top_level_lines(corpus)).select("tokens")
     qs = list(LINE_QUANTILES)
     summary = lines.agg(
         F.percentile_approx("tokens", qs, QUANTILE_ACCURACY).alias("values"), F.max("tokens").alias("longest")

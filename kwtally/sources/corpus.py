@@ -110,11 +110,24 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Reads a directory of text files, one row per line: entity and text.
 
     This is the original layout of a corpus: one file per entity, named after
-    it. Spark skips hidden files (names starting with ``_`` or ``.``) and
-    decompresses ``.gz`` files; the entity keeps the file's full name. File
-    names come URL-encoded from the file listing, so ``+`` is protected before
-    decoding to keep ``a+b`` apart from ``a b``.
+    it. Only files directly in the directory are read: hidden files (names
+    starting with ``_`` or ``.``) and every subfolder are skipped, even one
+    named like a partition (``key=value``). ``.gz`` files are decompressed;
+    the entity keeps the file's full name. File names come URL-encoded from
+    the file listing, so ``+`` is protected before decoding to keep ``a+b``
+    apart from ``a b``.
     """
-    raw = spark.read.option("recursiveFileLookup", "false").text(path)
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    # One directory listing: the names of the files to read, not their content.
+    files = [
+        status.getPath().toString()
+        for status in fs.listStatus(root)
+        if status.isFile() and not status.getPath().getName().startswith(("_", "."))
+    ]
+    if not files:
+        return spark.createDataFrame([], "entity string, text string")
+    raw = spark.read.text(files)
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     return raw.select(name.alias("entity"), F.col("value").alias("text"))

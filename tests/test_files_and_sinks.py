@@ -36,6 +36,8 @@ def test_text_directory(spark, scratch):
     root = os.path.join(scratch, "corpus")
     os.makedirs(os.path.join(root, "sub"))
     _write(os.path.join(root, "sub", "n"), b"sports\n")
+    os.makedirs(os.path.join(root, "part=1"))
+    _write(os.path.join(root, "part=1", "m"), b"sports\n")
     _write(os.path.join(root, "New York"), b"sports politics\n")
     _write(os.path.join(root, "a+b"), b"sports\n")
     _write(os.path.join(root, "p%20q"), b"sports\n")

@@ -30,32 +30,50 @@ class SnapshotStore:
         self.path = path.rstrip("/")
         self.schemas = dict(schemas)
 
+    def _folders(self) -> list[tuple[int, str]]:
+        """(seq, folder) of every snapshot attempt, newest first; one folder listing."""
+        found = []
+        for name in child_names(self.spark, self.path):
+            if name.startswith("snapshot-"):
+                found.append((int(name.split("-")[1]), f"{self.path}/{name}"))
+        return sorted(found, reverse=True)
+
+    def _is_marked(self, folder: str) -> bool:
+        return path_exists(self.spark, f"{folder}/{MARKER}/_SUCCESS")
+
+    def _complete_folder(self, seq: int) -> str | None:
+        for number, folder in self._folders():
+            if number == seq and self._is_marked(folder):
+                return folder
+        return None
+
     def complete(self) -> dict[int, str]:
-        """Folder of every complete snapshot by number; one folder listing."""
+        """Folder of every complete snapshot by number."""
         found: dict[int, str] = {}
-        for name in child_names(self.spark, self.path):
-            if not name.startswith("snapshot-"):
-                continue
-            seq = int(name.split("-")[1])
-            folder = f"{self.path}/{name}"
-            if seq not in found and path_exists(self.spark, f"{folder}/{MARKER}/_SUCCESS"):
+        for seq, folder in self._folders():
+            if seq not in found and self._is_marked(folder):
                 found[seq] = folder
         return found
 
     def is_complete(self, seq: int) -> bool:
-        return seq in self.complete()
+        return self._complete_folder(seq) is not None
 
     def latest(self, before: int | None = None) -> int:
-        """The newest complete snapshot below ``before`` (all when None); 0 if none."""
-        seqs = [s for s in self.complete() if before is None or s < before]
-        return max(seqs) if seqs else 0
+        """The newest complete snapshot below ``before`` (all when None); 0 if none.
+
+        Markers are checked newest first, so only the latest attempts are read.
+        """
+        for seq, folder in self._folders():
+            if (before is None or seq < before) and self._is_marked(folder):
+                return seq
+        return 0
 
     def read(self, seq: int, part: str) -> DataFrame:
         """One part of a snapshot; snapshot 0 is the empty start."""
         schema = self.schemas[part]
         if seq == 0:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.complete()[seq]}/{part}")
+        return self.spark.read.schema(schema).parquet(f"{self._complete_folder(seq)}/{part}")
 
     def read_all(self, part: str) -> DataFrame:
         """One part of every complete snapshot, together."""

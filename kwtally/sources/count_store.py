@@ -14,9 +14,9 @@ outputs current:
   LF, which a profile text file cannot hold.
 
 Entities are spread over hash buckets. An upsert reads only the buckets its
-rows touch and writes their new content into a fresh folder, then appends
-one commit row per bucket naming that folder; a reader takes each bucket
-from its newest committed folder. Its cost follows the change, not the
+rows touch and writes their new content into a fresh folder, then commits by
+writing, as a new version, the map from every bucket to its newest folder; a
+reader takes each bucket from the folder the newest map names. Its cost follows the change, not the
 store, and nothing is overwritten or deleted: superseded folders stay until
 an operator removes them, and an upsert stopped before its commit leaves
 only an uncommitted folder that readers never see. Rows replace rows with the
@@ -38,7 +38,7 @@ from pyspark.sql import types as T
 
 from kwtally.functions.profiles import format_profile, unsafe_for_profile
 from kwtally.operators.counts import keyword_profiles
-from kwtally.session import path_exists
+from kwtally.session import new_version_path, newest_complete_version, path_exists
 
 VERSION_COUNTS = T.StructType(
     [
@@ -137,16 +137,17 @@ class VersionCountStore:
     def _bucket_of(self, entity) -> F.Column:
         return F.pmod(F.xxhash64(entity), F.lit(self.buckets())).cast("int")
 
-    def _commits(self) -> DataFrame:
-        path = self._table("commits")
-        if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], COMMITS)
-        return self.spark.read.schema(COMMITS).parquet(path)
-
     def _current_folders(self) -> dict[int, tuple[int, str]]:
-        """(seq, folder) of each bucket's newest commit; at most one row per bucket."""
-        newest = self._commits().groupBy("bucket").agg(F.max(F.struct("seq", "folder")).alias("c"))
-        return {r["bucket"]: (r["c"]["seq"], r["c"]["folder"]) for r in newest.collect()}
+        """(seq, folder) of each bucket's newest commit; at most one row per bucket.
+
+        Every upsert writes the whole map as a new version, so this reads one
+        small file, however many upserts came before.
+        """
+        newest = newest_complete_version(self.spark, self._table("commits"))
+        if newest is None:
+            return {}
+        rows = self.spark.read.schema(COMMITS).parquet(newest).collect()
+        return {r["bucket"]: (r["seq"], r["folder"]) for r in rows}
 
     def _read(
         self, name: str, buckets: list[int] | None = None, folders: dict[int, tuple[int, str]] | None = None
@@ -193,8 +194,10 @@ class VersionCountStore:
             for name, df in outputs:
                 target = f"{self._table('data')}/{folder}/{name}"
                 self._write_buckets(df.select(*TABLES[name].fieldNames()), target, touched)
-            commits = self.spark.createDataFrame([(seq, folder, b) for b in touched], COMMITS)
-            commits.write.mode("append").parquet(self._table("commits"))
+            current = dict(folders)
+            current.update({b: (seq, folder) for b in touched})
+            commits = self.spark.createDataFrame([(s, f, b) for b, (s, f) in sorted(current.items())], COMMITS)
+            commits.coalesce(1).write.mode("errorifexists").parquet(new_version_path(self._table("commits")))
         finally:
             changed.unpersist()
 

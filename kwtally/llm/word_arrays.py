@@ -17,8 +17,9 @@ import pyarrow as pa
 #: Bytes of text worked on at once; bounds the memory of a task. A longer text is taken alone.
 CHUNK_BYTES = 4 << 20
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Byte values of white space.
+SPACE = np.zeros(256, bool)
+SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -67,9 +68,9 @@ class Texts:
         shift = _power_table(_BASE_INVERSE, len(self.data) + 1)[starts]
         return mix((sums[ends] - sums[starts]) * shift + (ends - starts).astype(np.uint64))
 
-    def words(self) -> Words:
-        """Every word of every text, in order."""
-        inside = ~_SPACE[self.data]
+    def words(self, between: np.ndarray = SPACE) -> Words:
+        """Every word of every text, in order; between marks the byte values that separate words."""
+        inside = ~between[self.data]
         first, last = inside.copy(), inside.copy()
         first[1:] &= ~inside[:-1]
         last[:-1] &= ~inside[1:]
@@ -80,6 +81,12 @@ class Texts:
         return Words(starts, ends, np.searchsorted(starts, self.bounds))
 
 
+    def count(self, flags: np.ndarray) -> np.ndarray:
+        """How many bytes of each text are flagged."""
+        sums = np.concatenate([[0], np.cumsum(flags, dtype=np.int64)])
+        return sums[self.bounds[1:]] - sums[self.bounds[:-1]]
+
+
 @dataclass
 class Words:
     """Byte spans of words; text i has the words bounds[i]:bounds[i + 1]."""

@@ -41,9 +41,9 @@ _BLOCKS = [len(part) for part in np.array_split(_BITS, RADIUS + 1)]
 
 def word_shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Shingle hashes of the texts' letters and digits in lower case, their bounds, and the words of each text."""
-    lowered = texts.lowered()
-    words = lowered.words(_BETWEEN)
-    shingles, bounds = shingle_hashes(lowered.span_hashes(words.starts, words.ends), words.bounds, SHINGLE_WORDS)
+    folded = texts.folded()
+    words = folded.words(_BETWEEN)
+    shingles, bounds = shingle_hashes(folded.span_hashes(words.starts, words.ends), words.bounds, SHINGLE_WORDS)
     return shingles, bounds, np.diff(words.bounds)
 
 

@@ -75,9 +75,14 @@ class Lexicon:
 
 
 def _word_entries(texts: Texts) -> tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]:
-    """Owner of each word, its candidate entries (whole word, then beginnings; 0 for none), and whether it is obfuscated."""
+    """Of each word: its text, its candidate entries, whether it is obfuscated, and whether it has a letter.
+
+    The first array of entries is for whole words, the others for their
+    beginnings; 0 where a word is too short.
+    """
+    texts = texts.folded()
     words = texts.words(_BETWEEN)
-    plain = Texts(_LOOK_ALIKE[texts.lowered().data], texts.bounds)
+    plain = Texts(_LOOK_ALIKE[texts.data], texts.bounds)
     sizes = words.ends - words.starts
     entries = [plain.span_hashes(words.starts, words.ends)]
     # A beginning is told from an equal whole word by one more scramble.

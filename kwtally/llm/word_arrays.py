@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes of text worked on at once; bounds the memory of a task. A longer text is taken alone.
 CHUNK_BYTES = 4 << 20
@@ -61,6 +62,11 @@ class Texts:
         """The same texts with A-Z in lower case."""
         return Texts(_LOWER[self.data], self.bounds)
 
+    def folded(self) -> Texts:
+        """The same texts with every letter in lower case, character by character."""
+        buffers = pa.py_buffer(np.ascontiguousarray(self.bounds)), pa.py_buffer(np.ascontiguousarray(self.data))
+        return _texts(pc.utf8_lower(pa.LargeStringArray.from_buffers(len(self), *buffers)))
+
     def span_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each byte span that depends on its content alone."""
         sums = np.zeros(len(self.data) + 1, np.uint64)
@@ -100,13 +106,16 @@ class Words:
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
+def _texts(column: pa.LargeStringArray) -> Texts:
+    _, offsets, data = column.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1] if len(column) else np.zeros(1, np.int64)
+    return Texts(np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8), bounds)
+
+
 def text_chunks(column: pa.Array) -> Iterator[tuple[slice, Texts]]:
     """Cuts an Arrow text column into runs of whole texts of bounded size."""
-    column = column.cast(pa.large_string()).fill_null("")
-    _, offsets, data = column.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
-    data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
-    first = 0
+    texts = _texts(column.cast(pa.large_string()).fill_null(""))
+    data, bounds, first = texts.data, texts.bounds, 0
     while first < len(column):
         last = int(np.searchsorted(bounds, bounds[first] + CHUNK_BYTES, "right")) - 1
         last = min(max(last, first + 1), len(column))

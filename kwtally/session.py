@@ -13,18 +13,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-class CheckpointDirMissing(RuntimeError):
-    """The session names no shared folder for intermediate data."""
-
-
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
+    """The session's shared checkpoint folder.
+
+    A session that names none gets one in its warehouse folder, which driver
+    and executors share as well.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
         root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise CheckpointDirMissing("set spark.checkpoint.dir to a folder every executor can reach")
-    return root.rstrip("/")
+        context.setCheckpointDir(root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
+    return context.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

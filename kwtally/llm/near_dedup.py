@@ -10,7 +10,7 @@ with a probability equal to the Jaccard similarity of their sets.
 Documents that agree in a whole band of places become candidates; a link needs
 the exact similarity of the full sets. Nothing is dropped or capped: crowded
 bands are first tied together through one well-connected member, and whatever
-that leaves apart is compared with the rest of its band.
+that leaves apart is compared with those of its band that share a rare shingle.
 """
 
 from __future__ import annotations
@@ -32,6 +32,9 @@ PLACES = BANDS * BAND_ROWS
 #: Sketches of sets as similar as 0.8 differ in 16 of 160 parity bits on average, with a deviation of 3.8.
 MAX_DIFFERING_BITS = 38
 
+#: Counters that estimate how common a shingle is.
+COUNTERS = 1 << 18
+
 _SKETCH_SCHEMA = "doc_id long, n_shingles long, set_hash binary, bands array<long>, parity array<long>"
 
 
@@ -111,6 +114,69 @@ def confirmed_links(pairs: DataFrame, docs: DataFrame, shingle_size: int, percen
     )
 
 
+def _counter_batches(shingle_size: int):
+    """How often the shingles of each batch fall on each of COUNTERS counters."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for _, texts in text_chunks(batch.column("text")):
+                for s in shingle_sets(texts.lowered(), shingle_size):
+                    total += np.bincount((s % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        used = np.flatnonzero(total)
+        yield pa.record_batch({"counter": pa.array(used, pa.int64()), "n": pa.array(total[used], pa.int64())})
+
+    return run
+
+
+def _rare_shingle_batches(shingle_size: int, percent: int, counters: np.ndarray):
+    """The rarest shingles of each text: so many that two similar texts share one."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, texts in text_chunks(batch.column("text")):
+                sets = shingle_sets(texts.lowered(), shingle_size)
+                sizes = np.array([len(s) for s in sets], np.int64)
+                taken = np.where(sizes > 0, sizes - -(-percent * sizes // 100) + 1, 0)
+                rare = [s[np.lexsort((s, counters[(s % np.uint64(COUNTERS)).astype(np.int64)]))[:n]] for s, n in zip(sets, taken, strict=True)]
+                owners = np.repeat(np.arange(len(sets)), taken)
+                columns = {c: batch.column(c)[rows.start : rows.stop].take(pa.array(owners)) for c in ("doc_id", "component", "apart")}
+                columns["size"] = pa.array(sizes[owners], pa.int64())
+                columns["place"] = pa.array(np.arange(len(owners)) - np.repeat(np.cumsum(taken) - taken, taken), pa.int64())
+                columns["shingle"] = pa.array(np.concatenate([*rare, np.zeros(0, np.uint64)]).view(np.int64), pa.int64())
+                yield pa.record_batch(columns)
+
+    return run
+
+
+def _pairs_by_rare_shingles(unsettled: DataFrame, docs: DataFrame, shingle_size: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of unsettled (doc_id, component, apart) that can be similar: at least one apart, not in one component.
+
+    With the shingles of all texts in one order, similar texts share one of
+    their first few, at places that leave enough others to be shared. Rare
+    shingles come first, so a text with many changes of its own meets hardly
+    anything. A fixed number of counters tells roughly how rare a shingle is.
+    """
+    texts = docs.join(unsettled, "doc_id")
+    counted = texts.select("text").mapInArrow(_counter_batches(shingle_size), "counter long, n long")
+    counted = counted.groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    counters = np.zeros(COUNTERS, np.int64)
+    counters[counted["counter"].to_numpy(np.int64)] = counted["n"].to_numpy(np.int64)
+    rare = materialize(
+        texts.select("doc_id", "component", "apart", "text").mapInArrow(
+            _rare_shingle_batches(shingle_size, percent, counters),
+            "doc_id long, component long, apart boolean, size long, place long, shingle long",
+        )
+    )
+    x, y = rare.filter("apart").alias("x"), rare.alias("y")
+    possible = F.expr(
+        f"""x.component <> y.component and (not y.apart or x.doc_id < y.doc_id)
+        and {100 + percent} * least(x.size - x.place, y.size - y.place) >= {percent} * (x.size + y.size)"""
+    )
+    both = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & possible)
+    return both.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_size: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every document.
 
@@ -153,26 +219,20 @@ def near_duplicate_groups(docs: DataFrame, shingle_size: int = 5, percent: int =
     links = materialize(confirmed_links(pairs, docs, shingle_size, percent))
     groups = connected_components(links)
 
-    # What a band still holds apart from its largest group is compared with all of the band.
+    # What a band still holds apart from its largest group may yet belong to one of the band's groups.
     grouped = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left_outer")
-    grouped = materialize(grouped.withColumn("component", F.coalesce("component", "doc_id")).drop("fame"))
-    largest = (
-        grouped.filter("n_members > 2")
-        .groupBy("band", "component")
+    grouped = grouped.select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    mixed = (
+        grouped.groupBy("band", "component")
         .agg(F.count("*").alias("n"))
         .groupBy("band")
-        .agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("n_groups"))
-        .filter("n_groups > 1")
+        .agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("n_groups"), F.sum("n").alias("n_members"))
+        .filter("n_groups > 1 and n_members > 2")
         .select("band", F.col("main.component").alias("main"))
     )
-    apart = grouped.join(largest, "band").filter("component <> main")
-    apart = apart.select("band", F.col("doc_id").alias("other"), F.col("component").alias("other_component"), F.col("parity").alias("other_parity"))
-    rest = (
-        grouped.join(apart, (grouped.band == apart.band) & F.expr("component <> other_component") & F.expr(similar.format("other_parity")))
-        .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
-        .distinct()
-        .join(pairs, ["a", "b"], "left_anti")
-    )
+    unsettled = grouped.join(mixed, "band").groupBy("doc_id", "component")
+    unsettled = materialize(unsettled.agg(F.max(F.expr("component <> main")).alias("apart")))
+    rest = _pairs_by_rare_shingles(unsettled, docs, shingle_size, percent).join(pairs, ["a", "b"], "left_anti")
     more = materialize(confirmed_links(rest, docs, shingle_size, percent))
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))

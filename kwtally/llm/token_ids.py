@@ -40,12 +40,23 @@ class WordIds(dict):
         # A special token's name within a text is ordinary text.
         self._tokenizer.encode_special_tokens = True
         self._older: dict[bytes, bytes] = {}
+        # Whether letters and marks never share a token, which lets most words skip the normalizer.
+        split = self._tokenizer.pre_tokenizer.pre_tokenize_str("ab,")
+        self._letters_alone = [part for part, _ in split] == ["ab", ","]
+
+    def _encode(self, word: bytes) -> bytes:
+        if self._letters_alone and word.isalpha():  # for bytes: only A-Z and a-z
+            ids = [token.id for token in self._tokenizer.model.tokenize(word.decode())]
+        elif self._letters_alone and word[-1:] in (b".", b",") and word[:-1].isalpha():
+            return self[word[:-1]] + self[word[-1:]]
+        else:
+            ids = self._tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
+        return np.array(ids, "<u4").tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
         ids = self._older.get(word)
         if ids is None:
-            encoded = self._tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False)
-            ids = np.array(encoded.ids, "<u4").tobytes()
+            ids = self._encode(word)
         if len(self) >= REMEMBERED_WORDS:
             self._older = dict(self)
             self.clear()

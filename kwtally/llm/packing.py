@@ -1,7 +1,7 @@
 """Packing documents into as few token sequences of a fixed length as possible.
 
 Pieces are first placed best fit, largest first. A local search then works on
-the emptiest sequence: it moves a piece out of it, or exchanges one or two of
+the emptiest sequences: it moves a piece out of one, or exchanges one or two of
 its pieces for a smaller one of another sequence, always so that the sum of
 squared fills grows. Fuller sequences get fuller that way until the emptiest
 one is empty and goes.
@@ -24,6 +24,8 @@ from kwtally.llm.token_ids import default_vocabulary, token_pieces
 MAX_TOKENS = 4096
 #: Documents packed together on average. A group wastes less than one sequence in some thousands.
 GROUP_DOCS = 16_000
+#: The search gives up when none of this many emptiest sequences has an exchange left.
+SOURCES = 64
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
@@ -49,25 +51,30 @@ def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
 
 
 def _best_exchange(lengths: np.ndarray, bins: np.ndarray, room: np.ndarray, source: int) -> tuple[list[int], int | None, int] | None:
-    """(pieces to take from source, piece to get back or None, bin to put them in) with the largest gain in fill."""
+    """(pieces to take from source, piece to get back or None, bin to put them in) that moves the most tokens.
+
+    Only exchanges that raise the sum of squared fills count: those that move
+    more than the target bin's room exceeds the source's.
+    """
     own = np.flatnonzero(bins == source)
     others = np.flatnonzero((bins != source) & (room[bins] > 0))
     if not len(others):
         return None
     other_room, other_length = room[bins[others]], lengths[others]
+    behind = other_room - room[source]
     best_gain, best = 0, None
     offers = [[i] for i in own] + [list(pair) for pair in combinations(own[np.argsort(lengths[own])][:24], 2)]
     for offer in offers:
         size = int(lengths[offer].sum())
         if size <= best_gain:
             continue
-        moved = int(other_room.max()) if len(offer) == 1 else 0
-        if size <= moved:
-            fits = np.where(other_room >= size, other_room, np.iinfo(np.int64).max)
-            best_gain, best = size, (offer, None, int(bins[others[fits.argmin()]]))
+        fits = (other_room >= size) & (size > behind)
+        if len(offer) == 1 and fits.any():
+            tightest = np.where(fits, other_room, np.iinfo(np.int64).max).argmin()
+            best_gain, best = size, (offer, None, int(bins[others[tightest]]))
             continue
         gains = size - other_length
-        gains = np.where((gains > 0) & (gains <= other_room), gains, 0)
+        gains = np.where((gains > behind) & (gains <= other_room), gains, 0)
         k = int(gains.argmax())
         if gains[k] > best_gain:
             best_gain, best = int(gains[k]), (offer, int(others[k]), int(bins[others[k]]))
@@ -80,17 +87,16 @@ def pack_lengths(lengths: np.ndarray, capacity: int) -> np.ndarray:
     fewest = -(-int(lengths.sum()) // capacity)
     fill = np.bincount(bins, lengths).astype(np.int64) if len(bins) else np.zeros(0, np.int64)
     while np.count_nonzero(fill) > fewest:
-        source = int(np.where(fill > 0, fill, capacity + 1).argmin())
-        while fill[source]:
-            room = np.where(fill > 0, capacity - fill, 0)
-            found = _best_exchange(lengths, bins, room, source)
-            if found is None:
-                return bins
-            taken, returned, target = found
-            bins[taken] = target
-            if returned is not None:
-                bins[returned] = source
-            fill = np.bincount(bins, lengths, minlength=len(fill)).astype(np.int64)
+        room = np.where(fill > 0, capacity - fill, 0)
+        emptiest = [k for k in np.argsort(-room, kind="stable")[:SOURCES].tolist() if room[k]]
+        found = next(((k, e) for k in emptiest if (e := _best_exchange(lengths, bins, room, k))), None)
+        if found is None:
+            break
+        source, (taken, returned, target) = found
+        bins[taken] = target
+        if returned is not None:
+            bins[returned] = source
+        fill = np.bincount(bins, lengths, minlength=len(fill)).astype(np.int64)
     return bins
 
 

@@ -49,17 +49,22 @@ def clean_keyword_value(keyword: str | None) -> tuple[str | None, str]:
 def checked_keywords(keywords: Iterable[str | None]) -> list[str]:
     """Cleans a vocabulary given as a parameter and drops duplicates.
 
-    Entries that are empty or that the tokenizer would split are dropped, as a
-    submitted list's entries are. Raises KeywordListError when nothing usable
-    remains, so that a count never runs on an empty vocabulary.
+    Empty entries are dropped. Raises KeywordListError when the tokenizer would
+    split an entry, which could then never be counted, and when nothing usable
+    remains.
     """
     if isinstance(keywords, str):
         keywords = [keywords]
     kept: list[str] = []
+    split: list[str] = []
     for word in keywords:
         cleaned, status = clean_keyword_value(word)
+        if status == STATUS_SPLITS:
+            split.append(word)
         if status == STATUS_OK and cleaned not in kept:
             kept.append(cleaned)
+    if split:
+        raise KeywordListError(f"keywords that would be split into several words: {', '.join(map(repr, split))}")
     if not kept:
         raise KeywordListError("the keyword list has no usable entry")
     return kept

@@ -1,7 +1,7 @@
 """Column expressions for the text rules that every keyword count shares.
 
-All of them are built-in Spark expressions, so they run inside whole-stage
-code generation and never leave the JVM.
+All of them are built-in Spark expressions, so text never
+leaves the JVM.
 """
 
 from __future__ import annotations

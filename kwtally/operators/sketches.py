@@ -1,17 +1,12 @@
 """Bounded-memory summaries for corpora too large for exact answers.
 
-Distinct counts use Spark's built-in HyperLogLog sketches, which merge
-map-side and across batches. Frequent tokens use a Misra-Gries summary kept
-per partition: each task sends at most ``capacity`` (token, count) rows, and
-summing the partial summaries undercounts any token by at most
-N / (capacity + 1), where N is the number of tokens.
+Distinct counts use Spark's built-in HyperLogLog sketches and frequent tokens
+its frequent-items sketch. Both merge map-side, so each task sends one summary
+of bounded size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +14,12 @@ from pyspark.sql import functions as F
 # relative standard error of about 0.8%.
 DISTINCT_LG_K = 14
 
-# Counters per Misra-Gries summary. 4999 counters bound the undercount of any
-# token by 0.02% of all tokens.
-TOP_WORDS_CAPACITY = 4999
+# For a few groups with many values each: 2^18 registers give about 0.2%.
+PRECISE_LG_K = 18
+
+# Tokens tracked by a frequent-items sketch. 10,000 keep the error of any count
+# below 0.04% of all tokens.
+TOP_WORDS_CAPACITY = 10_000
 
 
 def approx_distinct(df: DataFrame, by: list[str], value: str, lg_k: int = DISTINCT_LG_K) -> DataFrame:
@@ -41,26 +39,7 @@ def merge_distinct_sketches(sketches: DataFrame, by: list[str]) -> DataFrame:
     return sketches.groupBy(*by).agg(F.round(F.hll_sketch_estimate(merged)).cast("bigint").alias("n_distinct_est"))
 
 
-def _misra_gries(capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            summary = summary.add(batch["token"].value_counts(), fill_value=0)
-            if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({"token": summary.index.astype(str), "n": summary.to_numpy(dtype="int64")})
-
-    return summarize
-
-
 def frequent_tokens(tokens: DataFrame, k: int, capacity: int = TOP_WORDS_CAPACITY) -> DataFrame:
-    """The k tokens with the largest estimated counts: token, n_est.
-
-    One pass over the tokens: each partition keeps a Misra-Gries summary of at
-    most ``capacity`` counters and emits it; the summaries are summed per
-    token and the k largest are kept.
-    """
-    partial = tokens.select("token").mapInPandas(_misra_gries(capacity), "token string, n long")
-    summed = partial.groupBy("token").agg(F.sum("n").alias("n_est"))
-    return summed.orderBy(F.desc("n_est"), F.asc("token")).limit(k)
+    """The k tokens with the largest estimated counts: token, n_est."""
+    summary = tokens.agg(F.expr(f"approx_top_k(token, {int(k)}, {int(capacity)})").alias("top"))
+    return summary.select(F.inline("top")).toDF("token", "n_est")

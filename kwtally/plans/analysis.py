@@ -22,7 +22,7 @@ from kwtally.functions.keywords import checked_keywords
 from kwtally.functions.text import DEFAULT_KEYWORDS, normalize, token_count, token_pieces
 from kwtally.operators.lines import contained_keywords, keyword_line_counts, keyword_pairs, line_facts, near_miss_pieces
 from kwtally.operators.ranking import keyword_shares, signature_counts, signatures, tied_first, winner_margin
-from kwtally.operators.sketches import distinct_sketches, frequent_tokens, merge_distinct_sketches
+from kwtally.operators.sketches import PRECISE_LG_K, distinct_sketches, frequent_tokens, merge_distinct_sketches
 from kwtally.operators.counts import keyword_counts
 from kwtally.operators.tokens import keyword_hits, normalize_text, tokenize
 from kwtally.plans.corpus import corpus_keyword_counts, current_entity_lines
@@ -193,7 +193,7 @@ def approx_keyword_reach(corpus: DataFrame, keywords: Iterable[str] = DEFAULT_KE
     lines = distinct_top_level_lines(corpus).select(*VERSION, "text")
     per_version = keyword_counts(keyword_hits(lines, keywords), by=VERSION)
     current = keep_latest(per_version, top_level_lines(corpus))
-    per_batch = distinct_sketches(current, ["keyword", "batch_id"], "file_path")
+    per_batch = distinct_sketches(current, ["keyword", "batch_id"], "file_path", PRECISE_LG_K)
     return merge_distinct_sketches(per_batch, ["keyword"]).withColumnRenamed("n_distinct_est", "n_entities_est")
 
 

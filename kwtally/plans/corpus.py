@@ -56,6 +56,7 @@ from kwtally.sources.sinks import (
     read_profile_lines,
     report_a_lines,
     report_b_lines,
+    write_member_report,
     write_profiles,
     write_ranking_report,
     write_report,
@@ -304,10 +305,17 @@ def both_reports_one_scan_query(spark: SparkSession, tables_dir: str) -> DataFra
     return both_reports_job(spark, _corpus_path(tables_dir), f"{out}/report_a", f"{out}/report_b")
 
 
+def report_b_members_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report B as one row per signature and entity, also written as lines: signature, entity."""
+    members = materialize(signatures(_counts(spark, tables_dir)).select("signature", "entity"))
+    write_member_report(members, f"{scratch_path(spark, 'report_b_members')}/report")
+    return members
+
+
 def write_report_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report B written to a fresh scratch folder and read back: value."""
     out = scratch_path(spark, "write_report")
-    write_ranking_report(ranking_report(_counts(spark, tables_dir)), f"{out}/report")
+    write_ranking_report(materialize(ranking_report(_counts(spark, tables_dir))), f"{out}/report")
     return spark.read.text(f"{out}/report")
 
 

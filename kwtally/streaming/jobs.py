@@ -8,6 +8,7 @@ output's final content.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kwtally.session import scratch_path
 from kwtally.sources.tables import CORPUS_LINES_SCHEMA, table_path
@@ -18,11 +19,15 @@ from kwtally.streaming.windows import WindowedHitsStream
 def deduplicate_stream(lines: DataFrame, output_path: str, checkpoint_path: str, available_now: bool = True):
     """Appends each first-seen row of a corpus stream to a Parquet output, once.
 
-    All paths are kept. Spark's file sink commits each micro-batch through its
+    All paths are kept. The stream remembers a digest of each text, not the
+    text. Spark's file sink commits each micro-batch through its
     own log, so a resumed stream never writes a batch twice.
     """
+    others = [c for c in lines.columns if c != "text"]
+    digested = lines.withColumn("text_digest", F.sha2("text", 256))
     writer = (
-        lines.dropDuplicates()
+        digested.dropDuplicates([*others, "text_digest"])
+        .drop("text_digest")
         .writeStream.format("parquet")
         .option("path", output_path)
         .option("checkpointLocation", checkpoint_path)

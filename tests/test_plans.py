@@ -78,9 +78,9 @@ def test_top_words_limit_runs_before_the_shuffle(spark):
     assert partial_line > entity_exchange
 
 
-def test_frequent_tokens_send_bounded_summaries(spark):
+def test_frequent_tokens_stay_on_spark(spark):
     plan = _plan(analysis.approx_top_words_query(spark, tables_dir("sf0.01")))
-    assert "MapInPandas" in plan and "TakeOrderedAndProject" in plan
+    assert "approx_top_k" in plan and "Pandas" not in plan
 
 
 def test_current_lines_without_broadcast_match(spark):

@@ -13,6 +13,7 @@ from kwtally.operators.ranking import (
 )
 from kwtally.plans.corpus import corpus_keyword_counts, dominance_report, ranking_report
 
+from .conftest import tables_dir
 from .builders import corpus_from_rows, corpus_from_texts, WRITTEN
 
 TIES = {
@@ -190,3 +191,24 @@ def test_fifty_state_corpus_from_text_files(spark, scratch):
         "sports": 9,
     }
     assert len(ranking_report(counts).collect()) == 14
+
+
+def test_members_are_the_ranking_report_exploded(spark):
+    from kwtally.plans import corpus
+
+    members = {(r.signature, r.entity) for r in corpus.report_b_members_query(spark, tables_dir("odd")).collect()}
+    groups = corpus.group_by_signature_query(spark, tables_dir("odd")).collect()
+    assert members == {(r.signature, entity) for r in groups for entity in r.entities}
+
+
+def test_groups_left_out_of_per_run_files_are_quarantined(spark, scratch):
+    from kwtally.plans.saved import ranking_from_saved_job, unwritable_groups_path
+    from kwtally.sources.tables import SAVED_PROFILES_SCHEMA
+
+    # Made up for the test: one name holds the separator of the report file.
+    lines = ["A;B\tsportsrepeated2#", "Good\tsportsrepeated2#", "C;D\tsportsrepeated1#", "Other\tpoliticsrepeated1#"]
+    rows = [(i, 1, line, None) for i, line in enumerate(lines)]
+    spark.createDataFrame(rows, SAVED_PROFILES_SCHEMA).write.parquet(f"{scratch}/saved")
+    ranking_from_saved_job(spark, f"{scratch}/saved", f"{scratch}/report")
+    left_out = spark.read.json(unwritable_groups_path(f"{scratch}/report")).collect()
+    assert [sorted(row.entities) for row in left_out] == [["A;B", "C;D", "Good"]]

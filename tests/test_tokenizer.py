@@ -58,6 +58,8 @@ def test_keyword_parameter_is_cleaned():
     assert clean_keyword_value("sports&politics") == ("sports&politics", "ok")
     with pytest.raises(KeywordListError):
         checked_keywords([None, "", "  "])
+    with pytest.raises(KeywordListError, match="e-sports"):
+        checked_keywords(["e-sports", "politics"])
 
 
 def test_custom_vocabulary(spark):

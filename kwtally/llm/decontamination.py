@@ -121,8 +121,8 @@ class BenchmarkIndex:
         weights = np.where(known > 0, known, self.usual_weight)
         sums = np.concatenate([[0], np.cumsum(known)])
         for size, (ids, sets, totals, index) in self.lengths.items():
-            if size > len(shingles):
-                continue
+            # A text shorter than the item is its own only window.
+            size = min(size, len(shingles))
             held = sums[size:] - sums[:-size]
             starts = np.flatnonzero(held >= MIN_SIMILARITY * min(totals) - 1e-9)
             if not len(starts):
@@ -169,8 +169,9 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     docs has doc_id and text, benchmark item_id and text. Case and punctuation
     do not matter; a word is a run of letters and digits. The best window of an
     item is reported. Items of fewer than five words match only documents with
-    just those words. Null or empty texts match nothing; repeated items are
-    reported once for each row with its own item_id.
+    just those words, and a document shorter than an item is compared as a whole.
+    Null or empty texts match nothing; repeated items are reported once for each
+    row with its own item_id.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     benchmark = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()

@@ -64,6 +64,16 @@ def test_benchmark_passages(spark, odd_docs, no_docs):
     assert benchmark_passages(odd_docs, benchmark).count() == benchmark_passages(no_docs, benchmark).count() == 0
 
 
+def test_documents_shorter_than_the_item(spark):
+    words = prose(52, 59).split()
+    texts = {1: words[:57], 2: words[4:], 3: words[:40], 4: [*words[:50], "end"]}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
+    found = {row.doc_id: (round(row.similarity, 6), row.first_word, row.n_words) for row in benchmark_passages(docs, benchmark).collect()}
+    assert found.pop(4)[1:] == (0, 51)
+    assert found == {1: (round(53 / 55, 6), 0, 57), 2: (round(51 / 55, 6), 0, 55)}
+
+
 def test_license_notices(spark, odd_docs, no_docs):
     notice = "Licensed under the Apache License, Version 2.0."
     text = f"Ünï {prose(70, 30)}\n{notice}\n{prose(71, 30)} all rights\nRESERVED"

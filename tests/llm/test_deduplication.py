@@ -76,6 +76,12 @@ def test_repeated_lines_of_odd_texts(odd_docs, odd_texts):
     assert all((r.earlier_doc_id, r.earlier_line_no) < (r.doc_id, r.line_no) for r in found)
 
 
+def test_lines_with_the_same_word_pair_twice(spark):
+    lines = ["1999 0 0 0 0 total units", "2000 0 0 total units", "2001 0 0 total units", "a b a c a d", "a c a b a e", "a c a b a f"]
+    docs = spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")
+    assert {(r.line_no, r.earlier_line_no) for r in repeated_lines(docs).collect()} == {(2, 1), (5, 4)}
+
+
 def test_stages_keep_columns_and_first_copies(spark, odd_docs):
     cleaned = remove_repeated_lines(spark, odd_docs, "")
     assert cleaned.schema.names == odd_docs.schema.names

@@ -69,8 +69,11 @@ def test_repeated_lines_of_odd_texts(odd_docs, odd_texts):
         for i, text in sorted(odd_texts.items())
         for k, line in enumerate((text or "").split("\n"))
     ]
-    lines = [line for line in lines if len(line[2]) >= 5]
-    expected = {x[:2] for k, x in enumerate(lines) if any(one_edit(x[2], y[2]) for y in lines[:k])}
+    lines = [line for line in lines if line[2] != [""]]
+    expected = {
+        x[:2] for k, x in enumerate(lines) if any(x[2] == y[2] or min(len(x[2]), len(y[2])) >= 5 and one_edit(x[2], y[2]) for y in lines[:k])
+    }
+    assert (7, 0) in expected
     found = repeated_lines(odd_docs).collect()
     assert {(r.doc_id, r.line_no) for r in found} == expected and len(found) == len(expected)
     assert all((r.earlier_doc_id, r.earlier_line_no) < (r.doc_id, r.line_no) for r in found)
@@ -82,6 +85,14 @@ def test_lines_with_the_same_word_pair_twice(spark):
     assert {(r.line_no, r.earlier_line_no) for r in repeated_lines(docs).collect()} == {(2, 1), (5, 4)}
 
 
+def test_short_lines_are_reported_and_stay(spark):
+    text = "All rights reserved.\n}\n\none two three four five"
+    docs = spark.createDataFrame([(1, text), (2, text + " six\nall rights left")], "doc_id long, text string")
+    assert {(r.doc_id, r.line_no) for r in repeated_lines(docs).collect()} == {(2, 0), (2, 1), (2, 3)}
+    cleaned = {row.doc_id: row.text for row in remove_repeated_lines(spark, docs, "").collect()}
+    assert cleaned == {1: text, 2: "All rights reserved.\n}\n\nall rights left"}
+
+
 def test_stages_keep_columns_and_first_copies(spark, odd_docs):
     cleaned = remove_repeated_lines(spark, odd_docs, "")
     assert cleaned.schema.names == odd_docs.schema.names

@@ -1,5 +1,6 @@
 """Near-duplicate groups, repeated lines and components against brute force."""
 
+import random
 import re
 from itertools import combinations
 
@@ -63,6 +64,35 @@ def one_edit(a, b):
     return len(b) == len(a) + 1 and any(b[:i] + b[i + 1 :] == a for i in range(len(b)))
 
 
+def word_edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(last + (x != y), row[j] + 1, row[j - 1] + 1)
+    return row[-1]
+
+
+@pytest.mark.parametrize("ending", ["", "e", "x"])
+def test_long_lines_with_several_edits(spark, ending):
+    """Words are replaced, added and left out all over; the last letters decide how lines are cut."""
+    random_, lines = random.Random(5), []
+    for k in range(60):
+        if k % 6 == 0:
+            base = [word + ending for word in prose(100 + k, random_.randint(24, 110)).split()]
+        copy = list(base)
+        for n in range(random_.randint(0, len(base) // 8) if k % 6 else 0):
+            at = random_.randrange(len(copy))
+            copy[at : at + random_.randint(0, 1)] = [f"new{k}x{n}{ending}"] * random_.randint(0, 1)
+        lines.append(copy)
+    expected = {
+        k for k, x in enumerate(lines) if any(word_edits(x, y) <= max(1, min(len(x), len(y)) // 12) for y in lines[:k])
+    }
+    docs = spark.createDataFrame([(k, " ".join(line)) for k, line in enumerate(lines)], "doc_id long, text string")
+    found = repeated_lines(docs).collect()
+    assert {r.doc_id for r in found} == expected and len(found) == len(expected) and 20 < len(expected) < 50
+
+
 def test_repeated_lines_of_odd_texts(odd_docs, odd_texts):
     lines = [
         (i, k, re.split(r"[ \t\x0b\f\r]+", line.lower().strip(" \t\x0b\f\r")))

@@ -32,8 +32,6 @@ RADIUS = 19
 #: Items sent to a task at once; larger benchmarks are searched block after block.
 BLOCK_ITEMS = 20_000
 
-_BETWEEN = np.ones(256, bool)
-_BETWEEN[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
 _BITS = np.arange(64, dtype=np.uint64)
 #: Sizes of the RADIUS + 1 blocks of a fingerprint, which cover its 64 bits.
 _BLOCKS = [len(part) for part in np.array_split(_BITS, RADIUS + 1)]
@@ -42,7 +40,7 @@ _BLOCKS = [len(part) for part in np.array_split(_BITS, RADIUS + 1)]
 def word_shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Shingle hashes of the texts' letters and digits in lower case, their bounds, and the words of each text."""
     folded = texts.folded()
-    words = folded.words(_BETWEEN)
+    words = folded.plain_words()
     shingles, bounds = shingle_hashes(folded.span_hashes(words.starts, words.ends), words.bounds, SHINGLE_WORDS)
     return shingles, bounds, np.diff(words.bounds)
 

@@ -27,9 +27,6 @@ WINDOW_PAIRS = 2
 BAND = 6
 MIN_COVERAGE = 0.8
 
-_BETWEEN = np.ones(256, bool)
-_BETWEEN[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
-
 
 def default_templates() -> list[tuple[str, str]]:
     """(license, text) of the notices that come with the library."""
@@ -104,7 +101,7 @@ class TemplateIndex:
 
 def word_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all words, the (start, end) bytes of each, and the texts' bounds among them."""
-    words = texts.words(_BETWEEN)
+    words = texts.plain_words()
     return texts.span_hashes(words.starts, words.ends), np.column_stack([words.starts, words.ends]), words.bounds
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,9 @@ CHUNK_BYTES = 4 << 20
 #: Byte values of white space.
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Byte values of ASCII signs other than letters and digits.
+_ASCII_SIGNS = np.ones(256, bool)
+_ASCII_SIGNS[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -48,6 +53,12 @@ def _power_table(base: int, n: int) -> np.ndarray:
     return _powers[base][:n]
 
 
+@cache
+def _signs() -> np.ndarray:
+    """Whether each code point is punctuation, a symbol, a space or a control or format character."""
+    return np.array([(kind := category(chr(c)))[0] in "PSZ" or kind in ("Cc", "Cf") for c in range(0x110000)])
+
+
 @dataclass
 class Texts:
     """UTF-8 bytes of consecutive texts; text i is data[bounds[i]:bounds[i + 1]]."""
@@ -76,7 +87,24 @@ class Texts:
 
     def words(self, between: np.ndarray = SPACE) -> Words:
         """Every word of every text, in order; between marks the byte values that separate words."""
-        inside = ~between[self.data]
+        return self._runs(~between[self.data])
+
+    def plain_words(self) -> Words:
+        """Every run of letters and digits of every text, whatever the script; all other signs separate words."""
+        inside = ~_ASCII_SIGNS[self.data]
+        leads = np.flatnonzero(self.data >= 0xC0)
+        if len(leads):
+            sizes = 2 + (self.data[leads] >= 0xE0) + (self.data[leads] >= 0xF0)
+            points = self.data[leads].astype(np.int64) & (0x7F >> sizes)
+            for k in range(1, 4):
+                more = sizes > k
+                points[more] = points[more] << 6 | self.data[leads[more] + k] & 0x3F
+            signs = _signs()[points]
+            for k in range(4):
+                inside[leads[signs & (sizes > k)] + k] = False
+        return self._runs(inside)
+
+    def _runs(self, inside: np.ndarray) -> Words:
         first, last = inside.copy(), inside.copy()
         first[1:] &= ~inside[:-1]
         last[:-1] &= ~inside[1:]

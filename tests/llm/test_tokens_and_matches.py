@@ -74,6 +74,16 @@ def test_documents_shorter_than_the_item(spark):
     assert found == {1: (round(53 / 55, 6), 0, 57), 2: (round(51 / 55, 6), 0, 55)}
 
 
+def test_signs_beyond_ascii_separate_words(spark):
+    words = prose(53, 40).split()
+    item = " ".join([*words[:20], "it's", *words[20:]]) + " naïve - 東京 end"
+    text = item.replace("'", "\u2019").replace(" - ", "\u2014").replace(" ", "\u00a0", 9) + "\U0001f600"
+    docs = spark.createDataFrame([(1, text), (2, "\u201cReleased\u00a0under the MIT License\u201d")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert [(r.doc_id, r.similarity) for r in benchmark_passages(docs, benchmark).collect()] == [(1, 1.0)]
+    assert [tuple(r) for r in find_licenses(docs).collect()] == [(2, "mit", 1.0, 1, 30)]
+
+
 def test_license_notices(spark, odd_docs, no_docs):
     notice = "Licensed under the Apache License, Version 2.0."
     text = f"Ünï {prose(70, 30)}\n{notice}\n{prose(71, 30)} all rights\nRESERVED"

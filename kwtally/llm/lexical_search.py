@@ -25,18 +25,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kwtally.llm.word_arrays import Texts, text_chunks
+from kwtally.llm.word_arrays import Texts, mix, text_chunks
 from kwtally.llm.written import write_through
 from kwtally.session import scratch_path
 
-TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _BETWEEN = np.ones(256, bool)
 _BETWEEN[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
 
 #: Percent of the normaliser that follows a document's length.
 LENGTH_PERCENT = 90
-#: Documents of one stratum that share an index row; bounds the memory that a row takes.
+#: Documents of one stratum that share an index row, about; bounds the memory that a row takes.
 ROW_DOCS = 2_048
+#: Lengths that differ by less than a fiftieth are counted together when strata are sized.
+CLASSES_PER_DOUBLING = 32
 #: Items searched for at once; more are searched block after block.
 BLOCK_ITEMS = 5_000
 
@@ -60,18 +61,47 @@ def term_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return lowered.span_hashes(words.starts, words.ends), words.bounds
 
 
+def _length_classes(n_terms: np.ndarray) -> np.ndarray:
+    return (CLASSES_PER_DOUBLING * np.log2(np.maximum(n_terms, 1))).astype(np.int64)
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents and terms of each length class."""
+    found = np.zeros((2, 64 * CLASSES_PER_DOUBLING), np.int64)
+    for batch in batches:
+        for _, texts in text_chunks(batch.column("text")):
+            n_terms = np.diff(texts.words(_BETWEEN).bounds)
+            np.add.at(found, (slice(None), _length_classes(n_terms)), np.stack([n_terms > 0, n_terms]))
+    used = np.flatnonzero(found[0])
+    yield pa.record_batch({"class": pa.array(used), "n_docs": pa.array(found[0][used]), "n_terms": pa.array(found[1][used])})
+
+
+def _deal(n_docs: int, n_terms: int, class_parts: np.ndarray):
+    """Adds to each document its normaliser and the part of the stratum that it goes to."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            length = np.concatenate([np.zeros(0, np.int64), *(np.diff(t.words(_BETWEEN).bounds) for _, t in text_chunks(batch.column("text")))])
+            doc_ids = batch.column("doc_id").to_numpy()
+            normaliser = 100 - LENGTH_PERCENT + (LENGTH_PERCENT * length * n_docs) // n_terms
+            # A common length fills many parts, so that it is no single group.
+            part = mix(doc_ids.astype(np.uint64)) % class_parts[_length_classes(length)]
+            dealt = {"doc_id": batch.column("doc_id"), "text": batch.column("text"), "normaliser": normaliser, "part": part.astype(np.int64)}
+            yield pa.record_batch({k: pa.array(v) if isinstance(v, np.ndarray) else v for k, v in dealt.items()}).filter(pa.array(length > 0))
+
+    return run
+
+
 def _index_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, texts in text_chunks(batch.column("text")):
-            doc_ids = batch.column("doc_id")[rows.start : rows.stop].to_numpy()
-            normalisers = batch.column("normaliser")[rows.start : rows.stop].to_numpy()
+            doc_ids, normalisers, parts = (batch.column(c)[rows.start : rows.stop].to_numpy() for c in ("doc_id", "normaliser", "part"))
             hashes, bounds = term_hashes(texts)
             terms, term = np.unique(hashes, return_inverse=True)
             owners = np.repeat(np.arange(len(doc_ids)), np.diff(bounds))
             held, occurrences = np.unique(term * len(doc_ids) + owners, return_counts=True)
             term, owner = np.divmod(held, len(doc_ids))
-            changes = np.flatnonzero(np.diff(normalisers)) + 1
-            starts = [k for a, b in zip([0, *changes], [*changes, len(doc_ids)], strict=True) for k in range(a, b, ROW_DOCS)]
+            starts = [0, *(np.flatnonzero(np.diff(normalisers) | np.diff(parts)) + 1)]
             part = np.searchsorted(starts, owner, "right") - 1
             order = np.lexsort((owner, -occurrences, term, part))
             part, term, owner, occurrences = part[order], term[order], owner[order], occurrences[order]
@@ -81,7 +111,7 @@ def _index_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 t, n = term[a:b], occurrences[a:b]
                 runs = np.flatnonzero(np.concatenate([[True], (t[1:] != t[:-1]) | (n[1:] != n[:-1])])[: len(t)])
                 sizes = np.diff([*runs, len(t)])
-                arrays = (terms[t[runs]], n[runs].astype("<u4"), sizes.astype("<u4"), (owner[a:b] - first).astype("<u2"))
+                arrays = (terms[t[runs]], n[runs].astype("<u4"), sizes.astype("<u4"), (owner[a:b] - first).astype("<u4"))
                 found.append((int(normalisers[first]), doc_ids[first:last], *(x.tobytes() for x in arrays)))
             names = [column.split()[0] for column in _INDEX_SCHEMA.split(", ")]
             yield pa.record_batch({name: pa.array(list(values)) for name, values in zip(names, zip(*found, strict=True), strict=True)})
@@ -92,14 +122,15 @@ def index_documents(docs: DataFrame) -> LexicalIndex:
 
     doc_id must not be null; rows that repeat one are documents of their own.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("n_terms", F.regexp_count("text", F.lit(TERM)).cast("long"))
-    docs = docs.filter("n_terms > 0")
-    n_docs, n_terms = docs.agg(F.count("*"), F.coalesce(F.sum("n_terms"), F.lit(1))).first()
-    normaliser = F.expr(f"100 - {LENGTH_PERCENT} + (({LENGTH_PERCENT} * n_terms * {n_docs}L) div {n_terms}L)")
-    # A range may end within a stratum, so that a common length is no single group.
-    placed = docs.select("doc_id", normaliser.alias("normaliser"), "text").repartitionByRange("normaliser", "doc_id")
-    rows = placed.sortWithinPartitions("normaliser").mapInArrow(_index_rows, _INDEX_SCHEMA)
-    return LexicalIndex(write_through(rows, "lexical-index"), n_docs)
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    counted = docs.select("text").mapInArrow(_count_terms, "class long, n_docs long, n_terms long")
+    counted = counted.groupBy("class").agg(F.sum("n_docs").alias("n_docs"), F.sum("n_terms").alias("n_terms")).toPandas()
+    n_docs, n_terms = int(counted["n_docs"].sum()), int(counted["n_terms"].sum())
+    class_parts = np.ones(64 * CLASSES_PER_DOUBLING, np.uint64)
+    class_parts[counted["class"].to_numpy(np.int64)] += counted["n_docs"].to_numpy(np.uint64) // np.uint64(ROW_DOCS)
+    dealt = docs.mapInArrow(_deal(n_docs, max(n_terms, 1), class_parts), "doc_id long, text string, normaliser long, part long")
+    placed = dealt.repartition("normaliser", "part").sortWithinPartitions("normaliser", "part")
+    return LexicalIndex(write_through(placed.mapInArrow(_index_rows, _INDEX_SCHEMA), "lexical-index"), n_docs)
 
 
 class _Stratum:
@@ -113,7 +144,7 @@ class _Stratum:
         self.term, self.sizes = at[runs], np.frombuffer(row["sizes"], "<u4").astype(np.int64)
         self.ends = np.cumsum(self.sizes)[runs]
         self.sizes = self.sizes[runs]
-        self._places = np.frombuffer(row["places"], "<u2")
+        self._places = np.frombuffer(row["places"], "<u4")
         n = np.frombuffer(row["occurrences"], "<u4")[runs].astype(np.int64)
         self.impacts = (1_000_000_000 * n) // (1_000 * n + 8 * row["normaliser"])
 

@@ -6,7 +6,9 @@ import re
 from collections import Counter
 
 from kwtally.llm import lexical_search
-from kwtally.llm.lexical_search import TERM, index_documents, search
+from kwtally.llm.lexical_search import index_documents, search
+
+TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def terms_of(text):
@@ -50,7 +52,7 @@ def test_equals_scores_of_all_pairs(spark, monkeypatch):
     # More blocks, and index rows that cut through the strata, change nothing.
     monkeypatch.setattr(lexical_search, "BLOCK_ITEMS", 7)
     monkeypatch.setattr(lexical_search, "ROW_DOCS", 16)
-    assert {tuple(row) for row in search(index, asked).collect()} == expected
+    assert {tuple(row) for row in search(index_documents(docs), asked).collect()} == expected
 
 
 def test_odd_and_empty_tables(spark, odd_docs, odd_texts, no_docs):

@@ -3,13 +3,17 @@
     python -m kwtally dominance  CORPUS REPORT [--profiles PATH] [--keywords w1,w2,...]
     python -m kwtally ranking    CORPUS REPORT [--profiles PATH] [--keywords ...]
     python -m kwtally both       CORPUS REPORT_A REPORT_B [--keywords ...]
+    python -m kwtally directory  DIRECTORY REPORT_A REPORT_B [--keywords ...]
     python -m kwtally profiles   CORPUS PROFILES [--keywords ...]
+    python -m kwtally both-from-profiles      PROFILES REPORT_A REPORT_B
     python -m kwtally dominance-from-profiles SAVED REPORT
     python -m kwtally ranking-from-profiles   SAVED REPORT
 
-CORPUS is a Parquet dataset of landed corpus lines and SAVED one of saved
-profile lines. Report paths must not exist yet; saving profiles again adds a
-new version that readers take instead of the earlier ones.
+CORPUS is a Parquet dataset of landed corpus lines, DIRECTORY a folder of text
+files that are each named after their entity, and PROFILES what the job
+``profiles`` saved. SAVED is the same, or a Parquet dataset of saved profile
+lines from several runs. Report paths must not exist yet; saving profiles again
+replaces the earlier ones, which stay beside them under another name.
 The session comes from spark-submit or the environment; intermediate data
 goes under its spark.checkpoint.dir.
 """
@@ -33,11 +37,13 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("report")
         p.add_argument("--profiles")
         p.add_argument("--keywords", default=",".join(DEFAULT_KEYWORDS))
-    p = sub.add_parser("both")
-    p.add_argument("corpus")
-    p.add_argument("report_a")
-    p.add_argument("report_b")
-    p.add_argument("--keywords", default=",".join(DEFAULT_KEYWORDS))
+    for name, source in (("both", "corpus"), ("directory", "directory"), ("both-from-profiles", "profiles")):
+        p = sub.add_parser(name)
+        p.add_argument(source)
+        p.add_argument("report_a")
+        p.add_argument("report_b")
+        if source != "profiles":
+            p.add_argument("--keywords", default=",".join(DEFAULT_KEYWORDS))
     p = sub.add_parser("profiles")
     p.add_argument("corpus")
     p.add_argument("profiles")
@@ -56,6 +62,10 @@ def main(argv: list[str] | None = None) -> None:
         corpus.ranking_report_job(spark, args.corpus, args.report, args.profiles, keywords)
     elif args.job == "both":
         corpus.both_reports_job(spark, args.corpus, args.report_a, args.report_b, keywords)
+    elif args.job == "directory":
+        corpus.text_directory_reports_job(spark, args.directory, args.report_a, args.report_b, keywords)
+    elif args.job == "both-from-profiles":
+        saved.reports_from_profiles_job(spark, args.profiles, args.report_a, args.report_b)
     elif args.job == "profiles":
         corpus.build_profiles_job(spark, args.corpus, args.profiles, keywords)
     elif args.job == "dominance-from-profiles":

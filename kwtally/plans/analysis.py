@@ -37,8 +37,6 @@ VERSION = ("file_path", "batch_id")
 
 # Quantiles of tokens per line that size partitions and expose long lines.
 LINE_QUANTILES = (0.5, 0.9, 0.99, 0.999)
-# Rank error of the quantile sketch: 1 / accuracy of the number of lines.
-QUANTILE_ACCURACY = 10_000
 # Tokens listed by approx_top_words and top_words_per_entity.
 TOP_WORDS = 100
 TOP_WORDS_PER_ENTITY = 10
@@ -203,22 +201,26 @@ def approx_top_words(corpus: DataFrame, k: int = TOP_WORDS) -> DataFrame:
 
 
 def line_token_quantiles(corpus: DataFrame) -> DataFrame:
-    """Approximate quantiles of tokens per line, plus the exact longest line.
+    """Quantiles of tokens per line, and the longest line: q, tokens.
 
-    Each line's token count is taken right after repeat removal, so the
-    filter to the newest versions joins (path, batch, count) rows, not text.
+    Lines are reduced to a digest and their number of tokens before repeats are
+    removed, then to a histogram per file version. Versions are chosen and
+    quantiles taken among histogram rows, of which there are few.
     """
-    counted = distinct_top_level_lines(corpus).select(*VERSION, token_count(normalize(F.col("text"))).alias("tokens"))
-    lines = keep_latest(counted, top_level_lines(corpus)).select("tokens")
-    qs = list(LINE_QUANTILES)
-    summary = lines.agg(
-        F.percentile_approx("tokens", qs, QUANTILE_ACCURACY).alias("values"), F.max("tokens").alias("longest")
+    line = [c for c in corpus.columns if c != "text"]
+    counted = top_level_lines(corpus).select(
+        *line, F.sha2("text", 256).alias("text_digest"), token_count(normalize(F.col("text"))).alias("tokens")
     )
-    pairs = F.arrays_zip(
-        F.array(*[F.lit(q) for q in qs], F.lit(1.0)).alias("q"),
-        F.concat(F.col("values"), F.array(F.col("longest"))).alias("tokens"),
-    )
-    return summary.select(F.inline(pairs)).select(F.col("q").cast("double"), F.col("tokens").cast("bigint"))
+    histogram = counted.dropDuplicates().groupBy(*VERSION, "tokens").agg(F.count(F.lit(1)).alias("n_lines"))
+    newest = F.max("batch_id").over(Window.partitionBy("file_path"))
+    current = histogram.withColumn("newest", newest).where(F.col("batch_id") == F.col("newest"))
+    lengths = current.groupBy("tokens").agg(F.sum("n_lines").alias("n_lines"))
+    # One row per distinct length; their running sum gives the rank of each length's last line.
+    upto = F.sum("n_lines").over(Window.orderBy("tokens")).alias("upto")
+    ranked = lengths.select("tokens", upto, F.sum("n_lines").over(Window.partitionBy()).alias("total"))
+    wanted = ranked.withColumn("q", F.explode(F.array(*[F.lit(q) for q in (*LINE_QUANTILES, 1.0)])))
+    reached = wanted.where(F.col("upto") >= F.col("q") * F.col("total"))
+    return reached.groupBy("q").agg(F.min("tokens").cast("bigint").alias("tokens")).orderBy("q")
 
 
 # ---------------------------------------------------------------------------

@@ -4,15 +4,14 @@ Report A (dominance): for each keyword, the number of entities in which it is
 the most frequent keyword. Report B (ranking groups): the entities that rank
 the keywords in the same order.
 
-The count stage is shaped for a corpus where one file may hold a large share
-of all lines:
+The count stage reads the corpus once and is shaped for one where a file may
+hold a large share of all lines:
 
-1. Exact repeats are removed with one shuffle that hashes every column, so a
-   large file spreads over all tasks.
-2. Lines are normalized, tokenized and filtered in the same stage, and hits
-   are counted per file version with a map-side combine.
-3. Only then is each path's latest version kept, by joining two small
-   aggregates, so no line-level row ever waits on a join with a hot key.
+1. Each line is reduced to its keyword hits and a digest of its text, and all
+   lines of a file version without hits to one row. Only that is shuffled, to
+   remove exact repeats.
+2. Hits are counted per file version with a map-side combine.
+3. Only then is each path's latest version chosen, among the counts.
 
 Every ``*_query(spark, tables_dir)`` function reads a tables folder and
 returns the result as a DataFrame; the ``*_job`` functions also write the
@@ -40,12 +39,12 @@ from kwtally.operators.ranking import (
     sort_report,
 )
 from kwtally.operators.tokens import filter_keywords, keyword_hits, normalize_text, tokenize
+from kwtally.operators.versions import count_versions, hit_lines, newest_version_counts
 from kwtally.session import materialize, path_exists, scratch_path
 from kwtally.sources.corpus import (
     current_lines,
-    distinct_top_level_lines,
-    keep_latest,
     read_corpus_lines,
+    read_text_files,
     scan_text_lines,
     tag_file_entity,
     top_level_lines,
@@ -70,11 +69,8 @@ from kwtally.sources.tables import CORPUS_LINES_SCHEMA
 
 def corpus_keyword_counts(corpus: DataFrame, keywords: Iterable[str] = DEFAULT_KEYWORDS) -> DataFrame:
     """Keyword hits per entity and keyword over the current lines: entity, keyword, n."""
-    words = checked_keywords(keywords)
-    lines = distinct_top_level_lines(corpus).select("file_path", "batch_id", "text")
-    per_version = keyword_counts(keyword_hits(lines, words), by=("file_path", "batch_id"))
-    current = keep_latest(per_version, top_level_lines(corpus))
-    return current.select(F.col("file_path").alias("entity"), "keyword", "n")
+    lines = hit_lines(top_level_lines(corpus), keywords).dropDuplicates()
+    return newest_version_counts(count_versions(lines)).drop("batch_id")
 
 
 def dominance_report(counts: DataFrame) -> DataFrame:
@@ -116,10 +112,9 @@ def build_profiles_job(
 ) -> DataFrame:
     """First stage alone: counts hits per entity and saves them as profile lines.
 
-    A new version at profiles_path supersedes any earlier copy for readers,
-    which is kept rather than deleted. Entities whose names hold a
-    tab, CR or LF go to the quarantine output beside it. Returns the profiles:
-    entity, counts and the saved line.
+    The lines replace any earlier copy at profiles_path, which is kept beside
+    it. Entities whose names hold a tab, CR or LF go to the quarantine output.
+    Returns the profiles: entity, counts and the saved line.
     """
     check_profile_keywords(checked_keywords(keywords))
     counts = materialize(corpus_keyword_counts(read_corpus(spark, corpus_path), keywords))
@@ -138,8 +133,8 @@ def dominance_report_job(
     """Report A run: saves profiles, then writes the report as one sorted file.
 
     Fails before writing anything when report_path exists. Profiles go to
-    profiles_path (default: beside the report) as a new version that
-    supersedes any earlier copy.
+    profiles_path (default: beside the report), in the place of any earlier
+    copy.
     """
     check_profile_keywords(checked_keywords(keywords))
     _refuse_existing(spark, report_path)
@@ -172,6 +167,22 @@ def ranking_report_job(
     return report
 
 
+def write_both_reports(counts: DataFrame, report_a_path: str, report_b_path: str) -> DataFrame:
+    """Writes both reports from keyword counts and returns their lines: report, key, value.
+
+    counts is read several times, so it should be saved or cheap. Report B
+    groups whose names hold a delimiter are in the returned rows but go to the
+    quarantine output instead of the file.
+    """
+    a_lines = report_a_lines(dominance_report(counts))
+    b_report = ranking_report(counts)
+    write_report(a_lines, report_a_path)
+    write_ranking_report(b_report, report_b_path)
+    return a_lines.select(F.lit("A").alias("report"), "key", "value").unionByName(
+        report_b_lines(b_report).select(F.lit("B").alias("report"), "key", "value")
+    )
+
+
 def both_reports_job(
     spark: SparkSession,
     corpus_path: str,
@@ -182,19 +193,29 @@ def both_reports_job(
     """Both reports from one read of the corpus, as their written lines.
 
     The counts are computed once and saved to the checkpoint folder; both
-    reports are built from that copy. Returns report ('A' or 'B'), key, value
-    for every report row; Report B groups whose names hold a delimiter are in
-    the returned rows but go to the quarantine output instead of the file.
+    reports are built from that copy, as write_both_reports describes.
     """
     _refuse_existing(spark, report_a_path, report_b_path, quarantine_path(report_b_path))
     counts = materialize(corpus_keyword_counts(read_corpus(spark, corpus_path), keywords))
-    a_lines = report_a_lines(dominance_report(counts))
-    b_report = ranking_report(counts)
-    write_report(a_lines, report_a_path)
-    write_ranking_report(b_report, report_b_path)
-    return a_lines.select(F.lit("A").alias("report"), "key", "value").unionByName(
-        report_b_lines(b_report).select(F.lit("B").alias("report"), "key", "value")
-    )
+    return write_both_reports(counts, report_a_path, report_b_path)
+
+
+def text_directory_reports_job(
+    spark: SparkSession,
+    directory: str,
+    report_a_path: str,
+    report_b_path: str,
+    keywords: Iterable[str] = DEFAULT_KEYWORDS,
+) -> DataFrame:
+    """Both reports from a directory of text files, each named after its entity.
+
+    read_text_files says which files count. The files are read once. Returns
+    the lines of both reports, as write_both_reports does. Fails before
+    writing anything when an output exists.
+    """
+    _refuse_existing(spark, report_a_path, report_b_path, quarantine_path(report_b_path))
+    counts = materialize(keyword_counts(keyword_hits(read_text_files(spark, directory), keywords)))
+    return write_both_reports(counts, report_a_path, report_b_path)
 
 
 # ---------------------------------------------------------------------------

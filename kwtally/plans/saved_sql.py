@@ -6,6 +6,8 @@ the line format's rules directly with list functions.
 
 from __future__ import annotations
 
+from kwtally.plans.corpus_sql import CURRENT_LINES_CTE
+
 # Every saved line with its entries and its first fault (null when readable).
 PARSED_LINES_CTE = """
 split_lines AS (
@@ -74,3 +76,12 @@ SELECT entity, run_id, previous_run_id, signature, previous_signature FROM (
          lag(signature) OVER (PARTITION BY entity ORDER BY run_id) AS previous_signature
   FROM signatures)
 WHERE previous_run_id IS NOT NULL AND signature <> previous_signature"""
+
+# Both reports of the entities whose names a profile line can hold.
+TWO_STAGE_REPORTS_SQL = f"""WITH {CURRENT_LINES_CTE},
+saved AS (SELECT * FROM ranked WHERE NOT regexp_matches(entity, '[\\t\\r\\n]'))
+SELECT 'A' AS report, keyword AS key, CAST(count(*) AS VARCHAR) AS value FROM saved WHERE rank = 1 GROUP BY keyword
+UNION ALL
+SELECT 'B' AS report, signature AS key, string_agg(entity || ';', '' ORDER BY entity) AS value
+FROM (SELECT entity, string_agg(rank || '.' || keyword || ';', '' ORDER BY rank) AS signature FROM saved GROUP BY entity)
+GROUP BY signature"""

@@ -1,16 +1,14 @@
 """A saved per-entity keyword-count table kept current as upload batches land.
 
-Batches are merged one at a time into a VersionCountStore keyed by entity,
-version and keyword. A file delivered again replaces all earlier rows of its
-entity; an entity whose new version has no hits loses its rows; a batch
-applied late or out of order never brings back older counts, because the
-store keeps the newest version of every entity, hits or not. Each batch
-reads only its own rows of the corpus, and the store rewrites only the entity
-buckets the batch touches.
-
-Applied batches are recorded after their merge. Merges replace rows rather
-than add to them, so a batch whose merge ran but whose record was lost to a
-stop is simply merged again on the rerun, with the same result.
+A refresh finds the batches that have rows it has not counted yet, counts all of
+them in one job and appends the counts to a CountLog. A file delivered again
+replaces all earlier rows of its entity; an entity whose newest version has no
+hits has no rows; a batch applied late or out of order never brings back older
+counts, because the reader takes each entity's newest version.
+
+A batch is recorded with its number of rows once its counts are saved. Rows that
+land in it later change that number, so the next refresh counts it again. A
+refresh that stopped before the record is simply repeated, with the same result.
 """
 
 from __future__ import annotations
@@ -21,66 +19,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kwtally.functions.text import DEFAULT_KEYWORDS
-from kwtally.operators.sizing import distinct_rows
-from kwtally.session import path_exists, scratch_path
+from kwtally.operators.versions import count_versions, hit_lines
+from kwtally.session import materialize, path_exists, scratch_path
 from kwtally.sources.corpus import read_corpus_lines, top_level_lines
-from kwtally.sources.count_store import VersionCountStore, count_versions
-from kwtally.streaming.counts import version_hit_rows
+from kwtally.sources.count_log import CountLog
+
+APPLIED_SCHEMA = "batch_id bigint, n_rows bigint"
 
 
 class ProfileStore:
     """The saved count table and the record of applied batches, under one folder."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keywords: Iterable[str] = DEFAULT_KEYWORDS,
-        buckets: int | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, keywords: Iterable[str] = DEFAULT_KEYWORDS):
         self.spark = spark
-        self.path = path.rstrip("/")
-        self.store = VersionCountStore(spark, f"{self.path}/store", buckets)
+        self.log = CountLog(spark, f"{path.rstrip('/')}/counts")
+        self.applied_path = f"{path.rstrip('/')}/applied"
         self.keywords = list(keywords)
 
-    def _applied_path(self) -> str:
-        return f"{self.path}/applied"
-
-    def applied_batches(self) -> set[int]:
-        """Batches already merged; one row per batch, so small."""
-        if not path_exists(self.spark, self._applied_path()):
-            return set()
-        rows = self.spark.read.schema("batch_id bigint").parquet(self._applied_path()).distinct().collect()
-        return {r["batch_id"] for r in rows}
-
-    def apply_batch(self, corpus: DataFrame, batch_id: int) -> bool:
-        """Merges one upload batch; returns False when it was applied before."""
-        if batch_id in self.applied_batches():
+    def pending_batches(self, corpus: DataFrame) -> DataFrame:
+        """Batches with rows that no refresh has counted: batch_id, n_rows."""
+        landed = corpus.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_rows"))
+        if not path_exists(self.spark, self.applied_path):
+            return landed
+        applied = self.spark.read.schema(APPLIED_SCHEMA).parquet(self.applied_path)
+        return landed.join(applied.distinct(), ["batch_id", "n_rows"], "left_anti")
+
+    def refresh(self, corpus: DataFrame) -> bool:
+        """Counts every pending batch of the corpus; returns False when there is none."""
+        pending = materialize(self.pending_batches(corpus))
+        if pending.isEmpty():
             return False
-        lines = distinct_rows(top_level_lines(corpus).where(F.col("batch_id") == batch_id))
-        self.store.upsert(count_versions(version_hit_rows(lines, self.keywords)))
-        self.spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(
-            self._applied_path()
-        )
+        lines = hit_lines(top_level_lines(corpus).join(pending.select("batch_id"), "batch_id", "left_semi"), self.keywords)
+        self.log.append(count_versions(lines.dropDuplicates()))
+        pending.write.mode("append").parquet(self.applied_path)
         return True
 
-    def apply_all(self, corpus: DataFrame) -> DataFrame:
-        """Applies every batch of the corpus in ascending batch_id and returns the table.
-
-        Batch ids are one row per upload batch, so they are read to the driver
-        to apply the batches in order, as they would arrive.
-        """
-        batches = sorted(r["batch_id"] for r in corpus.select("batch_id").distinct().collect())
-        for batch_id in batches:
-            self.apply_batch(corpus, batch_id)
-        return self.counts()
-
     def counts(self) -> DataFrame:
         """The saved table: entity, keyword, n, batch_id of the version counted."""
-        return self.store.counts_with_version()
+        return self.log.counts_with_version()
 
 
 def refresh_profiles_upsert_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every batch applied to a fresh store: entity, keyword, n, batch_id."""
     store = ProfileStore(spark, scratch_path(spark, "profile_store"))
-    return store.apply_all(read_corpus_lines(spark, tables_dir))
+    store.refresh(read_corpus_lines(spark, tables_dir))
+    return store.counts()

@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
-    A session that names none gets one in its warehouse folder, which driver
-    and executors share as well.
+    A local session that names none gets one in its warehouse folder. On a
+    cluster that would be a folder of one machine, so the setting is required.
     """
     context = spark.sparkContext
     if not context.getCheckpointDir():
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root and not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         context.setCheckpointDir(root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
     return context.getCheckpointDir().rstrip("/")
 
@@ -41,40 +43,36 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when something exists at path, on whatever file system it names."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def child_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly under path; empty when path does not exist."""
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when something exists at path, on whatever file system it names."""
     hadoop_path, fs = _fs(spark, path)
-    if not fs.exists(hadoop_path):
-        return []
-    return sorted(status.getPath().getName() for status in fs.listStatus(hadoop_path))
+    return bool(fs.exists(hadoop_path))
 
 
-def new_version_path(path: str, prefix: str = "v") -> str:
-    """A fresh child of path whose name sorts after every earlier one.
+def add_marker(spark: SparkSession, path: str) -> None:
+    """Creates an empty file, by which a writer can tell its own folders from others."""
+    hadoop_path, fs = _fs(spark, path)
+    fs.create(hadoop_path, False).close()
 
-    Outputs that replace an earlier copy write a new version beside it rather
-    than deleting it; readers take the newest complete version.
-    """
-    return f"{path.rstrip('/')}/{prefix}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
+def put_in_place(spark: SparkSession, written: str, path: str) -> None:
+    """Makes the complete folder written stand at path.
 
-def newest_complete_version(spark: SparkSession, path: str, prefix: str = "v") -> str | None:
-    """The newest child written by new_version_path whose write completed."""
-    for name in reversed(child_names(spark, path)):
-        if name.startswith(f"{prefix}-") and path_exists(spark, f"{path.rstrip('/')}/{name}/_SUCCESS"):
-            return f"{path.rstrip('/')}/{name}"
-    return None
+    What stood there is kept under a name of its own beside it. Readers find
+    either the whole earlier folder or the whole new one, but for the moment
+    between two renames.
+    """
+    source, fs = _fs(spark, written)
+    target, _ = _fs(spark, path)
+    if fs.exists(target):
+        kept, _ = _fs(spark, f"{path.rstrip('/')}_replaced-{time.time_ns()}")
+        if not fs.rename(target, kept):
+            raise OSError(f"cannot set aside the earlier {path}")
+    if not fs.rename(source, target):
+        raise OSError(f"cannot put {written} in the place of {path}")

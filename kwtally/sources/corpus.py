@@ -110,24 +110,20 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Reads a directory of text files, one row per line: entity and text.
 
     This is the original layout of a corpus: one file per entity, named after
-    it. Only files directly in the directory are read: hidden files (names
-    starting with ``_`` or ``.``) and every subfolder are skipped, even one
-    named like a partition (``key=value``). ``.gz`` files are decompressed;
-    the entity keeps the file's full name. File names come URL-encoded from
-    the file listing, so ``+`` is protected before decoding to keep ``a+b``
-    apart from ``a b``.
+    it. Only files directly in the directory count: hidden files (names
+    starting with ``_`` or ``.``) and all subfolders are left out. ``.gz`` files
+    are decompressed; the entity keeps the file's full name. Large plain files
+    are read by several tasks.
     """
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    # One directory listing: the names of the files to read, not their content.
-    files = [
-        status.getPath().toString()
-        for status in fs.listStatus(root)
-        if status.isFile() and not status.getPath().getName().startswith(("_", "."))
-    ]
-    if not files:
-        return spark.createDataFrame([], "entity string, text string")
-    raw = spark.read.text(files)
+    depth = fs.makeQualified(root).toUri().getRawPath().rstrip("/").count("/") + 1
+    raw = spark.read.option("recursiveFileLookup", "true").text(path)
+    # The path without scheme and host; the names in it are URL-encoded, so a slash is always a folder.
+    place = F.regexp_replace(F.col("_metadata.file_path"), "^[^/]+:(//[^/]*)?", "")
+    top = raw.where(F.length(place) - F.length(F.replace(place, F.lit("/"), F.lit(""))) == depth)
+    # '+' is itself in encoded names, while decoding would take it for a space.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return raw.select(name.alias("entity"), F.col("value").alias("text"))
+    # The reader drops a file's own byte-order mark. One at the start of a later line belongs to its first word.
+    text = F.when(F.startswith("value", F.lit("\ufeff")), F.concat(F.lit(" "), "value")).otherwise(F.col("value"))
+    return top.select(name.alias("entity"), text.alias("text"))

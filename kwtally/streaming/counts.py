@@ -1,33 +1,28 @@
 """Keyword counts, both reports and the profile sink, kept current from a stream.
 
-Corpus lines are read as a stream in any order. Rows of nested or hidden
-paths are ignored, and a row identical in all columns to an earlier one is
-dropped by Spark's streaming deduplication. Each line then yields its keyword
-hits plus one version marker, and a streaming aggregation keeps, in the
-checkpoint's state store, the running count of every (entity, file version,
-keyword). The marker counts make every version known, hits or not.
-
-Each micro-batch hands the changed counts, as absolute values, to a
-VersionCountStore that upserts them into hash buckets of entities: only the
-buckets a micro-batch touches are rewritten, and a replayed micro-batch
-writes the same values again, so nothing is counted twice. The store keeps
-two keyed outputs current:
-
-* ``counts``: (entity, keyword, n) of each entity's newest version; rows of
-  a higher batch_id replace the entity's counts, rows of a lower batch_id
-  arriving later change nothing, and an entity whose newest version has no
-  hits has no rows;
+Corpus lines are read as a stream in any order. Each line is reduced to its
+keyword hits and a digest of its text, so the stream's state never holds text,
+and all lines of a file version without hits share one key. Rows identical in
+all columns to an earlier one are dropped, and a streaming aggregation keeps the
+running count of every file version and keyword in the state store.
+
+Each micro-batch appends the counts it changed, as absolute values, to a
+CountLog. The reader takes the newest count of each entity's newest version, so
+a replayed micro-batch changes nothing. From the log follow
+
+* ``counts``: entity, keyword, n; a newer version replaces an entity's counts,
+  an older one arriving later changes nothing, and an entity whose newest
+  version has no hits has no rows;
 * ``profiles``: one current row per entity with hits (entity, counts map,
-  profile line); names holding a tab, CR or LF are also listed in a
-  quarantine output, since their lines cannot be exported to a text file.
+  profile line); names holding a tab, CR or LF are also listed in
+  ``quarantine``, since their lines cannot be exported to a text file;
+* Report A and Report B.
 
-Report A and Report B are computed from ``counts`` when read, so they are
-always those of the newest counts. After the whole table has arrived, every
-output equals its batch counterpart, whatever the arrival order and however
-often the stream stops and resumes.
+After the whole table has arrived, every output equals its batch counterpart,
+whatever the arrival order and however often the stream stops and resumes.
 
-The deduplication state holds every distinct row seen; for a large landing
-area run the stream with the RocksDB state store provider.
+The deduplication state holds a key for every distinct line with hits; for a
+large landing area run the stream with the RocksDB state store provider.
 """
 
 from __future__ import annotations
@@ -35,14 +30,14 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kwtally.functions.keywords import checked_keywords
-from kwtally.functions.text import DEFAULT_KEYWORDS, normalize, token_pieces
+from kwtally.functions.text import DEFAULT_KEYWORDS
+from kwtally.operators.versions import LINE_KEY, count_versions, hit_lines
 from kwtally.plans.corpus import dominance_report, ranking_report
 from kwtally.sources.corpus import top_level_lines
-from kwtally.sources.count_store import VersionCountStore, count_versions, version_count_rows
+from kwtally.sources.count_log import CountLog
 from kwtally.sources.tables import CORPUS_LINES_SCHEMA
 
 
@@ -63,13 +58,6 @@ def corpus_stream(spark: SparkSession, path: str, max_files_per_trigger: int | N
     return reader.parquet(path)
 
 
-def version_hit_rows(lines: DataFrame, keywords: Iterable[str]) -> DataFrame:
-    """(entity, batch_id, keyword) per hit, plus one row with a null keyword per line."""
-    words = checked_keywords(keywords)
-    hits = F.filter(token_pieces(normalize(F.col("text"))), lambda t: t.isin(words))
-    return version_count_rows(lines, hits)
-
-
 class KeywordCountStream:
     """A restartable stream that keeps keyword counts and the profile sink current."""
 
@@ -79,25 +67,21 @@ class KeywordCountStream:
         output_path: str,
         checkpoint_path: str,
         keywords: Iterable[str] = DEFAULT_KEYWORDS,
-        buckets: int | None = None,
     ):
-        """buckets: entity hash buckets of a new output (default: the session's
-        shuffle partitions); an existing output keeps its own."""
         self.spark = spark
-        self.store = VersionCountStore(spark, output_path, buckets)
+        self.log = CountLog(spark, output_path)
         self.checkpoint_path = checkpoint_path
         self.keywords = checked_keywords(keywords)
 
-    def _upsert(self, changed: DataFrame, epoch_id: int) -> None:
-        self.store.upsert(changed)
+    def _append(self, changed: DataFrame, epoch_id: int) -> None:
+        self.log.append(changed)
 
     def start(self, lines: DataFrame, available_now: bool = True) -> StreamingQuery:
         """Starts the stream over corpus lines; resumes from the checkpoint if one exists."""
-        deduplicated = top_level_lines(lines).dropDuplicates()
-        running = count_versions(version_hit_rows(deduplicated, self.keywords))
+        running = count_versions(hit_lines(top_level_lines(lines), self.keywords).dropDuplicates(LINE_KEY))
         writer = (
             running.writeStream.outputMode("update")
-            .foreachBatch(self._upsert)
+            .foreachBatch(self._append)
             .option("checkpointLocation", self.checkpoint_path)
         )
         if available_now:
@@ -106,15 +90,15 @@ class KeywordCountStream:
 
     def counts(self) -> DataFrame:
         """Current counts: entity, keyword, n."""
-        return self.store.counts()
+        return self.log.counts()
 
     def profiles(self) -> DataFrame:
         """The profile sink: entity, counts, profile."""
-        return self.store.profiles()
+        return self.log.profiles()
 
     def quarantine(self) -> DataFrame:
         """Entities of the sink whose names cannot be exported to a profile file."""
-        return self.store.quarantine()
+        return self.log.quarantine()
 
     def dominance(self) -> DataFrame:
         """Report A of the current counts: keyword, n_entities."""

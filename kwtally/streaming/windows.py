@@ -8,8 +8,14 @@ the whole table has arrived do not depend on arrival order. Every batch
 version counts and nothing is replaced; rows identical in all columns count
 once.
 
-The stream's clock is the latest ``ingested_at`` seen. A window closes when
-the clock passes its end plus the lateness, and it is emitted then, once.
+The stream's clock is the latest ``ingested_at`` seen. A window is closed once
+the clock passes its end plus the lateness. Closed windows are worked out from
+the newest totals when they are read, so each has one row per keyword, with all
+on-time hits that have arrived, in whatever order files landed.
+
+Every micro-batch appends its own hits, late rows and clock to plain Parquet
+files under the number of the micro-batch. One that runs again after a stop
+appends equal rows, which count once.
 """
 
 from __future__ import annotations
@@ -23,24 +29,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kwtally.functions.text import DEFAULT_KEYWORDS
 from kwtally.operators.tokens import keyword_hits
+from kwtally.session import path_exists
 from kwtally.sources.corpus import top_level_lines
 from kwtally.sources.tables import CORPUS_LINES_SCHEMA
-from kwtally.streaming.snapshots import SnapshotStore
 
 # Allowed lateness after a window's end before its rows are dropped.
 ALLOWED_LATENESS = "2 hours"
 WINDOW = "1 hour"
 
-TOTALS = T.StructType(
-    [
-        T.StructField("window_start", T.TimestampNTZType()),
-        T.StructField("window_end", T.TimestampNTZType()),
-        T.StructField("keyword", T.StringType()),
-        T.StructField("hits", T.LongType()),
-    ]
-)
-CLOCK = T.StructType([T.StructField("clock", T.TimestampNTZType())])
-PARTS = {"totals": TOTALS, "clock": CLOCK, "late": CORPUS_LINES_SCHEMA, "closed": TOTALS}
+WINDOW_KEY = ["window_start", "window_end", "keyword"]
+HITS_SCHEMA = "epoch bigint, window_start timestamp_ntz, window_end timestamp_ntz, keyword string, hits bigint"
+CLOCK_SCHEMA = "clock timestamp_ntz"
 
 
 class WindowedHitsStream:
@@ -56,78 +55,54 @@ class WindowedHitsStream:
     ):
         self.spark = spark
         self.output_path = output_path.rstrip("/")
-        self.store = SnapshotStore(spark, f"{self.output_path}/state", PARTS)
         self.checkpoint_path = checkpoint_path
         self.keywords = list(keywords)
         self.lateness = F.expr(f"INTERVAL {lateness}")
 
-    def _merge(self, batch: DataFrame, epoch_id: int) -> None:
-        seq = epoch_id + 1
-        if self.store.is_complete(seq):
-            return
+    def _append(self, part: str, rows: DataFrame) -> None:
+        rows.write.mode("append").parquet(f"{self.output_path}/{part}")
+
+    def _read(self, part: str, schema: str | T.StructType) -> DataFrame:
+        """Everything appended to a part, each row once."""
+        path = f"{self.output_path}/{part}"
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path).distinct()
+
+    def _add(self, batch: DataFrame, epoch_id: int) -> None:
         # The micro-batch is read several times below; keep it rather than rerun it.
         batch = batch.persist()
         try:
-            self._merge_batch(batch, seq)
+            window = F.window("written_at", WINDOW)
+            bounds = [window[side].cast("timestamp_ntz").alias(f"window_{side}") for side in ("start", "end")]
+            rows = batch.select("*", *bounds)
+            on_time = F.col("ingested_at") <= F.col("window_end") + self.lateness
+            hits = keyword_hits(rows.where(on_time).select("window_start", "window_end", "text"), self.keywords)
+            counted = hits.groupBy(*WINDOW_KEY).agg(F.count(F.lit(1)).alias("hits"))
+            self._append("hits", counted.select(F.lit(epoch_id).cast("bigint").alias("epoch"), *WINDOW_KEY, "hits"))
+            self._append("late", rows.where(~on_time).select(*CORPUS_LINES_SCHEMA.fieldNames()))
+            self._append("clock", batch.agg(F.max("ingested_at").alias("clock")))
         finally:
             batch.unpersist()
 
-    def _merge_batch(self, batch: DataFrame, seq: int) -> None:
-        base = self.store.latest(before=seq)
-        window = F.window("written_at", WINDOW)
-        rows = batch.select(
-            "*",
-            window.start.cast("timestamp_ntz").alias("window_start"),
-            window.end.cast("timestamp_ntz").alias("window_end"),
-        )
-        on_time = F.col("ingested_at") <= F.col("window_end") + self.lateness
-        late = rows.where(~on_time).select(*CORPUS_LINES_SCHEMA.fieldNames())
-        hits = keyword_hits(rows.where(on_time).select("window_start", "window_end", "text"), self.keywords)
-        delta = hits.groupBy("window_start", "window_end", "keyword").agg(F.count(F.lit(1)).alias("hits"))
-        totals = (
-            self.store.read(base, "totals")
-            .unionByName(delta)
-            .groupBy("window_start", "window_end", "keyword")
-            .agg(F.sum("hits").alias("hits"))
-            .checkpoint(eager=True)
-        )
-        # The clock is one value per batch, read to the driver.
-        old_clock = self.store.read(base, "clock").first()
-        old = old_clock["clock"] if old_clock else None
-        batch_clock = batch.agg(F.max("ingested_at").alias("clock")).first()["clock"]
-        known = [c for c in (old, batch_clock) if c is not None]
-        new = max(known) if known else None
-        # Windows whose lateness allowance ran out between the old clock and the new one.
-        closes = F.col("window_end") + self.lateness
-        closed_now = totals.where(F.lit(False)) if new is None else totals.where(closes < F.lit(new))
-        if old is not None:
-            closed_now = closed_now.where(closes >= F.lit(old))
-        self.store.write(
-            seq,
-            {
-                "totals": totals,
-                "clock": self.spark.createDataFrame([(new,)], CLOCK),
-                "late": late,
-                "closed": closed_now,
-            },
-        )
-
     def start(self, lines: DataFrame, available_now: bool = True) -> StreamingQuery:
         """Starts the stream over corpus lines; resumes from the checkpoint if one exists."""
-        deduplicated = top_level_lines(lines).dropDuplicates()
-        writer = deduplicated.writeStream.foreachBatch(self._merge).option("checkpointLocation", self.checkpoint_path)
+        digested = top_level_lines(lines).withColumn("text_digest", F.sha2("text", 256))
+        deduplicated = digested.dropDuplicates([c for c in digested.columns if c != "text"]).drop("text_digest")
+        writer = deduplicated.writeStream.foreachBatch(self._add).option("checkpointLocation", self.checkpoint_path)
         if available_now:
             writer = writer.trigger(availableNow=True)
         return writer.start()
 
     def totals(self) -> DataFrame:
-        """On-time hits per window and keyword so far."""
-        return self.store.read(self.store.latest(), "totals")
+        """On-time hits per window and keyword so far: window_start, window_end, keyword, hits."""
+        return self._read("hits", HITS_SCHEMA).groupBy(*WINDOW_KEY).agg(F.sum("hits").alias("hits"))
 
     def closed(self) -> DataFrame:
-        """Windows emitted as closed so far, each once."""
-        return self.store.read_all("closed")
+        """The totals of the windows that are closed by now."""
+        clock = self._read("clock", CLOCK_SCHEMA).agg(F.max("clock")).first()[0]
+        return self.totals().where(F.col("window_end") + self.lateness < F.lit(clock).cast("timestamp_ntz"))
 
     def late_rows(self) -> DataFrame:
         """Rows dropped as late so far."""
-        return self.store.read_all("late")
+        return self._read("late", CORPUS_LINES_SCHEMA)

@@ -8,23 +8,24 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from kwtally.functions.profiles import parse_profile
+from kwtally.functions.profiles import ProfileFormatError, parse_profile
 from kwtally.operators.counts import explode_profiles, keyword_profiles
 from kwtally.operators.tokens import keyword_hits
 from kwtally.operators.counts import keyword_counts
 from kwtally.plans.corpus import (
     both_reports_job,
+    build_profiles_job,
     corpus_keyword_counts,
     dominance_report_job,
     ranking_report_job,
 )
-from kwtally.plans.saved import bad_profile_lines, read_profiles
+from kwtally.plans.saved import bad_profile_lines, dominance_from_saved_job, read_profiles, reports_from_profiles_job
 from kwtally.sources.corpus import read_text_files
-from kwtally.session import newest_complete_version
 from kwtally.sources.sinks import OutputExistsError, read_profile_lines, write_profiles
 from kwtally.sources.tables import SAVED_PROFILES_SCHEMA
 
 from .builders import corpus_from_texts
+from .conftest import as_bag
 
 
 def _write(path: str, data: bytes) -> None:
@@ -78,7 +79,7 @@ def test_profiles_round_trip(spark, scratch):
         "Alpha\teducationrepeated1#sportsrepeated2#",
         "Two Words\tpoliticsrepeated1#",
     ]
-    quarantined = [r["entity"] for r in spark.read.json(newest_complete_version(spark, path + "_quarantine")).collect()]
+    quarantined = [r["entity"] for r in spark.read.json(path + "_quarantine").collect()]
     assert quarantined == ["tab\tname"]
     saved = read_profile_lines(spark, path).select(
         F.monotonically_increasing_id().alias("line_id"), F.lit(1).cast("long").alias("run_id"), "value"
@@ -88,10 +89,95 @@ def test_profiles_round_trip(spark, scratch):
         (r["entity"], r["keyword"], r["n"]) for r in counts.where(~F.col("entity").contains("\t")).collect()
     )
     assert back == expected
-    # Writing again replaces the earlier copy for readers, without deleting it.
+    # The lines stand at the path itself. Writing again replaces them, and keeps the earlier copy beside it.
+    assert spark.read.text(path).count() == 2
     write_profiles(keyword_profiles(counts.where(F.col("entity") == "Alpha")), path)
-    assert read_profile_lines(spark, path).count() == 1
-    assert len([n for n in os.listdir(path) if n.startswith("v-")]) == 2
+    assert spark.read.text(path).count() == read_profile_lines(spark, path).count() == 1
+    earlier = [n for n in os.listdir(scratch) if n.startswith("profiles_replaced-")]
+    assert len(earlier) == 1 and spark.read.text(os.path.join(scratch, earlier[0])).count() == 2
+    # A folder with anything else is left alone.
+    other = os.path.join(scratch, "other")
+    spark.range(3).write.parquet(other)
+    with pytest.raises(OutputExistsError):
+        write_profiles(keyword_profiles(counts), other)
+    assert spark.read.parquet(other).count() == 3
+
+
+def test_two_stages_with_nothing_in_between(spark, scratch):
+    corpus_path, saved_path = os.path.join(scratch, "corpus"), os.path.join(scratch, "saved")
+    files = {"Alpha": ["sports sports education"], "Be;ta": ["politics"], "Two Words": ["sports education"], "tab\tname": ["sports"], "Nohit": ["x"]}
+    corpus_from_texts(spark, files).write.parquet(corpus_path)
+    build_profiles_job(spark, corpus_path, saved_path)
+    paths = [os.path.join(scratch, name) for name in ("a", "b")]
+    rows = as_bag(reports_from_profiles_job(spark, saved_path, *paths).collect())
+    assert rows == [
+        ("A", "education", "1"),
+        ("A", "politics", "1"),
+        ("A", "sports", "1"),
+        ("B", "1.education;2.sports;", "Two Words;"),
+        ("B", "1.politics;", "Be;ta;"),
+        ("B", "1.sports;2.education;", "Alpha;"),
+    ]
+    assert [r["value"] for r in spark.read.text(paths[0]).collect()] == ["education\t1", "politics\t1", "sports\t1"]
+    assert [r["value"] for r in spark.read.text(paths[1]).collect()] == ["1.education;2.sports;\tTwo Words;", "1.sports;2.education;\tAlpha;"]
+    with pytest.raises(OutputExistsError):
+        reports_from_profiles_job(spark, saved_path, *paths)
+    again = [os.path.join(scratch, name) for name in ("a2", "b2")]
+    assert as_bag(reports_from_profiles_job(spark, saved_path, *again).collect()) == rows
+    # The single reports take the same path.
+    report = dominance_from_saved_job(spark, saved_path, os.path.join(scratch, "per_run"))
+    assert sorted(tuple(r) for r in report.collect()) == [(0, "education", 1), (0, "politics", 1), (0, "sports", 1)]
+
+
+def test_second_stage_refuses_a_path_without_profiles(spark, scratch):
+    path = os.path.join(scratch, "notes")
+    spark.createDataFrame([("no profile",)], "value string").write.text(path)
+    with pytest.raises(ProfileFormatError):
+        reports_from_profiles_job(spark, path, os.path.join(scratch, "a"), os.path.join(scratch, "b"))
+    assert not os.path.exists(os.path.join(scratch, "a"))
+
+
+# Rankings of a made-up corpus of fifty files: each initial stands for a keyword, the most frequent one first.
+STATES = {
+    "EAPS": "Iowa Mississippi",
+    "EASP": "Pennsylvania",
+    "EPAS": "Tennessee",
+    "EPSA": "Alabama Arkansas California Delaware Hawaii Kentucky Michigan New_York North_Carolina Ohio Oregon "
+    "South_Carolina Texas Vermont Virginia West_Virginia Wyoming",
+    "ESAP": "Oklahoma",
+    "ESPA": "Arizona Florida Kansas Louisiana Maryland Missouri New_Mexico Washington",
+    "PAES": "North_Dakota",
+    "PEAS": "Alaska",
+    "PESA": "Idaho Maine Massachusetts Nevada New_Hampshire",
+    "PSAE": "Wisconsin",
+    "PSE": "Rhode_Island",
+    "PSEA": "Georgia Utah",
+    "SEPA": "Connecticut Illinois Indiana Montana New_Jersey South_Dakota",
+    "SPEA": "Colorado Minnesota Nebraska",
+}
+
+
+def test_directory_command_on_fifty_states(spark, scratch):
+    from kwtally.__main__ import main
+
+    words = {w[0].upper(): w for w in ("education", "politics", "sports", "agriculture")}
+    directory = os.path.join(scratch, "states")
+    os.makedirs(os.path.join(directory, "archive"))
+    os.makedirs(os.path.join(directory, "year=2025"))
+    for ranking, states in STATES.items():
+        text = "\n".join(f"About {words[c].title()}, " * (len(ranking) - i) for i, c in enumerate(ranking))
+        for state in states.split():
+            with open(os.path.join(directory, state), "w", encoding="utf-8") as file:
+                file.write(text)
+    for name in ("_SUCCESS", ".Ohio.swp", "archive/Ohio", "year=2025/Ohio"):
+        with open(os.path.join(directory, name), "w", encoding="utf-8") as file:
+            file.write("agriculture " * 100)
+    paths = [os.path.join(scratch, name) for name in ("report_a", "report_b")]
+    main(["directory", directory, *paths])
+    assert [r["value"] for r in spark.read.text(paths[0]).collect()] == ["education\t30", "politics\t11", "sports\t9"]
+    lines = [r["value"] for r in spark.read.text(paths[1]).collect()]
+    signature = {r: "".join(f"{i}.{words[c]};" for i, c in enumerate(r, 1)) for r in STATES}
+    assert lines == sorted(f"{signature[r]}\t{''.join(s + ';' for s in sorted(states.split()))}" for r, states in STATES.items())
 
 
 FAULTS = [
@@ -181,9 +267,6 @@ def test_command_line_jobs(spark, scratch):
 
 
 def test_profile_jobs_refuse_unsavable_keywords(spark, scratch):
-    from kwtally.functions.profiles import ProfileFormatError
-    from kwtally.plans.corpus import build_profiles_job
-
     corpus_path = os.path.join(scratch, "corpus")
     corpus_from_texts(spark, {"Alpha": ["repeatedly said"]}).write.parquet(corpus_path)
     with pytest.raises(ProfileFormatError):

@@ -1,8 +1,8 @@
 """Shape of the physical plans: what a 1000-executor run depends on.
 
 The tests read Spark's executed plans: no Python in the text path, path
-filters in the Parquet scan, one shuffle that carries text, the version
-filter above the hit aggregate, a partial top-k before the top-k shuffle,
+filters in the Parquet scan, no text in the shuffles of keyword counts, the
+version filter above the hit aggregate, a partial top-k before the top-k shuffle,
 and no cartesian or nested-loop joins anywhere.
 """
 
@@ -51,6 +51,11 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_quantiles_join_no_lines(spark):
+    plan = _plan(analysis.line_token_quantiles_query(spark, tables_dir("sf0.01")))
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
 @pytest.mark.parametrize("name", sorted(BATCH_QUERIES))
 def test_no_python_and_no_pairwise_joins(spark, name):
     plan = _plan(BATCH_QUERIES[name](spark, tables_dir("sf0.01")))
@@ -60,12 +65,12 @@ def test_no_python_and_no_pairwise_joins(spark, name):
 def test_count_plan_shape(spark):
     plan = _plan(corpus.keyword_counts_query(spark, tables_dir("sf0.01")))
     assert "PushedFilters: [IsNotNull(file_path), Not(StringContains(file_path,/))" in plan
-    text_exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "text#" in line]
-    assert len(text_exchanges) == 1
-    assert "LeftSemi" not in plan
-    join_at = plan.index("Join")
-    assert plan.index("partial_count") > join_at
-    assert plan.index("Generate") > join_at
+    # The corpus is read once, and what is shuffled holds neither text nor a join.
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and not [line for line in exchanges if re.search(r"\btext#", line)]
+    # The newest version is chosen among counts: the window stands above them.
+    assert plan.index("Window") < plan.index("partial_count")
 
 
 def test_top_words_limit_runs_before_the_shuffle(spark):

@@ -6,6 +6,7 @@ import bisect
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from kwtally.functions.keywords import KeywordListError
 from kwtally.plans import analysis, analysis_sql, corpus_sql, vocabularies
@@ -14,6 +15,7 @@ from kwtally.plans.vocabularies import require_usable, validate_keyword_lists
 from kwtally.sources.corpus import read_corpus_lines
 from kwtally.sources.tables import read_table
 
+from .builders import corpus_from_texts
 from .conftest import as_bag, duckdb_rows, tables_dir
 
 
@@ -23,12 +25,24 @@ def test_store_is_the_same_in_any_order_and_on_reapply(spark, scratch):
     batches = sorted(r["batch_id"] for r in corpus.select("batch_id").distinct().collect())
     store = ProfileStore(spark, os.path.join(scratch, "store"))
     for batch_id in reversed(batches):
-        assert store.apply_batch(corpus, batch_id)
-    assert not any(store.apply_batch(corpus, b) for b in batches)
+        assert store.refresh(corpus.where(F.col("batch_id") == batch_id))
+    assert not any(store.refresh(corpus.where(F.col("batch_id") == b)) for b in batches)
+    assert not store.refresh(corpus)
     _, expected = duckdb_rows(source, corpus_sql.UPSERTED_COUNTS_SQL)
     assert as_bag(store.counts().collect()) == as_bag(expected)
 
 
+def test_rows_that_land_late_in_an_applied_batch_count(spark, scratch):
+    first = corpus_from_texts(spark, {"Alpha": ["sports"], "Beta": ["x"]})
+    late = corpus_from_texts(spark, {"Alpha": ["sports", "politics sports"], "Beta": ["x"]})
+    store = ProfileStore(spark, os.path.join(scratch, "store"))
+    assert store.refresh(first) and store.refresh(late) and not store.refresh(late)
+    assert sorted(tuple(r) for r in store.counts().collect()) == [("Alpha", "politics", 1, 1), ("Alpha", "sports", 2, 1)]
+    # A later version without hits leaves the entity without rows.
+    assert store.refresh(late.unionByName(corpus_from_texts(spark, {"Alpha": ["nothing"]}, batch_id=2)))
+    assert store.counts().count() == 0
+
+
 def test_distinct_token_estimates(spark):
     directory = tables_dir("sf0.01")
     estimates = {r["entity"]: r["n_distinct_est"] for r in analysis.approx_distinct_tokens_by_entity_query(spark, directory).collect()}

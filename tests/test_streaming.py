@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
 
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from kwtally.plans import corpus_sql
 from kwtally.sources.tables import read_table
 from kwtally.sources.corpus import top_level_lines
-from kwtally.sources.count_store import count_versions
-from kwtally.streaming.counts import KeywordCountStream, corpus_stream, version_hit_rows
+from kwtally.operators.versions import LINE_KEY, count_versions, hit_lines
+from kwtally.streaming.counts import KeywordCountStream, corpus_stream
 from kwtally.streaming.jobs import deduplicate_stream
 from kwtally.streaming.windows import WindowedHitsStream
 
@@ -71,16 +72,36 @@ def test_counts_and_reports_survive_stops_in_any_order(spark, scratch):
 def test_replayed_micro_batch_counts_once(spark, scratch):
     source = tables_dir("odd")
     stream = KeywordCountStream(spark, os.path.join(scratch, "out"), os.path.join(scratch, "checkpoint"))
-    lines = top_level_lines(read_table(spark, source, "corpus_lines")).dropDuplicates()
-    changed = count_versions(version_hit_rows(lines, stream.keywords))
-    stream._upsert(changed, 0)
+    lines = hit_lines(top_level_lines(read_table(spark, source, "corpus_lines")), stream.keywords)
+    changed = count_versions(lines.dropDuplicates())
+    stream._append(changed, 0)
     once = as_bag(stream.counts().collect())
-    stream._upsert(changed, 0)
+    stream._append(changed, 0)
     assert as_bag(stream.counts().collect()) == once
     _, expected = duckdb_rows(source, corpus_sql.KEYWORD_COUNTS_SQL)
     assert once == as_bag(expected)
 
 
+def test_repeated_micro_batch_adds_no_hits(spark, scratch):
+    stream = WindowedHitsStream(spark, os.path.join(scratch, "out"), os.path.join(scratch, "checkpoint"))
+    batch = top_level_lines(read_table(spark, tables_dir("odd"), "corpus_lines")).dropDuplicates()
+    assert stream.totals().count() == stream.closed().count() == stream.late_rows().count() == 0
+    stream._add(batch, 0)
+    once = as_bag(stream.totals().collect()), as_bag(stream.closed().collect()), stream.late_rows().count()
+    stream._add(batch, 0)
+    assert (as_bag(stream.totals().collect()), as_bag(stream.closed().collect()), stream.late_rows().count()) == once
+    _, expected = duckdb_rows(tables_dir("odd"), corpus_sql.WINDOWED_HITS_SQL)
+    assert once[0] == as_bag(expected)
+
+
+def test_stream_state_holds_no_text(spark, scratch):
+    lines = top_level_lines(corpus_stream(spark, os.path.join(tables_dir("odd"), "corpus_lines.parquet")))
+    reduced = hit_lines(lines, ["sports"]).dropDuplicates(LINE_KEY)
+    plan = reduced._jdf.queryExecution().analyzed().toString()
+    keys = next(line for line in plan.splitlines() if "Deduplicate" in line)
+    assert "text_digest" in keys and not any(part.strip().startswith("text#") for part in keys.replace("[", ",").split(","))
+
+
 def test_windowed_hits_and_late_rows(spark, scratch):
     source = tables_dir("odd")
     landing = os.path.join(scratch, "landing")
@@ -95,8 +116,10 @@ def test_windowed_hits_and_late_rows(spark, scratch):
     assert late.count() > 0
     window_end = F.date_trunc("hour", "written_at") + F.expr("INTERVAL 1 HOUR")
     assert late.where(F.col("ingested_at") <= window_end + F.expr("INTERVAL 2 HOURS")).count() == 0
-    closed = stream.closed()
-    assert closed.count() == closed.select("window_start", "keyword").distinct().count()
+    # Every window that is due has its exact totals, although its pieces landed in any order.
+    clock = read_table(spark, source, "corpus_lines").where(~F.col("file_path").rlike("/|^[_.]")).agg(F.max("ingested_at")).first()[0]
+    due = [row for row in expected if row[1] + dt.timedelta(hours=2) < clock]
+    assert due and as_bag(stream.closed().collect()) == as_bag(due)
 
 
 def test_deduplicated_stream_resumes_without_duplicates(spark, scratch):

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from kwtally.llm.components import connected_components
-from kwtally.llm.line_dedup import remove_repeated_lines, repeated_lines
+from kwtally.llm.line_dedup import _line_facts, _shared, remove_repeated_lines, repeated_lines
 from kwtally.llm.near_dedup import keep_one_of_each_group, near_duplicate_groups
 from tests.llm.conftest import SCHEMA, prose
 
@@ -109,6 +109,30 @@ def test_repeated_lines_of_odd_texts(odd_docs, odd_texts):
     assert all((r.earlier_doc_id, r.earlier_line_no) < (r.doc_id, r.line_no) for r in found)
 
 
+def test_a_line_goes_only_if_a_near_line_stays(spark):
+    """Each line differs from the one before in one more word, so that the ends have nothing in common."""
+    words, lines = prose(30, 7).split(), []
+    for k in range(8):
+        lines.append(" ".join([f"new{i}" for i in range(k)] + words[k:]))
+    docs = spark.createDataFrame([(1, "\n".join(lines), "x", "y")], "doc_id long, text string, gone_lines string, numbers string")
+    assert {(r.line_no, r.earlier_line_no) for r in repeated_lines(docs).collect()} == {(1, 0), (3, 2), (5, 4), (7, 6)}
+    (cleaned,) = remove_repeated_lines(spark, docs, "").collect()
+    assert tuple(cleaned) == (1, "\n".join(lines[::2]), "x", "y")
+
+
+def test_lines_of_one_template_make_few_pairs(spark):
+    """Lines that differ in a sixth of their words: none repeats another, and twice the lines meet in at most twice the pairs."""
+    frame = prose(31, 36).split()
+
+    def made(n):
+        lines = [" ".join(f"v{k}x{i}" if i % 7 == 3 else w for i, w in enumerate(frame)) for k in range(n)]
+        return spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+
+    assert repeated_lines(made(400)).count() == 0
+    few, many = (_shared(_line_facts(made(n)), "pieces").filter("id <> earlier").distinct().count() for n in (200, 400))
+    assert many <= 2 * few + 2
+
+
 def test_lines_with_the_same_word_pair_twice(spark):
     lines = ["1999 0 0 0 0 total units", "2000 0 0 total units", "2001 0 0 total units", "a b a c a d", "a c a b a e", "a c a b a f"]
     docs = spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kwtally.session import scratch_path
 
@@ -16,3 +17,19 @@ def write_through(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_in_order(df: DataFrame, name: str, *columns: str) -> DataFrame:
+    """df as write_through gives it, sorted by columns, with an ``id`` that follows the order.
+
+    Sorting looks at the rows twice, so they are first written as they come; that
+    copy goes again once the sorted one stands.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, f"{name}-unordered")
+    df.write.option("compression", "zstd").parquet(path)
+    rows = spark.read.schema(df.schema).parquet(path).orderBy(*columns)
+    ordered = write_through(rows.withColumn("id", F.monotonically_increasing_id()), name)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    return ordered

@@ -129,7 +129,7 @@ def test_lines_of_one_template_make_few_pairs(spark):
         return spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
 
     assert repeated_lines(made(400)).count() == 0
-    few, many = (_shared(_line_facts(made(n)), "pieces").filter("id <> earlier").distinct().count() for n in (200, 400))
+    few, many = (_shared(_line_facts(made(n)), "pieces").count() for n in (200, 400))
     assert many <= 2 * few + 2
 
 

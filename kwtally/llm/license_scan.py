@@ -9,6 +9,7 @@ reported is the share of the template that matched, and the span of the match.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from importlib.resources import files
@@ -28,10 +29,28 @@ BAND = 6
 MIN_COVERAGE = 0.8
 
 
+#: What the letters of a Creative Commons license stand for.
+CREATIVE_COMMONS = {"by": "Attribution", "nc": "NonCommercial", "nd": "NoDerivatives", "sa": "ShareAlike"}
+
+
+def _creative_commons() -> Iterator[tuple[str, str]]:
+    """The long and the short notice of every Creative Commons license with attribution."""
+    for kind in ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd"):
+        terms = "-".join(CREATIVE_COMMONS[part] for part in kind.split("-"))
+        for version, reach in (("3.0", "Unported"), ("4.0", "International")):
+            yield f"cc-{kind}-{version}", f"This work is licensed under a Creative Commons [{terms} {version}] {reach} License."
+            yield f"cc-{kind}-{version}", f"Creative Commons [{terms} {version}]"
+            yield f"cc-{kind}-{version}", f"Licensed under [CC {kind} {version}]."
+
+
 def default_templates() -> list[tuple[str, str]]:
-    """(license, text) of the notices that come with the library."""
+    """(license, text) of the notices that come with the library.
+
+    Words in square brackets tell a license from its relatives: its family,
+    version or variant.
+    """
     blocks = files(__package__).joinpath("license_templates.txt").read_text("utf-8").strip().split("\n\n")
-    return [tuple(block.split("\n", 1)) for block in blocks]
+    return [*(tuple(block.split("\n", 1)) for block in blocks), *_creative_commons()]
 
 
 def winnowed(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -76,11 +95,14 @@ class TemplateIndex:
     def __init__(self, templates: list[tuple[str, str]]) -> None:
         self.names = [name for name, _ in templates]
         self.words: list[list[int]] = []
+        self.needed: list[set[int]] = []
         self.holders: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for k, (_, text) in enumerate(templates):
             (_, texts), *_ = text_chunks(pa.array([text], pa.string()))
             hashes, _, bounds = word_hashes(texts.folded())
             self.words.append(hashes.tolist())
+            (_, marked), *_ = text_chunks(pa.array([" ".join(re.findall(r"\[(.*?)\]", text)) or "-"], pa.string()))
+            self.needed.append(set(word_hashes(marked.folded())[0].tolist()))
             for value, at in zip(*winnowed(hashes, bounds), strict=True):
                 self.holders[int(value)].append((k, int(at)))
         self.known = np.sort(np.array(list(self.holders), np.uint64))
@@ -112,10 +134,12 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
     """(doc_id, license, coverage, start, length) of every license notice in docs (doc_id, text).
 
     coverage is the share of the template's words found in order, at least
-    MIN_COVERAGE. start and length give the matched span in characters. Case,
+    MIN_COVERAGE; words that the template has in square brackets must all be
+    there. start and length give the matched span in characters. Case,
     punctuation and white space do not matter. Of overlapping matches the one with
-    the best coverage is reported, then the longest. templates are (license, text) pairs, a list
-    that every task gets. Null and empty texts hold no notice.
+    the most matching words is reported, then the best coverage. templates are
+    (license, text) pairs, a list that every task gets. Null and empty texts hold
+    no notice.
     """
     templates = default_templates() if templates is None else templates
 
@@ -154,10 +178,10 @@ def _notices(index: TemplateIndex, hashes: np.ndarray, values: np.ndarray, at: n
         low = max(start - margin, 0)
         region = hashes[low : start + len(words) + margin].tolist()
         matches, first, last = aligned(words, region, start - low)
-        if matches >= MIN_COVERAGE * len(words):
-            found.append((-matches / len(words), first - last, low + first, low + last, index.names[template]))
+        if matches >= MIN_COVERAGE * len(words) and index.needed[template] <= set(region[first : last + 1]):
+            found.append((-matches, -matches / len(words), low + first, low + last, index.names[template]))
     taken: list[tuple[int, int]] = []
-    for missed, _, first, last, name in sorted(found):
+    for _, missed, first, last, name in sorted(found):
         if all(last < a or first > b for a, b in taken):
             taken.append((first, last))
             yield name, -missed, first, last

@@ -32,6 +32,13 @@ def test_token_files_round_trip(odd_docs, odd_texts, no_docs, scratch):
     assert read_token_files(write_token_files(no_docs, scratch, default_vocabulary())).count() == 0
 
 
+def test_names_of_special_tokens_are_encoded_as_the_library_does(spark, scratch):
+    texts = {1: "a <|endoftext|> b", 2: "A<|STARTOFTEXT|>b <|", 3: "<|startoftext|><|endoftext|>", 4: "Plain | text"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {row.doc_id: bytes(row.ids) for row in read_token_files(write_token_files(docs, scratch, default_vocabulary())).collect()}
+    assert found == {i: ids.tobytes() for i, ids in encoded(texts).items()}
+
+
 def test_packed_pieces(odd_docs, odd_texts, no_docs):
     rows = pack_documents(odd_docs, default_vocabulary(), capacity=256).collect()
     ids = encoded(odd_texts)
@@ -84,6 +91,40 @@ def test_signs_beyond_ascii_separate_words(spark):
     assert [tuple(r) for r in find_licenses(docs).collect()] == [(2, "mit", 1.0, 1, 30)]
 
 
+def test_short_items_within_longer_texts(spark):
+    texts = {1: "What is the capital of France today?", 2: "capital of  FRANCE", 3: "capital of France's", 4: "the capital is of France", 5: "of France", 6: None}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "capital of France"), (2, "France"), (3, "!"), (4, prose(80, 20))], "item_id long, text string")
+    found = {tuple(row) for row in benchmark_passages(docs, benchmark).collect()}
+    assert {row for row in found if row[1] == 1} == {(1, 1, 1.0, 3, 3), (2, 1, 1.0, 0, 3), (3, 1, 1.0, 0, 3)}
+    assert {row[0] for row in found if row[1] == 2} == {1, 2, 3, 4, 5} and {row[1] for row in found} == {1, 2}
+
+
+# Notices made up of usual wordings, with the license that each one names.
+NOTICES = {
+    "This work is licensed under the GNU Lesser General Public License, version 3": "lgpl-3.0",
+    "Licensed under the GNU General Public License, version 2": "gpl-2.0",
+    "Licensed under the GNU General Public License, version 3": "gpl-3.0",
+    "Released under the BSD License": "bsd",
+    "Released under the BSD 3-Clause License": "bsd-3-clause",
+    "Released under the MIT License": "mit",
+    "Licensed under CC BY 4.0": "cc-by-4.0",
+    "Licensed under CC BY-NC 4.0": "cc-by-nc-4.0",
+    "Licensed under CC BY-NC-SA 3.0": "cc-by-nc-sa-3.0",
+    "Creative Commons Attribution 3.0": "cc-by-3.0",
+    "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "cc-by-sa-4.0",
+    "Licensed under the Mozilla Public License, Version 2.0": "mpl-2.0",
+    "Released under the ISC License": "isc",
+    "Licensed under the Apache License, Version 2.0": "apache-2.0",
+}
+
+
+def test_licenses_get_their_own_names(spark):
+    docs = spark.createDataFrame([(k, f"{prose(k, 9)}. {text}. {prose(k + 99, 9)}") for k, text in enumerate(NOTICES)], "doc_id long, text string")
+    found = {(row.doc_id, row.license) for row in find_licenses(docs).collect()}
+    assert found == set(enumerate(NOTICES.values()))
+
+
 def test_license_notices(spark, odd_docs, no_docs):
     notice = "Licensed under the Apache License, Version 2.0."
     text = f"Ünï {prose(70, 30)}\n{notice}\n{prose(71, 30)} all rights\nRESERVED"

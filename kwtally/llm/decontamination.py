@@ -37,11 +37,11 @@ _BITS = np.arange(64, dtype=np.uint64)
 _BLOCKS = [len(part) for part in np.array_split(_BITS, RADIUS + 1)]
 
 
-def word_shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_shingles(texts: Texts, n_words: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Shingle hashes of the texts' letters and digits in lower case, their bounds, and the words of each text."""
     folded = texts.folded()
     words = folded.plain_words()
-    shingles, bounds = shingle_hashes(folded.span_hashes(words.starts, words.ends), words.bounds, SHINGLE_WORDS)
+    shingles, bounds = shingle_hashes(folded.span_hashes(words.starts, words.ends), words.bounds, n_words)
     return shingles, bounds, np.diff(words.bounds)
 
 
@@ -84,6 +84,16 @@ class BenchmarkIndex:
             more, ends, words = word_shingles(texts)
             shingles, bounds = np.concatenate([shingles, more]), np.concatenate([bounds, ends[1:] + bounds[-1]])
             sizes = np.concatenate([sizes, words])
+        #: Items of fewer words than a shingle, by their number of words: hash of the words -> ids.
+        self.short: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
+        for (item_id, text), n_words in zip(items, sizes.tolist(), strict=True):
+            if 0 < n_words < SHINGLE_WORDS:
+                (_, texts), *_ = text_chunks(pa.array([text], pa.string()))
+                self.short[n_words][int(word_shingles(texts, n_words)[0][0])].append(item_id)
+        sizes = np.concatenate([np.zeros(0, np.int64), sizes])
+        items, bounds_of = [items[k] for k in np.flatnonzero(sizes >= SHINGLE_WORDS)], np.flatnonzero(sizes >= SHINGLE_WORDS)
+        shingles = np.concatenate([np.zeros(0, np.uint64), *(shingles[bounds[k] : bounds[k + 1]] for k in bounds_of)])
+        bounds = np.concatenate([[0], np.cumsum(np.diff(bounds)[bounds_of])]).astype(np.int64)
         sets = [np.unique(shingles[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
         self.known, shared = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_counts=True)
         self.usual_weight = math.log(1 + len(items))
@@ -111,6 +121,18 @@ class BenchmarkIndex:
             found[maybe[hit]] = self.weights[at[hit]]
         return found
 
+    def short_matches(self, texts: Texts) -> Iterator[tuple[int, tuple[int, float, int, int]]]:
+        """(text, match) for the first place of each short item, all of whose words must follow each other there."""
+        for n_words, items in self.short.items():
+            runs, bounds, sizes = word_shingles(texts, n_words)
+            hits = np.flatnonzero(np.isin(runs, np.array(list(items), np.uint64)))
+            seen = set()
+            for at, k in zip(hits.tolist(), (np.searchsorted(bounds, hits, "right") - 1).tolist(), strict=True):
+                if sizes[k] >= n_words and (k, int(runs[at])) not in seen:
+                    seen.add((k, int(runs[at])))
+                    for item_id in items[int(runs[at])]:
+                        yield k, (item_id, 1.0, at - int(bounds[k]), n_words)
+
     def matches(self, shingles: np.ndarray, known: np.ndarray) -> Iterator[tuple[int, float, int, int]]:
         """(item, similarity, first word, words) of the best window of each item found in one text.
 
@@ -155,6 +177,7 @@ def _match_batches(items: list[tuple[int, str]]):
                 for k in np.unique(hits):
                     span = slice(bounds[k], bounds[k + 1])
                     found += [(doc_ids[int(k)].as_py(), *match) for match in index.matches(shingles[span], known[span])]
+                found += [(doc_ids[k].as_py(), *match) for k, match in index.short_matches(texts)]
             if found:
                 yield pa.RecordBatch.from_pylist([dict(zip(names, row, strict=True)) for row in found])
 
@@ -166,8 +189,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     docs has doc_id and text, benchmark item_id and text. Case and punctuation
     do not matter; a word is a run of letters and digits. The best window of an
-    item is reported. Items of fewer than five words match only documents with
-    just those words, and a document shorter than an item is compared as a whole.
+    item is reported. Items of fewer than five words match where all their words
+    follow each other, and a document shorter than an item is compared as a whole.
     Null or empty texts match nothing; repeated items are reported once for each
     row with its own item_id.
     """

@@ -156,7 +156,8 @@ def read_token_files(files: DataFrame) -> DataFrame:
     # One small row per file; the documents themselves are not moved.
     earlier = Window.orderBy("first_doc_id").rowsBetween(Window.unboundedPreceding, -1)
     placed = files.withColumn("before", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)))
-    placed = placed.select("path", "before").repartition(F.col("path"))
+    # A number keeps adaptive execution from putting the small rows, and with them all files, into one task.
+    placed = placed.select("path", "before").repartition(max(1, files.count()))
     return placed.mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -37,8 +38,6 @@ class WordIds(dict):
 
         super().__init__()
         self._tokenizer = Tokenizer.from_str(vocabulary)
-        # A special token's name within a text is ordinary text.
-        self._tokenizer.encode_special_tokens = True
         self._older: dict[bytes, bytes] = {}
         # Whether letters and marks never share a token, which lets most words skip the normalizer.
         split = self._tokenizer.pre_tokenizer.pre_tokenize_str("ab,")
@@ -53,6 +52,10 @@ class WordIds(dict):
             ids = self._tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
         return np.array(ids, "<u4").tobytes()
 
+    def whole_text(self, text: bytes) -> bytes:
+        """The ids of a text that may hold names of special tokens, which are matched before anything else."""
+        return np.array(self._tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4").tobytes()
+
     def __missing__(self, word: bytes) -> bytes:
         ids = self._older.get(word)
         if ids is None:
@@ -72,12 +75,15 @@ def word_ids(vocabulary: str) -> WordIds:
 
 def encoded_texts(column: pa.Array, vocabulary: str, end_id: int) -> Iterator[bytes]:
     """Each text's ids, with end_id after them, as little-endian 32-bit integers."""
-    ids_of, end = word_ids(vocabulary), np.array([end_id], "<u4").tobytes()
+    ids_of, end, special = word_ids(vocabulary), np.array([end_id], "<u4").tobytes(), re.compile(rb"<\|")
     for _, texts in text_chunks(column):
         # The vocabulary folds case and drops white space, so a text is its words' ids in a row.
         data = texts.lowered().data.tobytes()
         for a, b in zip(texts.bounds[:-1], texts.bounds[1:], strict=True):
-            yield b"".join(map(ids_of.__getitem__, data[a:b].split())) + end
+            if special.search(data, a, b):
+                yield ids_of.whole_text(texts.data[a:b].tobytes()) + end
+            else:
+                yield b"".join(map(ids_of.__getitem__, data[a:b].split())) + end
 
 
 def token_pieces(docs: DataFrame, vocabulary_path: str, max_tokens: int, end_id: int = END_OF_TEXT) -> DataFrame:

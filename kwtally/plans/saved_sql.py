@@ -85,3 +85,13 @@ UNION ALL
 SELECT 'B' AS report, signature AS key, string_agg(entity || ';', '' ORDER BY entity) AS value
 FROM (SELECT entity, string_agg(rank || '.' || keyword || ';', '' ORDER BY rank) AS signature FROM saved GROUP BY entity)
 GROUP BY signature"""
+
+# The newest run of each entity, its counts summed; sums beyond 64 bits cannot be read back.
+COMBINED_RUNS_SQL = f"""WITH {PARSED_LINES_CTE},
+sums AS (
+  SELECT entity, run_id, keyword, sum(n::HUGEINT) AS n FROM entries
+  WHERE (entity, run_id) IN (SELECT (entity, max(run_id)) FROM entries GROUP BY entity)
+  GROUP BY ALL
+)
+SELECT entity, run_id, entity || chr(9) || string_agg(keyword || 'repeated' || n || '#', '' ORDER BY keyword) AS profile
+FROM sums GROUP BY entity, run_id HAVING max(n) <= 9223372036854775807"""

@@ -26,9 +26,11 @@ from kwtally.functions.keywords import (
 )
 from kwtally.functions.text import splits_token
 from kwtally.operators.counts import keyword_counts
-from kwtally.operators.ranking import count_by_dominant, dominant_keyword, group_by_signature, signatures
+from kwtally.operators.ranking import count_by_dominant, dominant_keyword, group_by_signature, signatures, sort_report
 from kwtally.operators.sizing import broadcast_if_small
 from kwtally.operators.tokens import keyword_hits, normalize_text, tokenize
+from kwtally.plans.analysis import entity_text_stats
+from kwtally.session import materialize
 from kwtally.sources.corpus import distinct_top_level_lines, keep_latest, read_corpus_lines, top_level_lines
 from kwtally.sources.tables import read_table
 
@@ -115,6 +117,28 @@ def list_keyword_counts(
     return current.join(vocab, "keyword").select("list_id", "entity", "keyword", "n")
 
 
+def rank_entities_per_list(counts: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Ranks the entities of each list by how much they write about it: list_id, entity, hits, score, rank.
+
+    The score is BM25 over the list's keywords. counts has list_id, entity,
+    keyword and n, and is read several times; sizes has entity and n_tokens for
+    every entity. Equal scores are ranked by entity.
+    """
+    sizes = materialize(sizes.where("n_tokens > 0").select("entity", "n_tokens"))
+    n_entities, mean = sizes.agg(F.count(F.lit(1)), F.avg("n_tokens")).first()
+    if not n_entities:
+        return counts.select("list_id", "entity", F.col("n").alias("hits"), F.lit(0.0).alias("score"), F.lit(0).cast("bigint").alias("rank")).limit(0)
+    reach = counts.select("entity", "keyword").distinct().groupBy("keyword").agg(F.count(F.lit(1)).alias("d"))
+    weight = F.log(1 + (n_entities - F.col("d") + 0.5) / (F.col("d") + 0.5))
+    damped = F.col("n") * 2.2 / (F.col("n") + 1.2 * (0.25 + 0.75 * F.col("n_tokens") / F.lit(mean)))
+    scored = counts.join(reach, "keyword").join(sizes, "entity").groupBy("list_id", "entity")
+    scored = scored.agg(F.sum("n").alias("hits"), F.sum(weight * damped).alias("score"))
+    # One order over all lists, sorted in ranges; a list's own ranks start where it starts.
+    placed = materialize(sort_report(scored.withColumn("order", F.struct("list_id", F.negative("score").alias("lowest"), "entity")), "order"))
+    starts = placed.groupBy("list_id").agg(F.min("position").alias("start"))
+    return placed.join(starts, "list_id").select("list_id", "entity", "hits", "score", (F.col("position") - F.col("start") + 1).alias("rank"))
+
+
 def dominance_per_list(counts: DataFrame) -> DataFrame:
     """Report A per list: list_id, keyword, n_entities."""
     return count_by_dominant(dominant_keyword(counts, by=LIST_ENTITY), by=("list_id",))
@@ -143,3 +167,9 @@ def dominance_report_per_list_query(spark: SparkSession, tables_dir: str) -> Dat
 def ranking_report_per_list_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report B for every usable submitted list: list_id, signature, entities."""
     return ranking_per_list(_list_counts(spark, tables_dir))
+
+
+def rank_entities_per_list_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The entities that write most about each submitted list, ranked."""
+    sizes = entity_text_stats(read_corpus_lines(spark, tables_dir))
+    return rank_entities_per_list(materialize(_list_counts(spark, tables_dir)), sizes)

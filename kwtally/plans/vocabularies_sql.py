@@ -56,3 +56,13 @@ list_signatures AS (
   FROM list_ranked GROUP BY list_id, entity)
 SELECT list_id, signature, list(entity ORDER BY entity) AS entities
 FROM list_signatures GROUP BY list_id, signature"""
+
+# BM25 of every entity for every list, without the ranks that follow from it.
+ENTITY_SCORES_PER_LIST_SQL = f"""WITH {CURRENT_LINES_CTE}, {CHECKED_ENTRIES_CTE}, {_LIST_RANKED},
+sizes AS (SELECT entity, count(*) AS n_tokens FROM tokens GROUP BY entity),
+reach AS (SELECT token AS keyword, count(DISTINCT entity) AS d FROM tokens GROUP BY token)
+SELECT list_id, entity, sum(n)::BIGINT AS hits,
+       sum(ln(1 + ((SELECT count(*) FROM sizes) - d + 0.5) / (d + 0.5)) * n * 2.2
+           / (n + 1.2 * (0.25 + 0.75 * n_tokens / (SELECT avg(n_tokens) FROM sizes)))) AS score
+FROM list_counts JOIN reach USING (keyword) JOIN sizes USING (entity)
+GROUP BY list_id, entity"""

@@ -8,12 +8,14 @@ from collections import defaultdict
 import pytest
 
 from kwtally.functions.keywords import KeywordListError
+from kwtally.plans import saved, vocabularies, vocabularies_sql
 from kwtally.plans.corpus import corpus_keyword_counts
 from kwtally.plans.discovery import DEFAULT_PHRASES, group_by_share, keyword_concordance, phrase_counts
 from kwtally.sources.corpus import read_corpus_lines
+from kwtally.sources.tables import SAVED_PROFILES_SCHEMA
 
 from .builders import corpus_from_texts
-from .conftest import as_bag, tables_dir
+from .conftest import as_bag, duckdb_rows, tables_dir
 
 WORDS = ("education", "politics", "sports", "agriculture")
 
@@ -81,3 +83,33 @@ def test_phrases_overlap_and_stay_on_their_line(spark):
     }
     with pytest.raises(KeywordListError):
         phrase_counts(corpus_from_texts(spark, files), ["fine words", "-!-"])
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_entities_ranked_per_list(spark, scale):
+    directory = tables_dir(scale)
+    rows = vocabularies.rank_entities_per_list_query(spark, directory).collect()
+    _, expected = duckdb_rows(directory, vocabularies_sql.ENTITY_SCORES_PER_LIST_SQL)
+    assert as_bag(tuple(r)[:4] for r in rows) == as_bag(expected)
+    lists = defaultdict(list)
+    for row in sorted(rows, key=lambda r: r["rank"]):
+        lists[row["list_id"]].append(row)
+    for ranked in lists.values():
+        assert [r["rank"] for r in ranked] == list(range(1, len(ranked) + 1))
+        assert all(a["score"] >= b["score"] > 0 for a, b in zip(ranked, ranked[1:], strict=False))
+
+
+def test_combined_runs_keep_what_can_be_read_back(spark, scratch):
+    most = 2**63 - 1
+    lines = [
+        (1, 1, "A\tsportsrepeated9#"), (2, 2, "A\tsportsrepeated1#politicsrepeated2#"), (3, 2, "A\tsportsrepeated3#"), (4, 3, "A\tbroken"),
+        (5, 5, f"B\tsportsrepeated{most}#"), (6, 5, "B\tsportsrepeated1#"), (7, 1, "C\rD\tsportsrepeated1#"), (8, 4, f"E\tsportsrepeated{most}#"),
+    ]
+    saved_path, path = f"{scratch}/saved", f"{scratch}/profiles"
+    spark.createDataFrame([(*line, None) for line in lines], SAVED_PROFILES_SCHEMA).write.parquet(saved_path)
+    found = {tuple(r) for r in saved.combine_saved_runs_job(spark, saved_path, path).collect()}
+    kept = {("A", 2, "A\tpoliticsrepeated2#sportsrepeated4#"), ("E", 4, f"E\tsportsrepeated{most}#")}
+    assert found == kept | {("C\rD", 1, "C\rD\tsportsrepeated1#")}
+    assert {r["value"] for r in spark.read.text(path).collect()} == {profile for _, _, profile in kept}
+    assert {r["entity"] for r in spark.read.json(f"{path}_quarantine").collect()} == {"B", "C\rD"}
+    assert saved.reports_from_profiles_job(spark, path, f"{scratch}/a", f"{scratch}/b").count() == 3

@@ -9,6 +9,8 @@ counts.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,7 +30,11 @@ def hit_lines(lines: DataFrame, keywords: Iterable[str]) -> DataFrame:
     all such lines of a version become one row once repeats are dropped.
     """
     words = checked_keywords(keywords)
-    hits = F.coalesce(F.filter(token_pieces(normalize(F.col("text"))), lambda t: t.isin(words)), F.array().cast("array<string>"))
+    # A plain search leaves out most lines before any is cut into tokens.
+    lowered = F.lower("text")
+    possible = reduce(or_, [F.contains(lowered, F.lit(word)) for word in words])
+    found = F.when(possible, F.filter(token_pieces(normalize(F.col("text"))), lambda t: t.isin(words)))
+    hits = F.coalesce(found, F.array().cast("array<string>"))
     reduced = lines.select(F.col("file_path").alias("entity"), "batch_id", "line_no", "written_at", "ingested_at", "text", hits.alias("hits"))
     held = F.size("hits") > 0
     return reduced.select(

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from kwtally.llm.components import connected_components
 from kwtally.llm.word_arrays import mix, shingle_sets, text_chunks
+from kwtally.llm.written import write_through
 from kwtally.session import materialize
 
 BANDS, BAND_ROWS = 32, 5
@@ -149,15 +150,14 @@ def _rare_shingle_batches(shingle_size: int, percent: int, counters: np.ndarray)
     return run
 
 
-def _pairs_by_rare_shingles(unsettled: DataFrame, docs: DataFrame, shingle_size: int, percent: int) -> DataFrame:
-    """Pairs (a, b) of unsettled (doc_id, component, apart) that can be similar: at least one apart, not in one component.
+def _pairs_by_rare_shingles(texts: DataFrame, shingle_size: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of texts (doc_id, text, component, apart) that can be similar: at least one apart, not in one component.
 
     With the shingles of all texts in one order, similar texts share one of
     their first few, at places that leave enough others to be shared. Rare
     shingles come first, so a text with many changes of its own meets hardly
     anything. A fixed number of counters tells roughly how rare a shingle is.
     """
-    texts = docs.join(unsettled, "doc_id")
     counted = texts.select("text").mapInArrow(_counter_batches(shingle_size), "counter long, n long")
     counted = counted.groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
     counters = np.zeros(COUNTERS, np.int64)
@@ -231,9 +231,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_size: int = 5, percent: int =
         .select("band", F.col("main.component").alias("main"))
     )
     unsettled = grouped.join(mixed, "band").groupBy("doc_id", "component")
-    unsettled = materialize(unsettled.agg(F.max(F.expr("component <> main")).alias("apart")))
-    rest = _pairs_by_rare_shingles(unsettled, docs, shingle_size, percent).join(pairs, ["a", "b"], "left_anti")
-    more = materialize(confirmed_links(rest, docs, shingle_size, percent))
+    unsettled = unsettled.agg(F.max(F.expr("component <> main")).alias("apart"))
+    # The few texts concerned are read several times, so they are set apart once.
+    texts = write_through(docs.join(unsettled, "doc_id"), "unsettled-texts")
+    rest = _pairs_by_rare_shingles(texts, shingle_size, percent).join(pairs, ["a", "b"], "left_anti")
+    more = materialize(confirmed_links(rest, texts, shingle_size, percent))
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
 

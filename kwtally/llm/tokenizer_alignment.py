@@ -30,7 +30,9 @@ from kwtally.llm.word_arrays import Texts, text_chunks
 from kwtally.llm.written import write_through
 
 #: Parts that a task remembers, and their bytes at most, before it starts afresh.
-REMEMBERED_PARTS, REMEMBERED_BYTES = 400_000, 64 << 20
+REMEMBERED_PARTS, REMEMBERED_BYTES = 100_000, 16 << 20
+#: Bytes of text aligned at once, whose documents then form a block, and of blocks that are written and read at once.
+BLOCK_BYTES, GROUP_BYTES = 1 << 20, 8 << 20
 #: Parts encoded in one call.
 CALL_PARTS = 2_000
 #: A pair of ids is one number: the id of A, then this many bits for the id of B.
@@ -247,7 +249,7 @@ def token_groups(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligned = _aligned_parts(*models)
         for batch in batches:
-            for rows, texts in text_chunks(batch.column("text")):
+            for rows, texts in text_chunks(batch.column("text"), BLOCK_BYTES):
                 doc_ids = batch.column("doc_id")[rows.start : rows.stop]
                 yield pa.record_batch({"doc_id": doc_ids, "groups": pa.array(aligned.texts(texts)[3], pa.string())})
 
@@ -255,7 +257,7 @@ def token_groups(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
 
 
 _PER_DOCUMENT = ("n_a", "n_b", "n_groups", "n_links")
-#: One row for some megabytes of text: documents, their links as places in pairs, and how many of them hold each pair.
+#: One row for about a megabyte of text: documents, their links as places in pairs, and how many of them hold each pair.
 _BLOCK_SCHEMA = (
     "doc_ids array<long>, " + ", ".join(f"{name} array<long>" for name in _PER_DOCUMENT) + ", digests array<string>, "
     "n_pairs array<int>, places array<int>, times array<int>, pairs array<long>, n_docs array<int>"
@@ -267,7 +269,7 @@ def _blocks(models: tuple[str, bytes]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligned = _aligned_parts(*models)
         for batch in batches:
-            for rows, texts in text_chunks(batch.column("text")):
+            for rows, texts in text_chunks(batch.column("text"), BLOCK_BYTES):
                 totals, bounds, links, groups = aligned.texts(texts)
                 pairs, places = np.unique(links, return_inverse=True)
                 owners = np.repeat(np.arange(len(texts)), np.diff(bounds))
@@ -318,12 +320,12 @@ def alignment_counts(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     groups as token_groups writes them. Documents without tokens (see there)
     have zeros and an empty digest. A repeated doc_id counts as another document.
 
-    Documents stay in blocks of some megabytes. A block asks once for the
+    Documents stay in blocks of about a megabyte. A block asks once for the
     counts of its pairs, so that far fewer rows move than there are links.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     blocks = docs.mapInArrow(_blocks(_read(path_a, path_b)), _BLOCK_SCHEMA).withColumn("block", F.monotonically_increasing_id())
-    blocks = write_through(blocks, "token-alignment")
+    blocks = write_through(blocks, "token-alignment", GROUP_BYTES)
 
     held = blocks.select(F.explode(F.arrays_zip("pairs", "n_docs")).alias("held")).groupBy("held.pairs").agg(F.sum("held.n_docs").alias("n"))
     held = held.select(F.col("pairs").alias("pair"), "n", F.shiftright("pairs", ID_BITS).alias("a"))

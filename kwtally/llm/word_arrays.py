@@ -140,12 +140,12 @@ def _texts(column: pa.LargeStringArray) -> Texts:
     return Texts(np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8), bounds)
 
 
-def text_chunks(column: pa.Array) -> Iterator[tuple[slice, Texts]]:
-    """Cuts an Arrow text column into runs of whole texts of bounded size."""
+def text_chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[slice, Texts]]:
+    """Cuts an Arrow text column into runs of whole texts of at most size bytes; a longer text stands alone."""
     texts = _texts(column.cast(pa.large_string()).fill_null(""))
     data, bounds, first = texts.data, texts.bounds, 0
     while first < len(column):
-        last = int(np.searchsorted(bounds, bounds[first] + CHUNK_BYTES, "right")) - 1
+        last = int(np.searchsorted(bounds, bounds[first] + size, "right")) - 1
         last = min(max(last, first + 1), len(column))
         part = bounds[first : last + 1]
         yield slice(first, last), Texts(data[part[0] : part[-1]], part - part[0])

@@ -5,10 +5,14 @@ import random
 from collections import Counter
 from hashlib import sha256
 
+import pyarrow.parquet as pq
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from kwtally.llm import tokenizer_alignment
 from kwtally.llm.tokenizer_alignment import alignment_counts, token_groups
+from kwtally.llm.written import write_through
+from tests.llm.conftest import prose
 
 A = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 B = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -77,3 +81,16 @@ def test_repeated_rows_count_as_documents(spark):
     found = sorted(tuple(row)[:7] for row in alignment_counts(docs, A, B).collect())
     expected, _ = plainly_aligned({1: "same text", 2: "same text", 3: None})
     assert found == [(1, *expected[1]), (1, *expected[1]), (2, 0, 0, 0, 0, 0, 0)]
+
+
+def test_blocks_are_written_in_small_groups(spark, monkeypatch):
+    """However much text one task has, it holds few blocks at once."""
+    monkeypatch.setattr(tokenizer_alignment, "BLOCK_BYTES", 10_000)
+    monkeypatch.setattr(tokenizer_alignment, "GROUP_BYTES", 50_000)
+    written = []
+    monkeypatch.setattr(tokenizer_alignment, "write_through", lambda *given: written.append(write_through(*given)) or written[-1])
+    docs = spark.createDataFrame([(k, prose(k, 1_500)) for k in range(60)], "doc_id long, text string").coalesce(1)
+    assert alignment_counts(docs, A, B).count() == 60
+    files = [pq.ParquetFile(path.removeprefix("file:")).metadata for path in written[0].inputFiles()]
+    groups = [file.row_group(k) for file in files for k in range(file.num_row_groups)]
+    assert sum(group.num_rows for group in groups) >= 50 and max(group.num_rows for group in groups) <= 10

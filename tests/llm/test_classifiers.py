@@ -3,10 +3,11 @@
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from kwtally.llm.language_id import identify_languages, language_id_query
-from kwtally.llm.quality_ranking import learn_ranking, quality_scores_query, score_quality
+from kwtally.llm.quality_ranking import FEATURES, RIDGE, fit_ranking, learn_ranking, quality_scores_query, score_quality
 from kwtally.llm.quality_rules import apply_quality_rules
 from kwtally.llm.toxicity import learn_toxicity, score_toxicity, toxicity_scores_query
 from tests.conftest import tables_dir
@@ -50,6 +51,25 @@ def test_without_labels_scores_are_neutral(spark, odd_docs):
     assert {row.score for row in score_toxicity(odd_docs, learn_toxicity(odd_docs, none)).collect()} == {0.0}
 
 
+def test_quality_ranking_learns_from_every_pair(spark):
+    """Made-up features; the expected weights come from all pairs written out."""
+    random_ = np.random.Generator(np.random.PCG64(3))
+    good = np.arange(90) % 3 == 0
+    features = random_.normal(size=(90, len(FEATURES))) + good[:, None] * 0.3
+    found = fit_ranking(spark.createDataFrame([(int(g), x.tolist()) for g, x in zip(good, features, strict=True)], "label int, features array<double>"))
+    rows = (features - features.mean(axis=0)) / (features.std(axis=0) + 1e-6)
+    pairs = (rows[good][:, None] - rows[~good]).reshape(-1, len(FEATURES))
+    weights = np.zeros(len(FEATURES))
+    for _ in range(30):
+        wrong = 1 / (1 + np.exp(pairs @ weights))
+        curve = (pairs * (wrong * (1 - wrong))[:, None]).T @ pairs / len(pairs) + RIDGE * np.eye(len(FEATURES))
+        weights += np.linalg.solve(curve, pairs.T @ wrong / len(pairs) - RIDGE * weights)
+    assert np.abs(found.weights - weights).max() < 1e-3
+    scores = rows @ weights
+    fewest = min(((scores > cut) != good).sum() for cut in [*scores, scores.min() - 1])
+    assert ((scores > found.threshold) != good).sum() <= fewest + 1
+
+
 @pytest.mark.parametrize(("query", "label", "least"), [(quality_scores_query, "quality", 0.99), (toxicity_scores_query, "toxic", 0.97)])
 def test_held_out_accuracy(spark, query, label, least):
     labels = spark.read.parquet(f"{tables_dir('sf0.1')}/labels.parquet")

@@ -120,6 +120,14 @@ def test_a_line_goes_only_if_a_near_line_stays(spark):
     assert tuple(cleaned) == (1, "\n".join(lines[::2]), "x", "y")
 
 
+def test_lines_of_a_template_whose_first_line_goes(spark):
+    """The second line goes for the first one's sake; the last two are near it and each other, but not near the first."""
+    words = "one two three four five six seven eight nine ten".split()
+    lines = [words, ["new", *words[1:]], ["new", *words[1:5], "x", *words[6:]], ["new", *words[1:5], "y", *words[6:]]]
+    docs = spark.createDataFrame([(1, "\n".join(map(" ".join, lines)))], "doc_id long, text string")
+    assert {(r.line_no, r.earlier_line_no) for r in repeated_lines(docs).collect()} == {(1, 0), (3, 2)}
+
+
 def test_lines_of_one_template_make_few_pairs(spark):
     """Lines that differ in a sixth of their words: none repeats another, and twice the lines meet in at most twice the pairs."""
     frame = prose(31, 36).split()

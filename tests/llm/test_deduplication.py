@@ -167,3 +167,20 @@ def test_stages_keep_columns_and_first_copies(spark, odd_docs):
 def test_empty_table(spark, no_docs):
     assert near_duplicate_groups(no_docs).count() == repeated_lines(no_docs).count() == 0
     assert remove_repeated_lines(spark, no_docs, "").columns == [c.split()[0] for c in SCHEMA.split(", ")]
+
+
+def test_long_lines_are_compared_with_all_that_share_a_sentence(spark):
+    """The first line shares a sentence with the others and no more; the others are near each other."""
+    sentence, ending = " ".join(prose(40, 12).split()) + ".", prose(41, 30).split()
+    lines = [f"{sentence} {prose(42, 30)}", f"{sentence} {' '.join(ending)}", f"{sentence} {' '.join(w if i % 14 else 'new' for i, w in enumerate(ending))}"]
+    docs = spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")
+    assert {(r.line_no, r.earlier_line_no) for r in repeated_lines(docs).collect()} == {(2, 1)}
+
+
+def test_crowd_of_edited_copies(spark):
+    """More copies of each of two lines than are compared pair by pair; each copy has one word of its own."""
+    bases = [prose(50 + k, 40).split() for k in range(2)]
+    lines = [" ".join([*bases[k % 2][: k % 37], f"new{k}", *bases[k % 2][k % 37 + 1 :]]) for k in range(300)]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = {(r.doc_id, r.earlier_doc_id) for r in repeated_lines(docs).collect()}
+    assert found == {(k, k % 2) for k in range(2, 300)}

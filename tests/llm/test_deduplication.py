@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from kwtally.llm.components import connected_components
-from kwtally.llm.line_dedup import _line_facts, _shared, remove_repeated_lines, repeated_lines
+from kwtally.llm.line_dedup import _alike, _line_facts, _rare_pairs, _shared, remove_repeated_lines, repeated_lines
 from kwtally.llm.near_dedup import keep_one_of_each_group, near_duplicate_groups
 from tests.llm.conftest import SCHEMA, prose
 
@@ -184,3 +184,10 @@ def test_crowd_of_edited_copies(spark):
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
     found = {(r.doc_id, r.earlier_doc_id) for r in repeated_lines(docs).collect()}
     assert found == {(k, k % 2) for k in range(2, 300)}
+
+
+def test_lines_of_one_template_do_not_meet(spark):
+    """Each line has more words of its own than edits are allowed, so that the common ones bring no two together."""
+    frame = prose(31, 36).split()
+    lines = [(k, " ".join(f"v{k}x{i}" if i % 7 == 3 else w for i, w in enumerate(frame)), 36) for k in range(400)]
+    assert _alike(_rare_pairs(spark.createDataFrame(lines, "id long, line string, n_words long"))).count() <= 2

@@ -7,25 +7,31 @@ keywords, where the ranking report only sees their order.
 
 Lines are reduced to their tokens and a digest of the text before repeats are
 removed, and wherever a report only needs counts, those are made per file version
-before the newest version of each file is chosen.
+before the newest version of each file is chosen. Pairs of words outnumber the
+words of a line, so for them the lines of a file are brought together instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kwtally.functions.keywords import KeywordListError, checked_keywords
 from kwtally.functions.text import BYTE_ORDER_MARK, DEFAULT_KEYWORDS, SEPARATOR_MARKS, TOKEN_SPLITTERS, normalize, token_pieces
 from kwtally.operators.ranking import keyword_shares
+from kwtally.operators.sizing import broadcast_if_small
 from kwtally.plans.analysis import word_counts_by_entity
 from kwtally.plans.corpus import corpus_keyword_counts
 from kwtally.session import materialize
 from kwtally.sources.corpus import keep_latest, read_corpus_lines, top_level_lines
 
 VERSION = ["file_path", "batch_id"]
+BLOCK = [*VERSION, "block"]
+
+#: Line numbers of a file that are worked on together where pairs of words are counted.
+BLOCK_LINES = 10_000
 
 #: Tokens shown on each side of a hit.
 CONCORDANCE_WIDTH = 5
@@ -88,23 +94,47 @@ def distinctive_words(word_counts: DataFrame) -> DataFrame:
     return counted.select("entity", "token", "n", "n_entities", (F.col("n") / F.col("n_tokens") * rarity).alias("score"))
 
 
-def neighbouring_words(corpus: DataFrame) -> DataFrame:
+def current_blocks(corpus: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """The distinct lines of every path's newest version, dealt out by BLOCK: the landing columns, block, whole.
+
+    A block holds the lines of one file version whose numbers lie within the same
+    block_lines, so that what is grouped by BLOCK and more columns needs no further
+    shuffle, however large a file is. whole tells that the file has no other block.
+    """
+    lines = top_level_lines(corpus).withColumn("block", F.floor(F.col("line_no") / block_lines))
+    path = Window.partitionBy("file_path")
+    blocks = lines.select(*BLOCK).distinct().withColumns(
+        {"newest": F.max("batch_id").over(path), "whole": F.max("block").over(path) == F.min("block").over(path)}
+    )
+    newest = blocks.where(F.col("batch_id") == F.col("newest")).select(*BLOCK, "whole")
+    return lines.repartition(*BLOCK).join(newest, BLOCK).dropDuplicates()
+
+
+def neighbouring_words(corpus: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Every ordered pair of words that follow each other on a line.
 
     Columns: word_a, word_b, n (occurrences), n_entities, lift (how many times
     more often than if words stood in random order).
+
+    Pairs are counted where a file's lines lie together. Only those of files with
+    more than one block are shuffled with their entity, to count it once.
     """
+    words = F.filter(token_pieces(normalize(F.col("text"))), lambda t: t != "")
+    lines = current_blocks(corpus, block_lines).select(*BLOCK, "whole", words.alias("tokens")).where(F.size("tokens") > 1)
     tokens = F.col("tokens")
     following = F.arrays_zip(
         F.slice(tokens, F.lit(1), F.size(tokens) - 1).alias("word_a"), F.slice(tokens, F.lit(2), F.size(tokens) - 1).alias("word_b")
     )
-    pairs = line_tokens(corpus, F.size("tokens") > 1).select(*VERSION, F.inline(following))
-    per_version = pairs.groupBy(*VERSION, "word_a", "word_b").agg(F.count(F.lit(1)).alias("n"))
-    current = keep_latest(per_version, top_level_lines(corpus))
-    counted = materialize(current.groupBy("word_a", "word_b").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_entities")))
+    pairs = lines.select(*BLOCK, "whole", F.inline(following))
+    per_block = pairs.groupBy(*BLOCK, "whole", "word_a", "word_b").agg(F.count(F.lit(1)).alias("n"))
+    of_cut_files = per_block.where(~F.col("whole")).groupBy("file_path", "word_a", "word_b").agg(F.sum("n").alias("n"))
+    per_entity = per_block.where("whole").select("word_a", "word_b", "n").unionByName(of_cut_files.select("word_a", "word_b", "n"))
+    counted = materialize(per_entity.groupBy("word_a", "word_b").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_entities")))
     total = counted.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    for side in ("word_a", "word_b"):
-        counted = counted.join(counted.groupBy(side).agg(F.sum("n").alias(f"n_{side}")), side)
+    # Words are far fewer than pairs, so that pairs can mostly stay where they are.
+    sides = {side: materialize(counted.groupBy(side).agg(F.sum("n").alias(f"n_{side}"))) for side in ("word_a", "word_b")}
+    for side, sums in sides.items():
+        counted = counted.join(broadcast_if_small(sums)[0], side)
     lift = F.col("n").cast("double") * total / (F.col("n_word_a").cast("double") * F.col("n_word_b"))
     return counted.select("word_a", "word_b", "n", "n_entities", lift.alias("lift"))
 

@@ -6,15 +6,16 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from kwtally.functions.keywords import KeywordListError
 from kwtally.plans import saved, vocabularies, vocabularies_sql
 from kwtally.plans.corpus import corpus_keyword_counts
-from kwtally.plans.discovery import DEFAULT_PHRASES, group_by_share, keyword_concordance, phrase_counts
+from kwtally.plans.discovery import BLOCK, DEFAULT_PHRASES, current_blocks, group_by_share, keyword_concordance, neighbouring_words, phrase_counts
 from kwtally.sources.corpus import read_corpus_lines
 from kwtally.sources.tables import SAVED_PROFILES_SCHEMA
 
-from .builders import corpus_from_texts
+from .builders import corpus_from_rows, corpus_from_texts
 from .conftest import as_bag, duckdb_rows, tables_dir
 
 WORDS = ("education", "politics", "sports", "agriculture")
@@ -85,6 +86,37 @@ def test_phrases_overlap_and_stay_on_their_line(spark):
         phrase_counts(corpus_from_texts(spark, files), ["fine words", "-!-"])
 
 
+def _rewritten_corpus(spark):
+    """Files of one to forty lines: some delivered twice, the second time with fewer lines, and all rows of one landed twice."""
+    random_, texts = random.Random(8), {}
+    for i in range(12):
+        for batch_id in range(1, 2 + i % 2):
+            texts[f"f{i}", batch_id] = [" ".join(random_.choices("abc", k=random_.randint(0, 5))) for _ in range((1 + i * 4) // batch_id)]
+    rows = [(path, no, text, batch_id, None, None) for (path, batch_id), lines in texts.items() for no, text in enumerate(lines)]
+    newest = {path: lines for (path, _), lines in texts.items()}
+    return corpus_from_rows(spark, rows + [row for row in rows if row[0] == "f11"]), newest
+
+
+@pytest.mark.parametrize("block_lines", [3, 10_000])
+def test_neighbours_are_counted_once_per_entity_however_files_are_cut(spark, block_lines):
+    corpus, files = _rewritten_corpus(spark)
+    pairs = [(path, *pair) for path, lines in files.items() for line in lines for pair in zip(line.split(), line.split()[1:], strict=False)]
+    expected = {}
+    for a, b in {pair[1:] for pair in pairs}:
+        held = [path for path, *pair in pairs if pair == [a, b]]
+        expected[a, b] = len(held), len(set(held)), len(held) * len(pairs) / (sum(p[1] == a for p in pairs) * sum(p[2] == b for p in pairs))
+    found = {(r["word_a"], r["word_b"]): (r["n"], r["n_entities"], pytest.approx(r["lift"])) for r in neighbouring_words(corpus, block_lines).collect()}
+    assert found == expected
+
+
+def test_what_is_counted_per_block_stays_where_the_lines_are(spark):
+    corpus, _ = _rewritten_corpus(spark)
+    words = current_blocks(corpus, 3).select(*BLOCK, F.explode(F.split("text", " ")).alias("word"))
+    plan = words.groupBy(*BLOCK, "word").count()._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(file_path" in plan
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and ("word" in line or "text" in line)]
+
+
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 def test_entities_ranked_per_list(spark, scale):
     directory = tables_dir(scale)

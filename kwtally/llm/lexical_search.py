@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kwtally.llm.word_arrays import Texts, mix, text_chunks
+from kwtally.llm.word_arrays import SUMMED_CHUNK_BYTES, Texts, mix, text_chunks
 from kwtally.llm.written import write_through
 from kwtally.session import scratch_path
 
@@ -94,7 +94,7 @@ def _deal(n_docs: int, n_terms: int, class_parts: np.ndarray):
 
 def _index_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows, texts in text_chunks(batch.column("text")):
+        for rows, texts in text_chunks(batch.column("text"), SUMMED_CHUNK_BYTES):
             doc_ids, normalisers, parts = (batch.column(c)[rows.start : rows.stop].to_numpy() for c in ("doc_id", "normaliser", "part"))
             hashes, bounds = term_hashes(texts)
             terms, term = np.unique(hashes, return_inverse=True)

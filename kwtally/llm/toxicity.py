@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kwtally.llm.labelled_sample import labelled_sample
-from kwtally.llm.word_arrays import Texts, mix, text_chunks
+from kwtally.llm.word_arrays import SUMMED_CHUNK_BYTES, Texts, mix, text_chunks
 from kwtally.session import materialize
 
 #: At most this many labelled documents of each class are learned from.
@@ -141,7 +141,7 @@ def toxicity_features(texts: Texts, lexicon: Lexicon) -> np.ndarray:
 def _lexicon_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each entry of a batch, the toxic and the clean texts it occurs in."""
     for batch in batches:
-        for rows, texts in text_chunks(batch.column("text")):
+        for rows, texts in text_chunks(batch.column("text"), SUMMED_CHUNK_BYTES):
             toxic = batch.column("label")[rows.start : rows.stop].to_numpy(zero_copy_only=False) == 1
             owners, entries, _, _ = _word_entries(texts)
             table = np.rec.fromarrays([np.concatenate(entries), np.tile(owners, len(entries))], names="entry,owner")

@@ -17,8 +17,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Bytes of text worked on at once; bounds the memory of a task. A longer text is taken alone.
-CHUNK_BYTES = 4 << 20
+#: Bytes of text worked on at once. A task needs some thirty times as much memory, and its worker keeps part of it. A longer text is taken alone.
+CHUNK_BYTES = 1 << 19
+#: The same where what is found in a chunk is added up, so that larger chunks give fewer rows.
+SUMMED_CHUNK_BYTES = 4 << 20
 
 #: Byte values of white space.
 SPACE = np.zeros(256, bool)

@@ -1,15 +1,18 @@
 """Quality rules against brute force; classifiers on odd rows and on held-out rows of the sample tables."""
 
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from kwtally.llm.language_id import identify_languages, language_id_query
-from kwtally.llm.quality_ranking import FEATURES, RIDGE, fit_ranking, learn_ranking, quality_scores_query, score_quality
+from kwtally.llm.quality_ranking import FEATURES, RIDGE, fit_ranking, learn_ranking, quality_features, quality_scores_query, score_quality
 from kwtally.llm.quality_rules import apply_quality_rules
 from kwtally.llm.toxicity import learn_toxicity, score_toxicity, toxicity_scores_query
+from kwtally.llm.word_arrays import text_chunks
 from tests.conftest import tables_dir
 
 
@@ -81,3 +84,13 @@ def test_held_out_languages(spark):
     docs = spark.read.parquet(f"{tables_dir('sf0.1')}/documents.parquet")
     found = language_id_query(spark, tables_dir("sf0.1")).filter("held_out").join(docs, "doc_id").select("lang", "lang_pred").collect()
     assert sum(row.lang == row.lang_pred for row in found) >= 0.99 * len(found) > 0
+
+
+def test_batches_of_many_texts_take_little_memory():
+    column = pa.array([f"text {i} has a few words that come again, and again " * 20 for i in range(8000)])
+    tracemalloc.start()
+    for _, texts in text_chunks(column):
+        quality_features(texts)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 100 << 20

@@ -2,7 +2,9 @@
 
 import random
 import re
+import time
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 
@@ -191,3 +193,22 @@ def test_lines_of_one_template_do_not_meet(spark):
     frame = prose(31, 36).split()
     lines = [(k, " ".join(f"v{k}x{i}" if i % 7 == 3 else w for i, w in enumerate(frame)), 36) for k in range(400)]
     assert _alike(_rare_pairs(spark.createDataFrame(lines, "id long, line string, n_words long"))).count() <= 2
+
+
+def test_steps_leave_no_shuffle_files(spark):
+    """What earlier steps shuffled is gone when the last one begins, without waiting for the driver's garbage collection."""
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+    def files():
+        return {path for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
+
+    lines = [prose(60, 30), prose(60, 30) + " end", "one two three four five six", "one two three four five ten"]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    before, kept_setting = files(), spark.conf.get(setting)
+    found = repeated_lines(docs)
+    until = time.time() + 10
+    while (left := files() - before) and time.time() < until:
+        time.sleep(0.2)
+    assert not left and spark.conf.get(setting) == kept_setting
+    assert {r.doc_id for r in found.collect()} == {1, 3}
